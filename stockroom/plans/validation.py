@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions.jsonx import compact
+from stockroom.functions.times import iso_utc_text
 from stockroom.operators import decode, fold, verdicts
 from stockroom.sources.tables import read_table
 
@@ -69,3 +71,37 @@ def stock_validation_job(spark: SparkSession, base: str, out: str | None = None)
         decode.event_quarantine(ev, inv).write.mode("overwrite").parquet(f"{out}/quarantine")
         routed.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/verdicts")
     return routed
+
+
+def verdict_messages(routed: DataFrame) -> DataFrame:
+    """Wire messages for routed verdicts: each declared field once, in order.
+
+    The item map is a JSON object with keys ascending; the time is ISO-8601
+    UTC text with microseconds; null fields are written as null.
+    """
+    order_items = F.from_json("order_items", "map<string,int>")
+    value = compact(F.struct(
+        F.lit("orders").alias("source"), F.lit("create-order").alias("eventType"),
+        F.lit("orders").alias("aggregateType"), "order_id", "total_items",
+        order_items.alias("order_items"), "status",
+        iso_utc_text(F.col("event_ts")).alias("timestamp")))
+    return routed.select("src_topic", "src_partition", "src_offset", "topic", value.alias("value"))
+
+
+def encode_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    return verdict_messages(stock_validation_job(spark, base))
+
+
+def rejection_messages(routed: DataFrame) -> DataFrame:
+    """Rejection messages for rejected verdicts, keeping the verdict's own time."""
+    rej = routed.where(F.col("status") == "REJECTED")
+    return rej.select("src_topic", "src_partition", "src_offset", "order_id",
+                      F.lit("orders").alias("source"), F.lit("ORDER_REJECTED").alias("status"),
+                      verdicts.item_list_json(F.col("entries")).alias("items"),
+                      F.col("event_ts").alias("timestamp"))
+
+
+def rejection_stage(spark: SparkSession, base: str) -> DataFrame:
+    ev, inv = feeds(spark, base)
+    rows = fold.stock_fold(decode.stock_changes(inv), decode.item_events(ev), keep_extra=True)
+    return rejection_messages(verdicts.routed_verdicts(rows))

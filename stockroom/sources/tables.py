@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.schemas import TABLES
@@ -38,13 +39,15 @@ def _same_type(declared: T.DataType, found: T.DataType) -> bool:
 
 def read_table(spark: SparkSession, base: str, name: str,
                columns: Sequence[str] | None = None,
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None,
+               with_position: bool = False) -> DataFrame:
     """Read ``columns`` of table ``name`` with their declared types.
 
     The file's own schema is compared with the declaration for every
     requested column; a missing column or a different type raises
     :class:`SchemaMismatch`. Only the requested columns are scanned, so
-    Parquet column pruning applies.
+    Parquet column pruning applies. ``with_position`` adds ``file_pos``, a
+    struct of file path and row index that sorts rows in file order.
     """
     declared = schema or TABLES[name]
     wanted = list(columns) if columns else declared.fieldNames()
@@ -60,6 +63,10 @@ def read_table(spark: SparkSession, base: str, name: str,
             raise SchemaMismatch(
                 f"{name}.{c}: file type {found[c].simpleString()} differs from "
                 f"declared {decl[c].simpleString()}")
+    if with_position:
+        pos = F.struct(F.col("_metadata.file_path").alias("file"),
+                       F.col("_metadata.row_index").alias("row"))
+        return df.select(*wanted, pos.alias("file_pos"))
     return df.select(*wanted)
 
 
