@@ -22,8 +22,8 @@ from stockroom.plans.logs import label
 from stockroom.session import job_dir
 from stockroom.sources.tables import table_path
 from stockroom.streaming import stateful
-from stockroom.streaming.io import (VersionedTable, publish_once, run_available, table_stream,
-                                    topic_stream)
+from stockroom.streaming.io import (VersionedTable, hold_batch, publish_once, run_available,
+                                    table_stream, topic_stream)
 
 
 # ------------------------------------------------------------ decoding streams
@@ -39,7 +39,7 @@ def run_inventory_change_source(spark: SparkSession, source: str, out: str, chec
     parsed = decode.parse_inventory_changes(stream)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = hold_batch(df)
         publish_once(decode.decode_inventory_changes(df), f"{out}/stock_rows", batch_id)
         publish_once(decode.inventory_quarantine_rows(df).select(*decode.QUARANTINE_COLUMNS),
                      f"{out}/quarantine", batch_id)
@@ -65,7 +65,7 @@ def run_order_event_source(spark: SparkSession, source: str, out: str, checkpoin
     parsed = decode.parse_event_payloads(decode.decode_event_records(stream))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = hold_batch(df)
         publish_once(decode.explode_order_items(df), f"{out}/items", batch_id)
         publish_once(decode.event_quarantine_rows(df).select(*decode.QUARANTINE_COLUMNS),
                      f"{out}/quarantine", batch_id)
@@ -138,7 +138,7 @@ def run_stock_validation_stream(spark: SparkSession, event_source: str, inventor
     assembled = assembled_stream(folded_stream(ev, inv))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = hold_batch(df)
         rows = df.where(F.col("rec_type") == "fold")
         publish_once(rows.select(*fold.FOLD_COLUMNS), f"{out}/validated_events", batch_id)
         touched = rows.groupBy("inventory_id").agg(
@@ -208,7 +208,7 @@ def run_assemble_orders(spark: SparkSession, fold_source: str, out: str, checkpo
     rows = reader.parquet(fold_source).select(*stateful.FOLD_OUT.fieldNames())
     verdicts = assembled_stream(rows, expiry_ms).where(F.col("rec_type") == "verdict")
     run_available(verdicts.writeStream.foreachBatch(
-        lambda df, i: publish_once(df, f"{out}/verdicts", i)), checkpoint)
+        lambda df, i: publish_once(hold_batch(df), f"{out}/verdicts", i)), checkpoint)
     return spark.read.parquet(f"{out}/verdicts").select(
         "topic", "partition", "offset", "order_id", "total_items", "rejected_items",
         F.col("verdict").alias("status"))
@@ -378,6 +378,7 @@ def run_log_stream_tail(spark: SparkSession, source: str, out: str, checkpoint:
     table = VersionedTable(f"{out}/minutes")
 
     def merge(df: DataFrame, batch_id: int) -> None:
+        df = hold_batch(df)
         prev = table.current(spark, before=batch_id)
         if prev is None:
             merged = df
@@ -385,6 +386,7 @@ def run_log_stream_tail(spark: SparkSession, source: str, out: str, checkpoint:
             cur = table.read(spark, prev)
             merged = cur.join(df, ["service_name", "minute"], "left_anti").unionByName(df)
         table.commit(merged.select("service_name", "minute", "entries", "errors"), batch_id)
+        df.unpersist()
     run_available(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     final = table.latest(spark)
     return final if final is not None else counts.sparkSession.createDataFrame(
