@@ -157,12 +157,16 @@ class OrderAssembler(StatefulProcessor):
                     "verdict": "REJECTED" if rej_before else "ACCEPTED",
                     "order_items": _item_map([(s[0], s[1], s[2]) for s in stored]),
                 }])
-                frames.append(verdict)
+                frames.append(verdict.astype({"rejected_items": "Int32"}))
                 self.progress.clear()
                 self.items.clear()
             else:
                 self.progress.update((seen, rejected, rej_before))
-        yield pd.concat(frames, ignore_index=True)[ASSEMBLED_OUT.fieldNames()]
+        if len(frames) == 1:
+            yield out[ASSEMBLED_OUT.fieldNames()]
+        else:
+            yield pd.concat([f.astype(object) for f in frames],
+                            ignore_index=True)[ASSEMBLED_OUT.fieldNames()]
 
     def close(self) -> None:
         pass
