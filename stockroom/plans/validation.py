@@ -105,3 +105,19 @@ def rejection_stage(spark: SparkSession, base: str) -> DataFrame:
     ev, inv = feeds(spark, base)
     rows = fold.stock_fold(decode.stock_changes(inv), decode.item_events(ev), keep_extra=True)
     return rejection_messages(verdicts.routed_verdicts(rows))
+
+
+def heavy_hitter_stock_keys(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
+    """Stock keys named by more than ``threshold`` of all create-order item rows.
+
+    Counts are exact: the aggregation combines counts inside each task
+    before the shuffle and spills when a task's keys do not fit in memory,
+    so memory stays bounded and the estimate never errs. The total is a
+    scalar subquery, evaluated once.
+    """
+    ev, _ = feeds(spark, base)
+    rows = decode.item_events(ev).where(F.col("event_type") == "create-order")
+    per_key = rows.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("est_items"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    return per_key.where(F.col("est_items") > total * F.lit(threshold)).select(
+        "inventory_id", "est_items", (F.col("est_items") / total).alias("share"))
