@@ -25,27 +25,35 @@ equals applying records one after another.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import vocab
 from stockroom.operators import decode, fold
 from stockroom.plans.events import first_deliveries
+from stockroom.plans.fulfilment import slice_start
 from stockroom.plans.validation import feeds
 from stockroom.session import materialize
 
 RECORD = ["topic", "partition", "offset"]
 ADDBACK_POS = 1 << 30
+PAYBACK_KIND = -1
 
 ADJUST_SCHEMA = ("what string, topic string, partition int, offset long, item_pos int, "
-                 "inventory_id string, amount int")
+                 "inventory_id string, amount int, order_id string, event_ts timestamp")
 
 
 def merged_items(event_feed: DataFrame) -> DataFrame:
     """Item events of first deliveries, repeated keys in a record merged."""
     firsts = first_deliveries(event_feed).select(*RECORD)
     kept = event_feed.join(firsts, RECORD, "left_semi")
-    items = decode.item_events(kept)
+    return merge_repeated_keys(decode.item_events(kept))
+
+
+def merge_repeated_keys(items: DataFrame) -> DataFrame:
+    """One item per (record, stock key): the lowest position, quantities summed."""
     return items.groupBy(*RECORD, "inventory_id").agg(
         F.min("item_pos").alias("item_pos"), F.sum("quantity").cast("int").alias("quantity"),
         F.first("event_ts").alias("event_ts"), F.first("event_type").alias("event_type"),
@@ -53,35 +61,58 @@ def merged_items(event_feed: DataFrame) -> DataFrame:
         F.first("total_items").alias("total_items"))
 
 
+def _payback_rows(adjust: DataFrame) -> DataFrame:
+    """Returns of failed payments, first in the next slice, ordered by order then key."""
+    pb = adjust.where(F.col("what") == "payback")
+    return pb.select(
+        "inventory_id", F.lit(PAYBACK_KIND).alias("kind"), F.col("order_id").alias("topic"),
+        F.lit(-1).alias("partition"), F.lit(0).cast("long").alias("offset"), "item_pos",
+        "event_ts", F.lit("failed-payment").alias("event_type"), "order_id",
+        F.col("amount").alias("quantity"), F.lit(fold.OP_RELEASE).alias("op"),
+        F.lit(None).cast("string").alias("aggregate_type"),
+        F.lit(None).cast("int").alias("total_items"), F.col("amount").alias("_orig_qty"))
+
+
 def _apply(base: DataFrame, adjust: DataFrame) -> DataFrame:
-    """Fold input with release amounts replaced and add-back rows inserted."""
+    """Fold input with paybacks and add-backs inserted and release amounts replaced."""
+    rows = base.unionByName(_payback_rows(adjust))
     rel = adjust.where(F.col("what") == "release").select(
         *RECORD, "item_pos", "inventory_id", F.col("amount").alias("_amount"))
-    rows = base.join(rel, [*RECORD, "item_pos", "inventory_id"], "left").withColumn(
+    rows = rows.join(rel, [*RECORD, "item_pos", "inventory_id"], "left").withColumn(
         "quantity", F.when(F.col("op") == fold.OP_RELEASE, F.coalesce("_amount", F.lit(0)))
         .otherwise(F.col("quantity"))).drop("_amount")
-    adds = adjust.where(F.col("what") == "addback").join(
-        base.select(*RECORD, "inventory_id", "event_ts", "order_id").dropDuplicates(
-            [*RECORD, "inventory_id"]), [*RECORD, "inventory_id"]).select(
+    adds = adjust.where(F.col("what") == "addback").select(
         "inventory_id", F.lit(1).alias("kind"), *RECORD,
         (F.lit(ADDBACK_POS) + F.col("item_pos")).alias("item_pos"), "event_ts",
         F.lit("return-rejected").alias("event_type"), "order_id",
         F.col("amount").alias("quantity"), F.lit(fold.OP_RELEASE).alias("op"),
         F.lit(None).cast("string").alias("aggregate_type"),
-        F.lit(None).cast("int").alias("total_items"))
+        F.lit(None).cast("int").alias("total_items"),
+        F.lit(None).cast("int").alias("_orig_qty"))
     return rows.unionByName(adds)
 
 
-def _derive(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _derive(folded: DataFrame, outcome=None, length_us: int | None = None
+            ) -> tuple[DataFrame, DataFrame]:
     """(record statuses, adjustments) implied by one fold."""
-    items = folded.where((F.col("kind") == 1) & (F.col("item_pos") < ADDBACK_POS))
+    items = folded.where((F.col("kind") != 0) & (F.col("item_pos") < ADDBACK_POS))
     creates = items.where(F.col("event_type") == "create-order")
     status = creates.groupBy(*RECORD).agg(
         F.bool_or(F.col("status").isin("REJECTED", "INVALID")).alias("rejected"))
     rejected = status.where("rejected").select(*RECORD)
     addback = creates.join(rejected, RECORD, "left_semi").where(F.col("status") == "ACCEPTED") \
         .select(F.lit("addback").alias("what"), *RECORD, "item_pos", "inventory_id",
-                F.col("quantity").alias("amount"))
+                F.col("quantity").alias("amount"), "order_id", "event_ts")
+    adjust = addback
+    if outcome is not None:
+        failed = creates.join(status.where(~F.col("rejected")), RECORD, "left_semi") \
+            .where((F.col("status") == "ACCEPTED") & ~outcome(F.col("order_id")))
+        adjust = adjust.unionByName(failed.select(
+            F.lit("payback").alias("what"), *RECORD, "item_pos", "inventory_id",
+            F.col("quantity").alias("amount"), "order_id",
+            (slice_start(F.col("event_ts"), length_us)
+             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                  F.lit(length_us / 1_000_000.0))).alias("event_ts")))
     # Outstanding reservation per (order, key): accepted creates of orders not
     # rejected, less what earlier releases returned.
     flagged = items.join(status.withColumnRenamed("rejected", "_rej"), RECORD, "left")
@@ -113,28 +144,34 @@ def _derive(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
                           F.col("r.pos.partition").alias("partition"),
                           F.col("r.pos.offset").alias("offset"),
                           F.col("r.pos.item_pos").alias("item_pos"), "inventory_id",
-                          F.col("r.amount").alias("amount"))
-    return status, addback.unionByName(releases)
+                          F.col("r.amount").alias("amount"),
+                          F.lit(None).cast("string").alias("order_id"),
+                          F.lit(None).cast("timestamp").alias("event_ts"))
+    return status, adjust.unionByName(releases)
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def strict_fold(stock: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """(fold rows, record statuses, rounds) under the strict policy."""
-    base = fold.fold_input(stock, items).withColumn("_orig_qty", F.col("quantity"))
-    base = materialize(base)
+def strict_fold(stock: DataFrame, items: DataFrame, outcome=None,
+                slice_length: dt.timedelta = dt.timedelta(days=1)
+                ) -> tuple[DataFrame, DataFrame, int]:
+    """(fold rows, record statuses, rounds) under the strict policy.
+
+    With ``outcome`` (a payment rule on order_id), an accepted order whose
+    payment fails returns what it reserved at the start of the next slice of
+    ``slice_length``, ordered by order then stock key.
+    """
+    length_us = int(slice_length.total_seconds() * 1_000_000)
+    base = materialize(fold.fold_input(stock, items).withColumn("_orig_qty", F.col("quantity")))
     spark = base.sparkSession
     adjust = spark.createDataFrame([], ADJUST_SCHEMA)
     rounds = 0
     while True:
         rounds += 1
-        folded = fold.stock_fold_rows(_apply(base.drop("_orig_qty"), adjust).join(
-            base.select(*RECORD, "item_pos", "inventory_id", "kind", "_orig_qty"),
-            [*RECORD, "item_pos", "inventory_id", "kind"], "left"))
-        folded = materialize(folded)
-        status, new_adjust = _derive(folded)
+        folded = materialize(fold.stock_fold_rows(_apply(base, adjust)))
+        status, new_adjust = _derive(folded, outcome, length_us)
         new_adjust = materialize(new_adjust)
         if _same(new_adjust, adjust):
             return folded, status, rounds
@@ -154,3 +191,68 @@ def strict_order_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return j.select(*RECORD, "order_id", F.col("total_items").cast("int").alias("total_items"),
                     F.when(F.coalesce("_rej", F.lit(False)), "REJECTED").otherwise("ACCEPTED")
                     .alias("status"))
+
+
+def requested_order_items(spark: SparkSession, base: str) -> DataFrame:
+    """Requested orders as create-order item events, one record per order.
+
+    Exact repeated lines count once. A line is valid with quantity > 0, a
+    discount of 5 to 19 and a stock key whose product exists; an order with
+    any invalid line is left out. All lines of an order share the order's
+    earliest request time, so orders apply one after another.
+    """
+    from stockroom.functions.times import instant_of_utc_wall
+    from stockroom.sources.tables import read_table
+
+    lines = read_table(spark, base, "order_requests").dropDuplicates()
+    inv = read_table(spark, base, "inventory", ["inventory_id", "product_id"])
+    products = read_table(spark, base, "products", ["product_id"])
+    known = inv.join(products, "product_id", "left_semi").select("inventory_id").distinct() \
+        .withColumn("_known", F.lit(True))
+    j = lines.join(known, "inventory_id", "left")
+    valid = (F.coalesce(F.col("quantity") > 0, F.lit(False))
+             & F.coalesce(F.col("discount_pct").between(5, 19), F.lit(False))
+             & F.col("_known").isNotNull())
+    orders = j.groupBy("order_id").agg(
+        F.bool_and(valid).alias("_ok"), F.min("event_ts").alias("_at"),
+        F.count(F.lit(1)).cast("int").alias("total_items"))
+    ok = j.join(orders.where("_ok"), "order_id")
+    items = ok.select(
+        F.col("order_id").alias("topic"), F.lit(0).alias("partition"),
+        F.lit(0).cast("long").alias("offset"), "item_pos",
+        instant_of_utc_wall(F.col("_at")).alias("event_ts"),
+        F.lit("create-order").alias("event_type"), F.lit("orders").alias("aggregate_type"),
+        F.lit("orders").alias("source"), "order_id", "inventory_id", "quantity", "total_items")
+    return merge_repeated_keys(items)
+
+
+def strict_lifecycle(spark: SparkSession, base: str,
+                     slice_length: dt.timedelta = dt.timedelta(days=1),
+                     out: str | None = None) -> DataFrame:
+    """Requested orders through the whole lifecycle under the strict policy.
+
+    Stock comes from the inventory change feed. Each accepted requested order
+    is paid when its id ends in a digit (then shipped and completed) and
+    otherwise fails payment, returning what it reserved at the start of the
+    next slice; a rejected order returns what it reserved at once. One row
+    per accepted requested order with its strict verdict and final status.
+    With ``out``, final balances are written there.
+    """
+    from stockroom.functions.ids import ends_in_digit
+    from stockroom.plans.stock_reports import final_balances
+
+    _, inv = feeds(spark, base)
+    items = requested_order_items(spark, base)
+    folded, status, _ = strict_fold(decode.stock_changes(inv), items, ends_in_digit,
+                                    slice_length)
+    length_us = int(slice_length.total_seconds() * 1_000_000)
+    orders = items.groupBy("order_id").agg(F.first("total_items").alias("lines"),
+                                           F.first("event_ts").alias("event_ts"))
+    j = orders.join(status.withColumnRenamed("topic", "order_id"), "order_id", "left")
+    verdict = F.when(F.coalesce("rejected", F.lit(False)), "REJECTED").otherwise("ACCEPTED")
+    final = (F.when(verdict == "REJECTED", "REJECTED")
+             .when(ends_in_digit(F.col("order_id")), "COMPLETED").otherwise("PAYMENT_FAILED"))
+    if out is not None:
+        final_balances(folded).write.mode("overwrite").parquet(f"{out}/balances")
+    return j.select("order_id", "lines", verdict.alias("verdict"), final.alias("final_status"),
+                    slice_start(F.col("event_ts"), length_us).alias("slice_start"))

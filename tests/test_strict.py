@@ -76,3 +76,80 @@ def test_strict_merges_repeated_keys_and_drops_redeliveries(spark, sf0001):
     assert per_key.where("count > 1").count() == 0
     assert items.select("topic", "partition", "offset").distinct().count() <= \
         decode.item_events(ev).select("topic", "partition", "offset").distinct().count()
+
+
+def simulate_lifecycle(stock_rows, item_rows, day=None):
+    """Orders one after another; failed payments return stock at the next UTC day."""
+    import datetime as dt
+    day = day or dt.timedelta(days=1)
+    rows = [((r["event_ts"], 0, r["topic"], r["partition"], r["offset"], 0), r) for r in stock_rows]
+    rows += [((r["event_ts"], 1, r["topic"], r["partition"], r["offset"], r["item_pos"]), r)
+             for r in item_rows]
+    rows.sort(key=lambda x: x[0])
+    known, bal = defaultdict(bool), defaultdict(int)
+    pending = []
+    out = {}
+
+    def next_slice(ts):
+        u = ts if ts.tzinfo is None else ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return dt.datetime(u.year, u.month, u.day) + day
+
+    def apply_due(until):
+        due = sorted(p for p in pending if until is None or p[0] <= until)
+        for p in due:
+            pending.remove(p)
+            _, _, k, q = p
+            _, known[k], bal[k] = step(fold.OP_RELEASE, q, known[k], bal[k])
+    i = 0
+    while i < len(rows):
+        pos, r = rows[i]
+        apply_due(pos[0])
+        key = r["inventory_id"]
+        if pos[1] == 0:
+            op = fold.OP_SET_LAST if r["snapshot"] == "last" else fold.OP_SET
+            _, known[key], bal[key] = step(op, r["quantity"], known[key], bal[key])
+            i += 1
+            continue
+        j = i
+        while j < len(rows) and rows[j][0][1] == 1 and rows[j][0][2] == pos[2] \
+                and rows[j][0][0] == pos[0]:
+            j += 1
+        group = [x[1] for x in rows[i:j]]
+        outcomes = []
+        for it in group:
+            k = it["inventory_id"]
+            st, known[k], bal[k] = step(fold.OP_RESERVE, it["quantity"], known[k], bal[k])
+            outcomes.append((it, st))
+        rejected = any(st in ("REJECTED", "INVALID") for _, st in outcomes)
+        oid = r["order_id"]
+        if rejected:
+            for it, st in outcomes:
+                if st == "ACCEPTED":
+                    bal[it["inventory_id"]] += it["quantity"]
+            final = "REJECTED"
+        elif oid[-1:].isdigit():
+            final = "COMPLETED"
+        else:
+            final = "PAYMENT_FAILED"
+            for it, _ in outcomes:
+                pending.append((next_slice(pos[0]), oid, it["inventory_id"], it["quantity"]))
+        out[oid] = ("REJECTED" if rejected else "ACCEPTED", final)
+        i = j
+    apply_due(None)
+    return out, {k: bal[k] for k in bal if known[k]}
+
+
+def test_strict_lifecycle_matches_sequential_orders(spark, sf001):
+    ev, inv = validation.feeds(spark, sf001)
+    stock = decode.stock_changes(inv)
+    items = strict.requested_order_items(spark, sf001)
+    want, want_bal = simulate_lifecycle([r.asDict() for r in stock.collect()],
+                                        [r.asDict() for r in items.collect()])
+    got = {r.order_id: (r.verdict, r.final_status)
+           for r in strict.strict_lifecycle(spark, sf001).collect()}
+    assert got == want
+    assert any(v[1] == "PAYMENT_FAILED" for v in got.values())
+    from stockroom.functions.ids import ends_in_digit
+    from stockroom.plans.stock_reports import final_balances
+    folded, _, _ = strict.strict_fold(stock, items, ends_in_digit)
+    assert {r.inventory_id: r.balance for r in final_balances(folded).collect()} == want_bal
