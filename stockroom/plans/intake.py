@@ -171,3 +171,40 @@ def request_availability_check(spark: SparkSession, base: str) -> DataFrame:
                     F.when(compat_rej, "REJECTED").otherwise("ACCEPTED").alias("compat_status"),
                     F.when(strict_rej, "REJECTED").otherwise("ACCEPTED").alias("strict_status"))
 
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the shop tables (registered as views by name) that
+# state what the jobs above return; tests compare each job with its SQL.
+
+DISCOUNTED_PRICE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_requests),
+p AS (SELECT l.order_id, l.item_pos, pr.price AS list_price, l.discount_pct,
+             CAST(pr.price * (100 - l.discount_pct) * 0.01 AS DECIMAL(12, 4)) AS exact
+      FROM l JOIN inventory i USING (inventory_id) JOIN products pr USING (product_id)
+      WHERE l.discount_pct IS NOT NULL)
+SELECT order_id, item_pos, list_price, discount_pct, exact,
+       CAST(round(exact, 2) AS DECIMAL(10, 2)) AS rounded, CAST(exact AS VARCHAR) AS exact_text
+FROM p
+"""
+
+ORDER_INTAKE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_requests),
+s AS (SELECT i.inventory_id, i.product_id, i.warehouse_id, p.price AS list_price
+      FROM inventory i JOIN products p USING (product_id)),
+j AS (SELECT l.*, s.product_id, s.warehouse_id, s.list_price,
+             coalesce(l.quantity > 0 AND l.discount_pct BETWEEN 5 AND 19
+                      AND s.list_price IS NOT NULL
+                      AND l.cust_id IN (SELECT cust_id FROM shoppers WHERE cust_id IS NOT NULL),
+                      false) AS ok
+      FROM l LEFT JOIN s USING (inventory_id)),
+o AS (SELECT order_id, bool_and(ok) AS order_ok, min(event_ts) AS created_at
+      FROM j GROUP BY order_id)
+SELECT j.order_id, j.item_pos, j.cust_id, j.inventory_id, j.product_id, j.warehouse_id,
+       j.quantity, j.discount_pct, j.list_price,
+       CAST(j.list_price * (100 - j.discount_pct) * 0.01 AS DECIMAL(12, 4)) AS unit_price_exact,
+       CAST(round(CAST(j.list_price * (100 - j.discount_pct) * 0.01 AS DECIMAL(12, 4)), 2)
+            AS DECIMAL(10, 2)) AS price,
+       o.created_at
+FROM j JOIN o USING (order_id) WHERE o.order_ok
+"""

@@ -327,3 +327,99 @@ def stage_message_check(spark: SparkSession, base: str) -> DataFrame:
         "event_id", F.try_variant_get(p, "$.order_id", "string").alias("order_id"),
         F.col("aggregate_type").alias("source"), ob.event_status(F.col("event_type")).alias("status"),
         reason.isNull().alias("valid"), reason.alias("reason"))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the shop tables (registered as views by name) that
+# state what the jobs above return; tests compare each job with its SQL.
+
+_OUTBOX_EVENTS_SQL = """
+    SELECT event_id, event_type, aggregate_type, created_at,
+           CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                THEN json_extract_string(payload, '$.order_id') END AS order_id,
+           CASE event_type WHEN 'create-order' THEN 'CREATED' WHEN 'reject-order' THEN 'REJECTED'
+                WHEN 'completed-order' THEN 'COMPLETED'
+                WHEN 'success-payment' THEN 'PAYMENT_SUCCESSFULL'
+                WHEN 'failed-payment' THEN 'PAYMENT_FAILED'
+                WHEN 'success-shipment' THEN 'SHIPMENT_SUCCESSFULL'
+                WHEN 'failed-shipment' THEN 'SHIPMENT_FAILED' END AS status,
+           CASE event_type WHEN 'create-order' THEN 0 WHEN 'success-payment' THEN 1
+                WHEN 'failed-payment' THEN 1 WHEN 'success-shipment' THEN 2
+                WHEN 'failed-shipment' THEN 2 WHEN 'reject-order' THEN 3
+                WHEN 'completed-order' THEN 4 END AS stage
+    FROM outbox
+"""
+
+_LATEST_STATUS_SQL = f"""
+    SELECT order_id, status, created_at AS last_event_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id
+                                     ORDER BY created_at DESC, stage DESC, event_id DESC) AS rn
+        FROM ({_OUTBOX_EVENTS_SQL}) WHERE order_id IS NOT NULL AND status IS NOT NULL)
+    WHERE rn = 1
+"""
+
+ORDER_STATUS_SQL = f"""
+SELECT o.order_id, o.cust_id, coalesce(l.status, o.order_status) AS status, l.last_event_at
+FROM purchase_orders o LEFT JOIN ({_LATEST_STATUS_SQL}) l USING (order_id)
+"""
+
+ORDER_FUNNEL_DAILY_SQL = f"""
+WITH created AS (
+    SELECT order_id, CAST(min(created_at) AS DATE) AS day
+    FROM ({_OUTBOX_EVENTS_SQL}) WHERE event_type = 'create-order' AND order_id IS NOT NULL
+    GROUP BY order_id)
+SELECT c.day, l.status, count(DISTINCT c.order_id) AS orders
+FROM created c JOIN ({_LATEST_STATUS_SQL}) l USING (order_id)
+GROUP BY c.day, l.status
+"""
+
+PAYMENT_SUCCESS_RATE_DAILY_SQL = f"""
+WITH attempts AS (
+    SELECT order_id, CASE WHEN order_id IS NULL THEN event_id END AS own, event_type,
+           CAST(min(created_at) AS DATE) AS day
+    FROM ({_OUTBOX_EVENTS_SQL})
+    WHERE event_type IN ('success-payment', 'failed-payment')
+    GROUP BY 1, 2, 3)
+SELECT day, count(*) FILTER (WHERE event_type = 'success-payment') AS succeeded,
+       count(*) FILTER (WHERE event_type = 'failed-payment') AS failed,
+       count(*) FILTER (WHERE event_type = 'success-payment') / count(*) AS rate
+FROM attempts GROUP BY day
+"""
+
+ORDER_CYCLE_TIMES_SQL = f"""
+WITH g AS (
+    SELECT order_id,
+           min(created_at) FILTER (WHERE event_type = 'create-order') AS created_at,
+           min(created_at) FILTER (WHERE event_type IN ('success-payment', 'failed-payment')) AS p,
+           min(created_at) FILTER (WHERE event_type IN ('success-shipment', 'failed-shipment')) AS s,
+           min(created_at) FILTER (WHERE event_type IN ('completed-order', 'reject-order')) AS c
+    FROM ({_OUTBOX_EVENTS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT order_id, created_at,
+       (epoch_us(p) - epoch_us(created_at)) / 1e6 AS paid_s,
+       (epoch_us(s) - epoch_us(created_at)) / 1e6 AS shipped_s,
+       (epoch_us(c) - epoch_us(created_at)) / 1e6 AS closed_s
+FROM g WHERE created_at IS NOT NULL
+"""
+
+STUCK_ORDERS_SQL = f"""
+WITH ev AS (SELECT * FROM ({_OUTBOX_EVENTS_SQL}) WHERE order_id IS NOT NULL),
+old AS (SELECT order_id FROM ev WHERE event_type = 'create-order'
+        AND created_at <= TIMESTAMP '2026-06-01 00:00:00' - INTERVAL 24 HOUR),
+moved AS (SELECT order_id FROM ev WHERE event_type <> 'create-order'
+          AND created_at <= TIMESTAMP '2026-06-01 00:00:00'),
+first AS (SELECT order_id, min(created_at) AS created_at FROM ev
+          WHERE event_type = 'create-order' GROUP BY order_id)
+SELECT f.order_id, f.created_at,
+       (epoch_us(TIMESTAMP '2026-06-01 00:00:00') - epoch_us(f.created_at)) / 3.6e9 AS age_h
+FROM first f
+WHERE f.order_id IN (SELECT order_id FROM old) AND f.order_id NOT IN (SELECT order_id FROM moved)
+"""
+
+EVENT_DOMAIN_CHECK_SQL = """
+SELECT event_id, event_type, aggregate_type, domain, coalesce(domain = aggregate_type, false) AS ok
+FROM (SELECT *, CASE WHEN event_type IN ('create-order', 'reject-order', 'completed-order')
+                     THEN 'orders'
+                     WHEN event_type IN ('success-payment', 'failed-payment') THEN 'payments'
+                     WHEN event_type IN ('success-shipment', 'failed-shipment') THEN 'shipments'
+                END AS domain FROM outbox)
+"""

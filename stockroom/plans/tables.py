@@ -244,3 +244,163 @@ def distinct_buyers_daily(spark: SparkSession, base: str, rsd: float = 0.005) ->
     return o.groupBy(F.to_date("created_at").alias("day")).agg(
         F.approx_count_distinct("cust_id", rsd).alias("buyers"),
         F.count(F.lit(1)).alias("orders"))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the shop tables (registered as views by name) that
+# state what the jobs above return; tests compare each job with its SQL.
+
+ROW_RULE_CHECK_SQL = """
+WITH r AS (
+    SELECT 'shoppers' AS table_name, cust_id AS row_key, unnest([
+        CASE WHEN cust_id IS NULL THEN 'cust_id:null' END,
+        CASE WHEN cust_name IS NULL THEN 'cust_name:null' END,
+        CASE WHEN cust_email IS NULL THEN 'cust_email:null' END,
+        CASE WHEN length(cust_name) > 100 THEN 'cust_name:length' END,
+        CASE WHEN length(cust_email) > 100 THEN 'cust_email:length' END,
+        CASE WHEN length(cust_city) > 100 THEN 'cust_city:length' END,
+        CASE WHEN length(cust_country) > 100 THEN 'cust_country:length' END]) AS rule
+    FROM shoppers
+    UNION ALL
+    SELECT 'products', product_id, unnest([
+        CASE WHEN product_id IS NULL THEN 'product_id:null' END,
+        CASE WHEN product_name IS NULL THEN 'product_name:null' END,
+        CASE WHEN category IS NULL THEN 'category:null' END,
+        CASE WHEN price IS NULL THEN 'price:null' END,
+        CASE WHEN length(product_name) > 100 THEN 'product_name:length' END,
+        CASE WHEN length(category) > 100 THEN 'category:length' END])
+    FROM products
+    UNION ALL
+    SELECT 'warehouses', warehouse_id, unnest([
+        CASE WHEN warehouse_id IS NULL THEN 'warehouse_id:null' END,
+        CASE WHEN warehouse_name IS NULL THEN 'warehouse_name:null' END,
+        CASE WHEN warehouse_city IS NULL THEN 'warehouse_city:null' END,
+        CASE WHEN warehouse_country IS NULL THEN 'warehouse_country:null' END,
+        CASE WHEN length(warehouse_name) > 100 THEN 'warehouse_name:length' END,
+        CASE WHEN length(warehouse_city) > 100 THEN 'warehouse_city:length' END,
+        CASE WHEN length(warehouse_country) > 100 THEN 'warehouse_country:length' END])
+    FROM warehouses
+    UNION ALL
+    SELECT 'inventory', inventory_id, unnest([
+        CASE WHEN inventory_id IS NULL THEN 'inventory_id:null' END,
+        CASE WHEN product_id IS NULL THEN 'product_id:null' END,
+        CASE WHEN warehouse_id IS NULL THEN 'warehouse_id:null' END,
+        CASE WHEN quantity IS NULL THEN 'quantity:null' END])
+    FROM inventory
+    UNION ALL
+    SELECT 'purchase_orders', order_id, unnest([
+        CASE WHEN order_id IS NULL THEN 'order_id:null' END,
+        CASE WHEN cust_id IS NULL THEN 'cust_id:null' END,
+        CASE WHEN order_status IS NULL THEN 'order_status:null' END,
+        CASE WHEN order_status NOT IN ('CREATED', 'PAYMENT_SUCCESSFULL', 'PAYMENT_FAILED',
+            'SHIPMENT_SUCCESSFULL', 'SHIPMENT_FAILED', 'CANCELLED', 'REJECTED', 'COMPLETED')
+            THEN 'order_status:allowed' END])
+    FROM purchase_orders
+    UNION ALL
+    SELECT 'order_items', order_item_id, unnest([
+        CASE WHEN order_item_id IS NULL THEN 'order_item_id:null' END,
+        CASE WHEN order_id IS NULL THEN 'order_id:null' END,
+        CASE WHEN product_id IS NULL THEN 'product_id:null' END,
+        CASE WHEN warehouse_id IS NULL THEN 'warehouse_id:null' END,
+        CASE WHEN quantity IS NULL THEN 'quantity:null' END,
+        CASE WHEN price IS NULL THEN 'price:null' END,
+        CASE WHEN quantity <= 0 THEN 'quantity:range' END,
+        CASE WHEN price < 0 THEN 'price:range' END])
+    FROM order_items)
+SELECT table_name, row_key, rule FROM r WHERE rule IS NOT NULL
+"""
+
+FOREIGN_KEY_CHECK_SQL = """
+SELECT 'inventory.product_id' AS fk, inventory_id AS child_key, product_id AS value FROM inventory
+ WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products
+                                                     WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT 'inventory.warehouse_id', inventory_id, warehouse_id FROM inventory
+ WHERE warehouse_id IS NOT NULL AND warehouse_id NOT IN (SELECT warehouse_id FROM warehouses
+                                                         WHERE warehouse_id IS NOT NULL)
+UNION ALL
+SELECT 'purchase_orders.cust_id', order_id, cust_id FROM purchase_orders
+ WHERE cust_id IS NOT NULL AND cust_id NOT IN (SELECT cust_id FROM shoppers
+                                               WHERE cust_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.order_id', order_item_id, order_id FROM order_items
+ WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM purchase_orders
+                                                 WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.product_id', order_item_id, product_id FROM order_items
+ WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products
+                                                     WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.warehouse_id', order_item_id, warehouse_id FROM order_items
+ WHERE warehouse_id IS NOT NULL AND warehouse_id NOT IN (SELECT warehouse_id FROM warehouses
+                                                         WHERE warehouse_id IS NOT NULL)
+"""
+
+EMAIL_CONFLICTS_CASEFOLD_SQL = """
+SELECT lower(regexp_replace(cust_email, '^\\s+|\\s+$', '', 'g')) AS email_norm,
+       count(*) AS shoppers, count(DISTINCT cust_email) AS variants
+FROM shoppers WHERE cust_email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+CASCADE_ORDER_DELETE_SQL = """
+SELECT order_item_id, order_id FROM order_items
+WHERE order_id IS NULL OR order_id NOT IN (
+    SELECT order_id FROM purchase_orders
+    WHERE order_id IS NOT NULL AND (order_status IS NULL OR order_status NOT IN (
+        'CREATED', 'PAYMENT_SUCCESSFULL', 'PAYMENT_FAILED', 'SHIPMENT_SUCCESSFULL',
+        'SHIPMENT_FAILED', 'CANCELLED', 'REJECTED', 'COMPLETED')))
+"""
+
+PRICED_INVENTORY_SQL = """
+SELECT i.inventory_id, i.product_id, i.warehouse_id, i.quantity, p.price
+FROM inventory i JOIN products p USING (product_id)
+"""
+
+INVENTORY_GRID_SQL = """
+SELECT p.product_id, w.warehouse_id, coalesce(s.n, 0) > 0 AS stocked,
+       CAST(coalesce(s.n, 0) AS INTEGER) AS stock_rows
+FROM products p CROSS JOIN warehouses w
+LEFT JOIN (SELECT product_id, warehouse_id, count(*) AS n FROM inventory GROUP BY 1, 2) s
+  ON s.product_id = p.product_id AND s.warehouse_id = w.warehouse_id
+"""
+
+SAMPLE_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY md5('s1:' || inventory_id), inventory_id, product_id,
+                                        warehouse_id) AS INTEGER) AS pick,
+       inventory_id, product_id, warehouse_id, price
+FROM (SELECT i.inventory_id, i.product_id, i.warehouse_id, p.price
+      FROM inventory i JOIN products p USING (product_id))
+QUALIFY pick <= 5
+"""
+
+WAREHOUSE_DEMAND_DAILY_SQL = """
+SELECT i.warehouse_id, CAST(o.created_at AS DATE) AS day,
+       regexp_replace(w.warehouse_name, '^\\s+|\\s+$', '', 'g') AS warehouse_name,
+       count(*) AS lines, sum(i.quantity) AS units,
+       CAST(sum(i.quantity * i.price) AS DECIMAL(20, 2)) AS value
+FROM order_items i JOIN purchase_orders o USING (order_id)
+LEFT JOIN warehouses w ON w.warehouse_id = i.warehouse_id
+WHERE o.created_at IS NOT NULL AND i.quantity > 0 AND i.price >= 0
+GROUP BY i.warehouse_id, CAST(o.created_at AS DATE), w.warehouse_name
+"""
+
+CATEGORY_REVENUE_MONTHLY_SQL = """
+SELECT upper(regexp_replace(p.category, '^\\s+|\\s+$', '', 'g')) AS category,
+       CAST(date_trunc('month', o.created_at) AS DATE) AS month,
+       sum(i.quantity) AS units, CAST(sum(i.quantity * i.price) AS DECIMAL(20, 2)) AS value,
+       count(DISTINCT i.order_id) AS orders
+FROM order_items i JOIN purchase_orders o USING (order_id) JOIN products p USING (product_id)
+WHERE o.created_at IS NOT NULL AND i.quantity > 0 AND i.price >= 0
+GROUP BY 1, 2
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+WITH v AS (SELECT order_id, sum(quantity * price) AS v FROM order_items
+           WHERE quantity > 0 AND price >= 0 GROUP BY order_id),
+c AS (SELECT o.cust_id, count(*) AS orders, sum(v.v) AS value, min(o.created_at) AS first_order,
+             max(o.created_at) AS last_order
+      FROM purchase_orders o LEFT JOIN v USING (order_id) GROUP BY o.cust_id)
+SELECT s.cust_id, coalesce(c.orders, 0) AS orders,
+       CAST(coalesce(c.value, 0) AS DECIMAL(20, 2)) AS value, c.first_order, c.last_order
+FROM shoppers s LEFT JOIN c USING (cust_id)
+"""

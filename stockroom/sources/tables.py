@@ -75,3 +75,7 @@ def table_scan(spark: SparkSession, base: str, table: str = "inventory",
                ) -> DataFrame:
     """Chosen columns of one shop table, all rows, values unchanged."""
     return read_table(spark, base, table, columns)
+
+
+# Reference SQL for the default scan (DuckDB over the tables as views).
+TABLE_SCAN_SQL = "SELECT inventory_id, product_id, warehouse_id FROM inventory"
