@@ -51,6 +51,15 @@ UNIQUE = {
     "purchase_orders": [["order_id"]],
     "order_items": [["order_item_id"]],
 }
+# Order in which the checked load tests foreign keys, first broken one reported.
+LOAD_FK_ORDER = [
+    ("inventory", "product_id", "products", "product_id"),
+    ("inventory", "warehouse_id", "warehouses", "warehouse_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "warehouse_id", "warehouses", "warehouse_id"),
+    ("purchase_orders", "cust_id", "shoppers", "cust_id"),
+    ("order_items", "order_id", "purchase_orders", "order_id"),
+]
 LOAD_ORDER = ["shoppers", "products", "warehouses", "inventory", "purchase_orders", "order_items"]
 
 
@@ -110,7 +119,7 @@ def later_duplicates(df: DataFrame, key: Sequence[str], first_col: str) -> DataF
 def first_wins(df: DataFrame, keys: Sequence[Sequence[str]]) -> tuple[DataFrame, DataFrame]:
     """Accept rows in file order, refusing a row that repeats any key of an accepted row.
 
-    Returns (accepted, refused) where refused has ``reason`` ``unique:<cols>``.
+    Returns (accepted, refused) where refused has ``reason`` ``<cols>:unique``.
     This equals loading the rows one at a time: a refused row never blocks a
     later one. It runs in rounds; each round refuses rows that repeat a key of
     an accepted row and accepts rows that come first, among those still
@@ -150,7 +159,7 @@ def first_wins(df: DataFrame, keys: Sequence[Sequence[str]]) -> tuple[DataFrame,
             rest = rest.join(hit, list(key), "left").withColumnRenamed("_hit", f"_hit_{'_'.join(key)}")
         for key in reversed(keys):
             reason = F.when(F.col(f"_hit_{'_'.join(key)}").isNotNull(),
-                            F.lit(f"unique:{'+'.join(key)}")).otherwise(reason)
+                            F.lit(f"{'+'.join(key)}:unique")).otherwise(reason)
         rest = rest.withColumn("reason", reason)
         hits = [f"_hit_{'_'.join(k)}" for k in keys]
         refused_parts.append(rest.where(F.col("reason").isNotNull()).drop(*hits))

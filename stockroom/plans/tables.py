@@ -90,14 +90,14 @@ def checked_master_load(spark: SparkSession, base: str, out: str | None = None)
     quarantine = []
     for t in C.LOAD_ORDER:
         df = _read(spark, base, t).withColumn("reason", C.first_broken_rule(t))
-        for child, col, parent, pcol in C.FOREIGN_KEYS:
+        for child, col, parent, pcol in C.LOAD_FK_ORDER:
             if child != t:
                 continue
             keys = accepted[parent].select(F.col(pcol).alias(col), F.lit(True).alias("_ok")) \
                 .dropDuplicates([col])
             df = df.join(keys, col, "left").withColumn(
                 "reason", F.when(F.col("reason").isNull() & F.col(col).isNotNull()
-                                 & F.col("_ok").isNull(), F.lit(f"fk:{t}.{col}"))
+                                 & F.col("_ok").isNull(), F.lit(f"{col}:fk"))
                 .otherwise(F.col("reason"))).drop("_ok")
         passed = df.where(F.col("reason").isNull()).drop("reason")
         failed = df.where(F.col("reason").isNotNull())
