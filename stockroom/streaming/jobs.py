@@ -16,6 +16,7 @@ from stockroom.functions import vocab
 from stockroom.functions.jsonx import compact
 from stockroom.functions.times import iso_utc_text
 from stockroom.operators import decode, fold
+from stockroom.operators import verdicts as verdict_ops
 from stockroom.operators import outbox as ob
 from stockroom.plans import events as event_jobs
 from stockroom.plans.logs import label
@@ -128,18 +129,20 @@ def run_stock_validation_stream(spark: SparkSession, event_source: str, inventor
                                 max_files_per_trigger: int | None = None) -> None:
     """Fold both feeds and assemble verdicts continuously; one computation feeds every sink.
 
-    Sinks below ``out``: ``validated_events`` (fold rows), ``verdicts``
-    (routed verdicts), ``topics`` (wire messages by topic, key null),
-    ``balances`` (each touched key's newest balance per micro-batch) and
-    ``quarantine``.
+    Balances are keyed state. A record's items are all exploded from one
+    source record, so they reach the fold, and leave it, in the same
+    micro-batch; verdicts are therefore assembled per micro-batch without a
+    second stateful operator. Sinks below ``out``: ``validated_events`` (fold
+    rows), ``verdicts`` (routed verdicts), ``topics`` (wire messages by topic,
+    key null), ``balances`` (each touched key's newest balance per
+    micro-batch) and ``quarantine``.
     """
     ev = topic_stream(spark, event_source, max_files_per_trigger=max_files_per_trigger)
     inv = topic_stream(spark, inventory_source, max_files_per_trigger=max_files_per_trigger)
-    assembled = assembled_stream(folded_stream(ev, inv))
+    folded = folded_stream(ev, inv)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df = hold_batch(df)
-        rows = df.where(F.col("rec_type") == "fold")
+        rows = hold_batch(df)
         publish_once(rows.select(*fold.FOLD_COLUMNS), f"{out}/validated_events", batch_id)
         touched = rows.groupBy("inventory_id").agg(
             F.max_by(F.struct("balance_after", "event_ts"),
@@ -147,13 +150,13 @@ def run_stock_validation_stream(spark: SparkSession, event_source: str, inventor
         publish_once(touched.select("inventory_id", F.col("_b.balance_after").alias("balance"),
                                     F.col("_b.event_ts").alias("last_event_ts")),
                      f"{out}/balances", batch_id)
-        routed = _routed(df.where(F.col("rec_type") == "verdict"))
+        routed = verdict_ops.routed_verdicts(rows).select(*VERDICT_COLUMNS)
         publish_once(routed, f"{out}/verdicts", batch_id)
         publish_once(encoded(routed).select("topic", F.lit(None).cast("binary").alias("key"),
                                             "value"),
                      f"{out}/topics", batch_id, partition_by=["topic"])
-        df.unpersist()
-    run_available(assembled.writeStream.foreachBatch(sink), f"{checkpoint}/validation")
+        rows.unpersist()
+    run_available(folded.writeStream.foreachBatch(sink), f"{checkpoint}/validation")
 
     qev = decode.parse_event_payloads(decode.decode_event_records(
         topic_stream(spark, event_source, max_files_per_trigger=max_files_per_trigger)))
@@ -205,7 +208,8 @@ def run_assemble_orders(spark: SparkSession, fold_source: str, out: str, checkpo
     reader = spark.readStream.schema(_FOLD_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(fold_source).select(*stateful.FOLD_OUT.fieldNames())
+    rows = (reader.parquet(fold_source).select(*stateful.FOLD_OUT.fieldNames())
+            .where((F.col("kind") == 1) & (F.col("aggregate_type") == "orders")))
     verdicts = assembled_stream(rows, expiry_ms).where(F.col("rec_type") == "verdict")
     run_available(verdicts.writeStream.foreachBatch(
         lambda df, i: publish_once(hold_batch(df), f"{out}/verdicts", i)), checkpoint)

@@ -108,15 +108,17 @@ def _json_escape(s: str) -> str:
 
 
 class OrderAssembler(StatefulProcessor):
-    """Per order record: pass fold rows through; emit the verdict when complete.
+    """Per order record: emit the verdict once its last item has arrived.
 
     Only items of records whose aggregate type is ``orders`` are assembled.
+    With ``pass_through`` every input row is also emitted as a fold row.
     With ``expiry_ms``, state of an incomplete record expires after that
     long without new items.
     """
 
-    def __init__(self, expiry_ms: int | None = None):
+    def __init__(self, expiry_ms: int | None = None, pass_through: bool = False):
         self.expiry_ms = expiry_ms
+        self.pass_through = pass_through
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.progress = handle.getValueState("progress", PROGRESS_STATE, self.expiry_ms)
@@ -125,13 +127,27 @@ class OrderAssembler(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
                         ) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
-        out = batch.copy()
-        out["rec_type"] = "fold"
-        out["rejected_items"] = pd.array([None] * len(out), dtype="Int32")
-        out["verdict"] = None
-        out["order_items"] = None
-        frames = [out]
+        frames = []
+        if self.pass_through:
+            out = batch.copy()
+            out["rec_type"] = "fold"
+            out["rejected_items"] = pd.array([None] * len(out), dtype="Int32")
+            out["verdict"] = None
+            out["order_items"] = None
+            frames.append(out)
         items = batch[(batch["kind"] == 1) & (batch["aggregate_type"] == "orders")]
+        if len(items):
+            total = int(items["total_items"].iloc[0])
+            if len(items) >= total and not self.progress.exists():
+                # The whole record arrived at once: no state to keep.
+                rejected = int((items["status"] == "REJECTED").sum())
+                rej_before = bool(((items["status"] == "REJECTED")
+                                   & (items["item_pos"] < total - 1)).any())
+                frames.append(self._verdict(
+                    key, items["order_id"].iloc[0], total, items["event_ts"].iloc[0], rejected,
+                    rej_before, list(zip(items["inventory_id"], items["item_pos"].astype(int),
+                                         items["quantity"].astype(int)))))
+                items = items.iloc[0:0]
         if len(items):
             if self.progress.exists():
                 seen, rejected, rej_before = self.progress.get()
@@ -149,25 +165,30 @@ class OrderAssembler(StatefulProcessor):
             if seen >= total:
                 stored = list(self.items.get())
                 first = stored[0]
-                verdict = pd.DataFrame([{
-                    **{c: None for c in FOLD_OUT.fieldNames()},
-                    "topic": key[0], "partition": int(key[1]), "offset": int(key[2]),
-                    "order_id": first[3], "total_items": first[4], "event_ts": first[5],
-                    "rec_type": "verdict", "rejected_items": rejected,
-                    "verdict": "REJECTED" if rej_before else "ACCEPTED",
-                    "order_items": _item_map([(s[0], s[1], s[2]) for s in stored]),
-                }])
-                frames.append(verdict.astype({"rejected_items": "Int32"}))
+                frames.append(self._verdict(key, first[3], first[4], first[5], rejected,
+                                            rej_before, [(s[0], s[1], s[2]) for s in stored]))
                 self.progress.clear()
                 self.items.clear()
             else:
                 self.progress.update((seen, rejected, rej_before))
         if len(frames) == 1:
-            yield out[ASSEMBLED_OUT.fieldNames()]
-        else:
+            yield frames[0][ASSEMBLED_OUT.fieldNames()]
+        elif frames:
             yield pd.concat([f.astype(object) for f in frames],
                             ignore_index=True)[ASSEMBLED_OUT.fieldNames()]
 
+    @staticmethod
+    def _verdict(key, order_id, total, event_ts, rejected, rej_before, entries) -> pd.DataFrame:
+        verdict = pd.DataFrame([{
+            **{c: None for c in FOLD_OUT.fieldNames()},
+            "topic": key[0], "partition": int(key[1]), "offset": int(key[2]),
+            "order_id": order_id, "total_items": int(total), "event_ts": event_ts,
+            "rec_type": "verdict", "rejected_items": int(rejected),
+            "verdict": "REJECTED" if rej_before else "ACCEPTED",
+            "order_items": _item_map(entries),
+        }])
+        return verdict.astype({"rejected_items": "Int32"})
+
     def close(self) -> None:
         pass
 
