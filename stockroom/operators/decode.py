@@ -68,21 +68,24 @@ def _item_quantity(x: Column) -> Column:
 
 
 def parse_event_payloads(decoded: DataFrame) -> DataFrame:
-    """Adds ``order_id``, ``items`` (array of VARIANT) and ``reason``.
+    """Adds ``order_id``, ``lines`` (typed order lines) and ``reason``.
 
-    ``reason`` is null for a record whose every line can be applied; the
-    checks run over the whole array so a record is refused whole.
+    Each line is read once into (inventory_id, quantity); ``reason`` is null
+    for a record whose every line can be applied. The checks run over the
+    whole array, so a record is refused whole without a shuffle.
     """
     p = jsonx.parse(F.col("payload"))
     df = decoded.withColumn("_p", p)
     items = F.try_variant_get(F.col("_p"), "$.order_items", "array<variant>")
+    lines = F.transform(items, lambda x: F.struct(
+        _item_inventory_id(x).alias("inventory_id"), _item_quantity(x).alias("quantity")))
     df = (df.withColumn("order_id", F.try_variant_get(F.col("_p"), "$.order_id", "string"))
-            .withColumn("items", items))
+            .withColumn("lines", lines))
     bad_json = (F.col("payload").isNull() | F.col("_p").isNull()
                 | ~jsonx.is_object_text(F.col("payload")))
-    missing = (F.col("order_id").isNull() | F.col("items").isNull()
-               | F.exists("items", lambda x: _item_inventory_id(x).isNull()))
-    bad_qty = F.exists("items", lambda x: _item_quantity(x).isNull())
+    missing = (F.col("order_id").isNull() | F.col("lines").isNull()
+               | F.exists("lines", lambda x: x["inventory_id"].isNull()))
+    bad_qty = F.exists("lines", lambda x: x["quantity"].isNull())
     reason = (F.when(F.col("value_text").isNull(), "null_value")
               .when(bad_json, "bad_json")
               .when(missing, "missing_field")
@@ -102,16 +105,18 @@ def explode_order_items(parsed: DataFrame) -> DataFrame:
     ``source`` a copy of the aggregate type. Empty arrays give no rows;
     redelivered records give their own rows.
     """
-    good = parsed.where(F.col("reason").isNull())
-    exploded = good.select(
+    # Refused records explode a null array and so give no rows. Exploding
+    # conditionally, rather than filtering first, keeps the optimizer from
+    # copying the line checks into a pushed-down filter and running them twice.
+    exploded = parsed.select(
         "topic", "partition", "offset", "event_ts", "event_type", "aggregate_type",
-        "order_id", F.size("items").alias("total_items"),
-        F.posexplode("items").alias("item_pos", "_item"))
+        "order_id", F.size("lines").alias("total_items"),
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("lines"))).alias("item_pos", "_line"))
     return exploded.select(
         "topic", "partition", "offset", "item_pos", "event_ts", "event_type",
         "aggregate_type", F.col("aggregate_type").alias("source"), "order_id",
-        _item_inventory_id(F.col("_item")).alias("inventory_id"),
-        _item_quantity(F.col("_item")).alias("quantity"),
+        F.col("_line.inventory_id").alias("inventory_id"),
+        F.col("_line.quantity").alias("quantity"),
         "total_items")
 
 
