@@ -126,11 +126,15 @@ def item_events(feed: DataFrame) -> DataFrame:
 
 
 def event_quarantine_rows(parsed: DataFrame) -> DataFrame:
-    """Refused event records with their reason and raw text."""
-    return (parsed.where(F.col("reason").isNotNull())
-            .select(*POSITION, F.lit("events").alias("feed"), "reason",
-                    F.col("value_text").alias("raw"), "event_ts", "event_type",
-                    "order_id"))
+    """Refused event records with their reason and raw text.
+
+    Selected with a conditional one-row generator rather than a filter, for
+    the same reason as in :func:`explode_order_items`.
+    """
+    row = F.struct(*[F.col(c) for c in POSITION], F.lit("events").alias("feed"), "reason",
+                   F.col("value_text").alias("raw"), "event_ts", "event_type", "order_id")
+    return parsed.select(F.explode(F.when(F.col("reason").isNotNull(), F.array(row)))
+                         .alias("_q")).select("_q.*")
 
 
 # ---------------------------------------------------------------- inventory
