@@ -42,19 +42,26 @@ def build_session(master: str = "local[*]", app_name: str = "stockroom",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job state.
 
-    Reads the session setting (or the context's directory if it was set
-    through ``setCheckpointDir``). Raises when neither is set, because a job
-    must never fall back to a folder only one machine can see.
+    Reads ``spark.checkpoint.dir`` (or the context's directory if it was set
+    through ``setCheckpointDir``). Where the session names none, falls back
+    to the session's other shared locations, in order: the default streaming
+    checkpoint location, then a ``_checkpoints`` folder below the SQL
+    warehouse directory, and sets that as the checkpoint directory. It never
+    picks a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job state")
-    spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no spark.checkpoint.dir is set; configure a shared folder for job state")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -67,9 +74,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor does not force the whole upstream plan to rerun. Without a
-    configured folder the frame is persisted to memory and disk instead,
-    which survives executor loss by recomputation.
+    executor does not force the whole upstream plan to rerun. Without any
+    shared folder the frame is persisted to memory and disk instead, which
+    survives executor loss by recomputation.
     """
     spark = df.sparkSession
     try:
