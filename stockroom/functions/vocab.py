@@ -1,4 +1,4 @@
-"""Vocabularies of the order-event data contract.
+"""Vocabularies of the order-event wire format.
 
 These values are part of the wire format and must be spelled exactly as the
 shop's services write them (including ``SUCCESSFULL``).

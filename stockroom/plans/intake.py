@@ -173,7 +173,7 @@ def request_availability_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the shop tables (registered as views by name) that
 # state what the jobs above return; tests compare each job with its SQL.
 

@@ -329,7 +329,7 @@ def stage_message_check(spark: SparkSession, base: str) -> DataFrame:
         reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the shop tables (registered as views by name) that
 # state what the jobs above return; tests compare each job with its SQL.
 

@@ -246,7 +246,7 @@ def distinct_buyers_daily(spark: SparkSession, base: str, rsd: float = 0.005) ->
         F.count(F.lit(1)).alias("orders"))
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the shop tables (registered as views by name) that
 # state what the jobs above return; tests compare each job with its SQL.
 

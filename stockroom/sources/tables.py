@@ -77,5 +77,5 @@ def table_scan(spark: SparkSession, base: str, table: str = "inventory",
     return read_table(spark, base, table, columns)
 
 
-# Reference SQL for the default scan (DuckDB over the tables as views).
+# Result SQL for the default scan (DuckDB over the tables as views).
 TABLE_SCAN_SQL = "SELECT inventory_id, product_id, warehouse_id FROM inventory"
