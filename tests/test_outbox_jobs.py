@@ -144,3 +144,55 @@ def test_redelivery_report_counts(spark, request, where):
     copies = sum(n - 1 for n in seen.values())
     got = events.redelivery_report(spark, base).agg({"copies": "sum"}).collect()[0][0] or 0
     assert got == copies
+
+
+def test_stage_message_check(spark, sf001):
+    def valid(payload):
+        p = loads(payload)
+        if not isinstance(p, dict) or not str(payload).lstrip().startswith("{"):
+            return False
+        oid = p.get("order_id")
+        if not isinstance(oid, str) or not oid:
+            return False
+        items = p.get("order_items")
+        return isinstance(items, list) and all(
+            isinstance(x, dict) and isinstance(x.get("inventory_id"), str)
+            and isinstance(x.get("quantity"), int) and not isinstance(x.get("quantity"), bool)
+            for x in items)
+    want = {r["event_id"]: valid(r["payload"]) for r in rows(sf001, "outbox")
+            if r["event_type"] != "create-order"}
+    got = {r.event_id: r.valid for r in lifecycle.stage_message_check(spark, sf001).collect()}
+    assert got == want
+
+
+def test_delivery_lag_quantiles(spark, sf001):
+    outbox = {}
+    for r in sorted(rows(sf001, "outbox"), key=lambda r: (r["created_at"], r["event_id"])):
+        outbox.setdefault((r["aggregate_id"], r["payload"]), r["created_at"])
+    lags = defaultdict(list)
+    for r in rows(sf001, "event_feed"):
+        if r["value"] is None:
+            continue
+        text = bytes(r["value"]).decode("utf-8", "replace")
+        v = loads(text)
+        if v is None and text.strip() != "null":
+            continue
+        payload = v["payload"] if isinstance(v, dict) and isinstance(v.get("payload"), str) \
+            else text
+        key = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "replace")
+        created = outbox.get((key, payload))
+        if created is None:
+            continue
+        ts = r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        lags[r["topic"]].append((ts - created) / dt.timedelta(milliseconds=1))
+    got = {(r.topic, r.q): (r.lag_ms, r.n)
+           for r in events.delivery_lag_quantiles(spark, sf001).collect()}
+    for topic, vals in lags.items():
+        vals.sort()
+        n = len(vals)
+        for q in (0.5, 0.9, 0.99):
+            value, count = got[(topic, q)]
+            assert count == n
+            rank = sum(1 for x in vals if x <= value)
+            assert abs(rank - q * n) <= 0.01 * n + 1
+        assert got[(topic, 1.0)] == (pytest.approx(vals[-1]), n)
