@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -196,3 +197,73 @@ def test_delivery_lag_quantiles(spark, sf001):
             rank = sum(1 for x in vals if x <= value)
             assert abs(rank - q * n) <= 0.01 * n + 1
         assert got[(topic, 1.0)] == (pytest.approx(vals[-1]), n)
+
+
+def _int_quantity(q):
+    """A JSON integer, or text of an optional sign and digits, within INT range."""
+    if isinstance(q, bool):
+        return None
+    if isinstance(q, str) and re.fullmatch(r"[+-]?[0-9]+", q):
+        q = int(q)
+    if isinstance(q, int) and -(2 ** 31) <= q < 2 ** 31:
+        return q
+    return None
+
+
+def test_payment_and_following_stages(spark, sf001):
+    want = {}
+    for r in rows(sf001, "outbox"):
+        p = loads(r["payload"])
+        if r["event_type"] != "create-order" or not isinstance(p, dict) or \
+                p.get("order_id") is None or not isinstance(p.get("order_items"), list):
+            continue
+        items = p["order_items"]
+        if not all(isinstance(x, dict) and x.get("inventory_id") is not None
+                   and _int_quantity(x.get("quantity")) is not None for x in items):
+            continue
+        last = {}
+        for x in items:
+            last[str(x["inventory_id"])] = _int_quantity(x["quantity"])
+        text = json.dumps([{"inventory_id": k, "quantity": last[k]} for k in sorted(last)],
+                          separators=(",", ":"))
+        oid = str(p["order_id"])
+        ok = oid[-1:].isdigit()
+        want[oid] = ("PAYMENT_SUCCESSFULL" if ok else "PAYMENT_FAILED", text,
+                     r["created_at"] + dt.timedelta(seconds=1))
+    got = {r.order_id: (r.status, r.items, r.timestamp)
+           for r in lifecycle.payment_stage(spark, sf001).collect()}
+    assert got == want
+    shipped = {r.order_id: r.timestamp for r in lifecycle.shipment_stage(spark, sf001).collect()}
+    assert shipped == {k: v[2] + dt.timedelta(seconds=1) for k, v in want.items()
+                       if v[0] == "PAYMENT_SUCCESSFULL"}
+    done = {r.order_id: r.status for r in lifecycle.completion_stage(spark, sf001).collect()}
+    assert set(done) == set(shipped) and set(done.values()) <= {"ORDER_COMPLETED"}
+
+
+def test_order_value_quantiles(spark, sf001):
+    values = []
+    for r in rows(sf001, "outbox"):
+        p = loads(r["payload"])
+        if r["event_type"] != "create-order" or not isinstance(p, dict) or \
+                p.get("order_id") is None or not isinstance(p.get("order_items"), list):
+            continue
+        total = Decimal(0)
+        for x in p["order_items"]:
+            q = _int_quantity(x.get("quantity")) if isinstance(x, dict) else None
+            try:
+                price = Decimal(str(x.get("price")))
+            except Exception:
+                price = None
+            if q is None or price is None or not price.is_finite():
+                total = None
+                break
+            total += q * price
+        if total is not None:
+            values.append(float(total))
+    values.sort()
+    n = len(values)
+    got = {r.q: (r.value, r.orders) for r in lifecycle.order_value_quantiles(spark, sf001).collect()}
+    for q, (value, count) in got.items():
+        assert count == n
+        rank = sum(1 for x in values if x <= value + 1e-9)
+        assert abs(rank - q * n) <= 0.005 * n + 1
