@@ -267,3 +267,39 @@ def test_order_value_quantiles(spark, sf001):
         assert count == n
         rank = sum(1 for x in values if x <= value + 1e-9)
         assert abs(rank - q * n) <= 0.005 * n + 1
+
+
+def test_late_events_are_matched_lags_over_an_hour(spark, sf001):
+    lags = {(r.topic, r.partition, r.offset): r.lag_us / 1e6
+            for r in events.matched_deliveries(spark, sf001).collect()}
+    got = {(r.topic, r.partition, r.offset): r.lag_s
+           for r in events.late_event_report(spark, sf001).collect()}
+    assert got == {k: v for k, v in lags.items() if v > 3600}
+
+
+def test_outbox_append_is_idempotent_and_typed(spark, sf0001, scratch):
+    ev = lifecycle.outbox_append(spark, sf0001)
+    rows_ = ev.collect()
+    assert len({(r.order_id, r.event_type) for r in rows_}) == len({r.event_id for r in rows_})
+    for r in rows_:
+        assert json.loads(r.metadata) == {"source": r.aggregate_type}
+        payload = json.loads(r.payload)
+        assert list(payload) == ["order_id", "order_items"] and payload["order_id"] == r.order_id
+        if r.aggregate_type == "orders":
+            assert r.aggregate_id == r.order_id
+        else:
+            assert r.aggregate_id != r.order_id
+    target = f"{scratch}/outbox"
+    assert lifecycle.append_events(ev, target) == len(rows_)
+    assert lifecycle.append_events(ev, target) == 0
+
+
+def test_stage_forward_sink(spark, sf0001):
+    recs = lifecycle.stage_forward_sink(spark, sf0001).collect()
+    assert recs
+    for r in recs:
+        v = json.loads(r.value)
+        assert list(v) == ["order_id", "payload", "source", "timestamp", "status"]
+        assert r.topic == {"PAYMENT_SUCCESSFULL": "request.shipments",
+                           "SHIPMENT_SUCCESSFULL": "completed.orders"}[v["status"]]
+        dt.datetime.strptime(v["timestamp"], "%Y-%m-%d %H:%M:%S.%f")
