@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.text import read_corpus
+from stockroom.session import materialize
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -80,33 +81,21 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 300, rate: float = 0.05,
-        penalty: float = 1e-3, seed: int = 7) -> FactorizationMachine:
-    """Fit on term arrays and 0/1 labels by Adam on the penalised log loss.
+def fit(texts: list[np.ndarray], labels: np.ndarray, active: np.ndarray, steps: int = 300,
+        rate: float = 0.05, penalty: float = 1e-3, seed: int = 7) -> FactorizationMachine:
+    """Fit on each text's ``active`` buckets and 0/1 labels by Adam on the penalised log loss.
 
-    Only terms whose presence differs between the labels by three standard
-    errors get weights, which keeps rare words of harmless texts at zero. With
-    no rows, or rows of one label, every text scores the smoothed share of 1.
+    With no rows, or rows of one label, every text scores the smoothed share of 1.
     """
     count, positive = len(labels), float(labels.sum())
     share = (positive + 0.5) / (count + 1.0)
     model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(BUCKETS, np.int32),
                                  np.zeros((1, 1 + FACTORS)))
-    if not 0 < positive < count:
+    if not 0 < positive < count or not len(active):
         return model
-    rows = np.repeat(np.arange(count), [len(t) for t in texts])
-    terms = np.concatenate(texts)
-    seen = np.bincount(terms, minlength=BUCKETS).astype(float)
-    toxic = np.bincount(terms, labels[rows], BUCKETS)
-    rate_all = seen / count
-    error = np.sqrt(np.maximum(rate_all * (1 - rate_all), 1 / count) * (1 / positive + 1 / (count - positive)))
-    differs = np.abs(toxic / positive - (seen - toxic) / (count - positive)) / error
-    differs[seen < 3] = 0
-    active = np.argsort(-differs, kind="stable")[:ACTIVE]
-    active = active[differs[active] > 3]
     model.slot[active] = np.arange(1, len(active) + 1)
-    slots = model.slot[terms]
-    rows, slots = rows[slots > 0], slots[slots > 0]
+    rows = np.repeat(np.arange(count), [len(t) for t in texts])
+    slots = model.slot[np.concatenate(texts).astype(np.int64)]
     weights = np.random.default_rng(seed).normal(0, 0.01, (len(active) + 1, 1 + FACTORS))
     weights[0] = 0
     model.weights = weights
@@ -132,6 +121,26 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 300, rate: flo
     return model
 
 
+def telling_terms(rows: DataFrame, most: int = ACTIVE) -> np.ndarray:
+    """The buckets of ``rows(toxic, terms)`` whose presence differs by label.
+
+    The difference has to be three standard errors, which keeps rare words of
+    harmless texts without a weight.
+    """
+    total = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    count, positive = float(total["n"]), float(total["toxic"])
+    if not 0 < positive < count:
+        return np.zeros(0, np.int64)
+    share = F.col("seen") / count
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(1 / count)) * (1 / positive + 1 / (count - positive)))
+    differs = F.abs(F.col("with") / positive - (F.col("seen") - F.col("with")) / (count - positive)) / error
+    found = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+             .agg(F.count("*").alias("seen"), F.sum("toxic").alias("with")).where("seen >= 3")
+             .select("term", differs.alias("differs")).where("differs > 3")
+             .orderBy(F.desc("differs"), "term").limit(most).collect())
+    return np.array([r["term"] for r in found], np.int64)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept from training: a quarter, by checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -153,10 +162,17 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Fac
         for batch in texts:
             yield pd.Series([np.sort(text_terms(t, cache)) for t in batch])
 
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
-            .select("doc_id", "toxic", terms("text").alias("terms")).toPandas())
-    rows = rows.iloc[np.lexsort((rows["terms"].map(len), rows["doc_id"]))]
-    return fit([np.asarray(t, np.int32) for t in rows["terms"]], rows["toxic"].to_numpy(float))
+    rows = materialize(docs.select("doc_id", "text").join(chosen, "doc_id")
+                       .select("doc_id", "toxic", terms("text").alias("terms")))
+    active = telling_terms(rows)
+
+    @F.pandas_udf("array<int>")
+    def only_active(found: pd.Series) -> pd.Series:
+        return found.map(lambda t: np.asarray(t)[np.isin(t, active)])
+
+    kept = rows.select("doc_id", "toxic", only_active("terms").alias("terms")).toPandas()
+    kept = kept.iloc[np.lexsort((kept["terms"].map(len), kept["doc_id"]))]
+    return fit([np.asarray(t, np.int32) for t in kept["terms"]], kept["toxic"].to_numpy(float), active)
 
 
 def score_texts(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> Column:
