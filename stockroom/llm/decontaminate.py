@@ -30,7 +30,7 @@ COVERAGE = 0.5
 #: log2 of the bits of the broadcast filter over item windows: 2 MB, whatever the benchmark's size.
 FILTER_BITS = 24
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 250_000
 _NOT_WORD = re.compile(r"\W+")
 
 

@@ -30,7 +30,7 @@ ACTIVE = 8_192
 FACTORS = 4
 #: Letters of a word that count as a term of their own, for inflected forms.
 STEM = 5
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 250_000
 _EDGE = re.compile(r"^\W+|\W+$")
 
 
