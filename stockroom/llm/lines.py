@@ -68,9 +68,9 @@ def near_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CH
 
     ``lines`` has ``line`` and ``line_hash``. Equal lines are looked up once.
     """
-    entries = materialize(lines.where(F.length("line") >= least_chars)
-                          .select("line_hash", segment_index(F.col("line"), edits).alias("index"),
-                                  segment_probes(F.col("line"), edits).alias("probes")).dropDuplicates(["line_hash"]))
+    entries = (lines.where(F.length("line") >= least_chars)
+               .select("line_hash", segment_index(F.col("line"), edits).alias("index"),
+                       segment_probes(F.col("line"), edits).alias("probes")).dropDuplicates(["line_hash"]))
     met = (entries.select(F.col("line_hash").alias("u"), F.explode("probes").alias("entry"))
            .join(entries.select(F.col("line_hash").alias("v"), F.explode("index").alias("entry")), "entry")
            .where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
