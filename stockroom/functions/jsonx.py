@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Variant type names of JSON integers.
 INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Text of an optional sign and decimal digits.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"\A[+-]?[0-9]+\z"
 # A JSON text whose first non-blank character opens an object.
 OBJECT_TEXT = r"^[ \t\r\n]*\{"
 

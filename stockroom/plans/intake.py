@@ -149,7 +149,7 @@ def request_availability_check(spark: SparkSession, base: str) -> DataFrame:
         F.lit(0).alias("item_pos"),
         F.lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp").alias("event_ts"),
         F.lit(None).cast("string").alias("event_type"), F.lit(None).cast("string").alias("order_id"),
-        F.col("balance").cast("int").alias("quantity"), F.lit(fold.OP_SET).alias("op"),
+        F.col("balance").alias("quantity"), F.lit(fold.OP_SET).alias("op"),
         F.lit(None).cast("string").alias("aggregate_type"), F.lit(None).cast("int").alias("total_items"))
     lines = checked_lines(spark, base).where(F.col("reason").isNull()).select(
         "inventory_id", F.lit(1).alias("kind"), F.col("order_id").alias("topic"),

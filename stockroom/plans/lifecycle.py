@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from stockroom.functions.times import micros_of_ntz, seconds_between, space_text
 from stockroom.operators import outbox as ob
 from stockroom.operators.verdicts import item_list_json
 from stockroom.sources.tables import read_table
+from stockroom.streaming.io import exists
 
 Outcome = Callable[[Column], Column]
 
@@ -94,7 +94,10 @@ def order_cycle_times(spark: SparkSession, base: str) -> DataFrame:
 def stuck_orders(spark: SparkSession, base: str,
                  as_of: dt.datetime = dt.datetime(2026, 6, 1),
                  min_age: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
-    """Orders created at least ``min_age`` before ``as_of`` with no later lifecycle event."""
+    """Orders created at least ``min_age`` before ``as_of`` that no other event names by then.
+
+    A second create-order event counts as another event.
+    """
     at = F.lit(as_of).cast("timestamp_ntz")
     cutoff = F.lit(as_of - min_age).cast("timestamp_ntz")
     ev = ob.with_payload(read_table(spark, base, "outbox")).where(F.col("order_id").isNotNull())
@@ -102,7 +105,7 @@ def stuck_orders(spark: SparkSession, base: str,
     agg = ev.groupBy("order_id").agg(
         F.min(F.when(is_create, F.col("created_at"))).alias("created_at"),
         F.bool_or(is_create & (F.col("created_at") <= cutoff)).alias("_old"),
-        F.bool_or(~is_create & (F.col("created_at") <= at)).alias("_moved"))
+        (F.count_if(F.col("created_at") <= at) > 1).alias("_moved"))
     stuck = agg.where(F.col("_old") & ~F.coalesce(F.col("_moved"), F.lit(False)))
     return stuck.select("order_id", "created_at", (
         (micros_of_ntz(at) - micros_of_ntz(F.col("created_at"))).cast("double")
@@ -262,14 +265,13 @@ def stage_events(messages: DataFrame) -> DataFrame:
 def append_events(events: DataFrame, outbox_path: str) -> int:
     """Append events whose event_id the outbox table at ``outbox_path`` lacks.
 
-    Returns the number of rows appended; a rerun appends nothing.
+    Of several events with one id, one is appended. Returns the number of rows
+    appended; a rerun appends nothing.
     """
     spark = events.sparkSession
-    try:
-        existing = spark.read.parquet(outbox_path).select("event_id")
-        new = events.join(existing, "event_id", "left_anti")
-    except AnalysisException:
-        new = events
+    new = events.dropDuplicates(["event_id"])
+    if exists(spark, outbox_path):
+        new = new.join(spark.read.parquet(outbox_path).select("event_id"), "event_id", "left_anti")
     new = new.cache()
     n = new.count()
     if n:
@@ -319,7 +321,7 @@ def stage_message_check(spark: SparkSession, base: str) -> DataFrame:
         & jsonx.vtype(F.try_variant_get(x, "$.quantity", "variant")).isin(*jsonx.INTEGRAL_TYPES)))
     good_ts = F.try_to_timestamp(ts_text).isNotNull()
     reason = (F.when(~is_obj, "payload is not a JSON object")
-              .when(~good_id, "order_id is not a non-empty string")
+              .when(~F.coalesce(good_id, F.lit(False)), "order_id is not a non-empty string")
               .when(~F.coalesce(good_items, F.lit(False)),
                     "order_items is not a list of {inventory_id: string, quantity: integer}")
               .when(~F.coalesce(good_ts, F.lit(False)), "timestamp does not parse"))
@@ -405,8 +407,8 @@ STUCK_ORDERS_SQL = f"""
 WITH ev AS (SELECT * FROM ({_OUTBOX_EVENTS_SQL}) WHERE order_id IS NOT NULL),
 old AS (SELECT order_id FROM ev WHERE event_type = 'create-order'
         AND created_at <= TIMESTAMP '2026-06-01 00:00:00' - INTERVAL 24 HOUR),
-moved AS (SELECT order_id FROM ev WHERE event_type <> 'create-order'
-          AND created_at <= TIMESTAMP '2026-06-01 00:00:00'),
+moved AS (SELECT order_id FROM ev WHERE created_at <= TIMESTAMP '2026-06-01 00:00:00'
+          GROUP BY order_id HAVING count(*) > 1),
 first AS (SELECT order_id, min(created_at) AS created_at FROM ev
           WHERE event_type = 'create-order' GROUP BY order_id)
 SELECT f.order_id, f.created_at,

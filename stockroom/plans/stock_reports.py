@@ -116,17 +116,16 @@ def unknown_stock_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orders_before_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """Items marked INVALID because they reached a key before its first stock change.
+    """Items that reached a key before its first stock change, in fold order.
 
-    Such a row has no balance yet (``balance_after`` is null) while the key
-    does get a stock change later.
+    They are all INVALID. Keys without any stock change give no rows.
     """
     fold = fold_rows(spark, base)
     first_set = (fold.where(F.col("kind") == 0).groupBy("inventory_id")
-                 .agg(F.min_by("event_ts", _order_key()).alias("first_set_ts")))
-    early = fold.where((F.col("kind") == 1) & (F.col("status") == vocab.INVALID)
-                       & F.col("balance_after").isNull())
-    return early.join(first_set, "inventory_id").select(
+                 .agg(F.min(_order_key()).alias("first_set"))
+             .select("inventory_id", "first_set", F.col("first_set.event_ts").alias("first_set_ts")))
+    items = fold.where(F.col("kind") == 1).join(first_set, "inventory_id")
+    return items.where(_order_key() < F.col("first_set")).select(
         "topic", "partition", "offset", "item_pos", "inventory_id", "order_id", "first_set_ts",
         seconds_between(micros_of_instant(F.col("event_ts")),
                         micros_of_instant(F.col("first_set_ts"))).alias("wait_s"))

@@ -42,7 +42,7 @@ ADDBACK_POS = 1 << 30
 PAYBACK_KIND = -1
 
 ADJUST_SCHEMA = ("what string, topic string, partition int, offset long, item_pos int, "
-                 "inventory_id string, amount int, order_id string, event_ts timestamp")
+                 "inventory_id string, amount long, order_id string, event_ts timestamp")
 
 
 def merged_items(event_feed: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def merged_items(event_feed: DataFrame) -> DataFrame:
 def merge_repeated_keys(items: DataFrame) -> DataFrame:
     """One item per (record, stock key): the lowest position, quantities summed."""
     return items.groupBy(*RECORD, "inventory_id").agg(
-        F.min("item_pos").alias("item_pos"), F.sum("quantity").cast("int").alias("quantity"),
+        F.min("item_pos").alias("item_pos"), F.sum("quantity").alias("quantity"),
         F.first("event_ts").alias("event_ts"), F.first("event_type").alias("event_type"),
         F.first("aggregate_type").alias("aggregate_type"), F.first("order_id").alias("order_id"),
         F.first("total_items").alias("total_items"))
@@ -130,10 +130,10 @@ def _derive(folded: DataFrame, outcome=None, length_us: int | None = None
     init = F.struct(F.lit(0).cast("long").alias("out"),
                     F.array().cast("array<struct<pos:struct<event_ts:timestamp,kind:int,"
                                    "topic:string,partition:int,offset:bigint,item_pos:int>,"
-                                   "amount:int>>").alias("rel"))
+                                   "amount:bigint>>").alias("rel"))
 
     def merge(acc, e):
-        amount = F.least(e["want"].cast("long"), acc["out"]).cast("int")
+        amount = F.least(e["want"].cast("long"), acc["out"])
         return F.when(e["is_rel"], F.struct(
             (acc["out"] - amount).alias("out"),
             F.array_append(acc["rel"], F.struct(e["pos"].alias("pos"), amount.alias("amount")))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import vocab
 from stockroom.operators import constraints as C
-from stockroom.operators.joins import broadcast_if_small
 from stockroom.sources.tables import read_table, table_scan
 
 __all__ = ["table_scan"]
@@ -147,12 +146,12 @@ def inventory_grid(spark: SparkSession, base: str) -> DataFrame:
     """Every product and warehouse pair, with the number of stock rows it has.
 
     The grid is the product of the two dimension tables, which is the
-    output itself. Warehouses, the smaller side, are replicated to the
-    product scan when a count shows they are small.
+    output itself. Spark chooses which side to replicate from its own size
+    estimates.
     """
     products = read_table(spark, base, "products", ["product_id"])
     warehouses = read_table(spark, base, "warehouses", ["warehouse_id"])
-    grid = products.crossJoin(broadcast_if_small(warehouses))
+    grid = products.crossJoin(warehouses)
     stock = read_table(spark, base, "inventory", ["product_id", "warehouse_id"]) \
         .groupBy("product_id", "warehouse_id").agg(F.count(F.lit(1)).cast("int").alias("stock_rows"))
     j = grid.join(stock, ["product_id", "warehouse_id"], "left")

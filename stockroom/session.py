@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,18 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job state.
 
     Reads ``spark.checkpoint.dir`` (or the context's directory if it was set
-    through ``setCheckpointDir``). Where the session names none, falls back
-    to the session's other shared locations, in order: the default streaming
-    checkpoint location, then a ``_checkpoints`` folder below the SQL
-    warehouse directory, and sets that as the checkpoint directory. It never
-    picks a machine-local temporary folder.
+    through ``setCheckpointDir``), then the default streaming checkpoint
+    location. A local session without either, where every folder is shared,
+    uses one below the SQL warehouse directory; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        master = spark.sparkContext.master
+        if not warehouse or master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 "no spark.checkpoint.dir is set; configure a shared folder for job state")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
@@ -74,13 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor does not force the whole upstream plan to rerun. Without any
-    shared folder the frame is persisted to memory and disk instead, which
-    survives executor loss by recomputation.
+    executor does not force the whole upstream plan to rerun.
     """
-    spark = df.sparkSession
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

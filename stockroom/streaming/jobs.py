@@ -85,7 +85,7 @@ def order_event_source(spark: SparkSession, base: str) -> DataFrame:
 
 def folded_stream(event_stream: DataFrame, inventory_stream: DataFrame) -> DataFrame:
     """Fold rows of both feeds with keyed balance state (one state row per stock key)."""
-    stateful.ship_by_value()
+    stateful.prepare(event_stream.sparkSession)
     rows = fold.fold_input(decode.stock_changes(inventory_stream),
                            decode.item_events(event_stream))
     return rows.groupBy("inventory_id").transformWithStateInPandas(
@@ -95,7 +95,7 @@ def folded_stream(event_stream: DataFrame, inventory_stream: DataFrame) -> DataF
 
 def assembled_stream(fold_rows: DataFrame, expiry_ms: int | None = None) -> DataFrame:
     """Fold rows passed through plus one verdict row per completed order record."""
-    stateful.ship_by_value()
+    stateful.prepare(fold_rows.sparkSession)
     return fold_rows.groupBy("topic", "partition", "offset").transformWithStateInPandas(
         statefulProcessor=stateful.OrderAssembler(expiry_ms),
         outputStructType=stateful.ASSEMBLED_OUT, outputMode="Append",

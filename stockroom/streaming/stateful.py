@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -193,7 +194,14 @@ class OrderAssembler(StatefulProcessor):
         pass
 
 
-def ship_by_value() -> None:
-    """Send the processors and the fold step to Python workers by value."""
+def prepare(spark: SparkSession) -> None:
+    """Make ``spark`` ready for the processors.
+
+    Keyed Python state needs the RocksDB state store, whatever the session was
+    built with; queries take the setting when they start. The processors and
+    the fold step go to Python workers by value.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     fold_ops.ship_by_value()
