@@ -32,7 +32,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END = 0
 #: Ids in a block, about; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 100_000
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?)]*)\Z")
 
