@@ -23,11 +23,13 @@ changes form an independent segment. The rows are therefore range-partitioned
 on the full order, not hashed on the key, so a hot key is spread over many
 tasks in order. Each task folds its sorted rows with an Arrow scan. Only the
 leading rows of a task's first key, up to that key's first stock change in
-the task, depend on earlier tasks; they are marked pending. A second pass
-takes those few runs, finds the task that last left the key with a known
-balance (from a summary of at most one row per task), and folds them from
-that balance. No key ever has to fit in one task, except a single segment
-with no stock change in it, which is sequential by definition.
+the task, depend on earlier tasks; they are marked pending, and the task
+notes how each changes the balance if every reservation is accepted. So a
+run needs one number, the least opening balance that covers it, and leaves
+another, its net change. One ordered pass over these summaries (a row or two
+per task) gives each run its opening balance. Where that covers the run, the
+outcome is settled where the rows are. Only from the first run that falls
+short, up to the key's next stock change, are rows replayed in order.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,7 +130,11 @@ _PASS1_EXTRA = [T.StructField("status", T.StringType()),
 
 
 def _pass1(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold one sorted range partition; leave the first key's head pending."""
+    """Fold one sorted range partition; leave the first key's head pending.
+
+    ``balance_after`` of a pending row is relative to the unknown opening
+    balance, with every reservation so far accepted.
+    """
     ctx = TaskContext.get()
     pid = ctx.partitionId() if ctx is not None else 0
     first = True
@@ -158,6 +164,11 @@ def _pass1(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             op = ops[i]
             if head and op > OP_SET_LAST:
                 pending[i] = True
+                if op == OP_RESERVE:
+                    bal -= qty[i]
+                elif op == OP_RELEASE:
+                    bal += qty[i]
+                after[i] = bal
                 continue
             if op <= OP_SET_LAST:
                 head = False
@@ -177,7 +188,7 @@ def _pass1(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pass2(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold pending runs from the balance their anchor task left behind."""
+    """Replay runs in order from the opening balance of the first that falls short."""
     cur = None
     known = False
     bal = 0
@@ -213,46 +224,68 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _openings(pass1: DataFrame) -> DataFrame:
+    """``(pid, anchor_pid, opening, replay, start_bal)`` for each task's pending run.
+
+    ``anchor_pid`` is the task that last left the key with a known balance,
+    null if none did. ``opening`` holds as long as every earlier run since
+    then was covered; from the first one that is not, ``replay`` is true and
+    ``start_bal`` is that first run's opening balance.
+    """
+    quantity = F.col("quantity").cast("long")
+    change = F.when(F.col("op") == OP_RESERVE, -quantity).when(F.col("op") == OP_RELEASE, quantity)
+    runs = (pass1.where("pending").groupBy("inventory_id", "pid")
+            .agg(F.max(F.when(F.col("op") == OP_RESERVE, -F.col("balance_after"))).alias("need"),
+                 F.coalesce(F.sum(change), F.lit(0)).alias("net"))
+            .withColumn("left", F.lit(None).cast("long")))
+    tails = (pass1.where("is_tail AND NOT pending AND balance_after IS NOT NULL")
+             .select("inventory_id", "pid", F.lit(None).cast("long").alias("need"),
+                     F.lit(0).cast("long").alias("net"), F.col("balance_after").alias("left")))
+    # a task's tail comes after its pending run
+    place = [F.col("pid"), F.col("left").isNotNull()]
+    so_far = Window.partitionBy("inventory_id").orderBy(*place).rowsBetween(Window.unboundedPreceding, 0)
+    chain = Window.partitionBy("inventory_id", "anchor_pid").orderBy(*place)
+    upto = chain.rowsBetween(Window.unboundedPreceding, 0)
+    before = F.coalesce(F.sum("net").over(chain.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (runs.unionByName(tails)
+            .withColumn("anchor_pid", F.last(F.when(F.col("left").isNotNull(), F.col("pid")), True).over(so_far))
+            .withColumn("anchor_bal", F.last("left", True).over(so_far))
+            .withColumn("opening", F.col("anchor_bal") + before)
+            .withColumn("replay", F.bool_or(F.coalesce(F.col("need") > F.col("opening"), F.lit(False))).over(upto))
+            .withColumn("start_bal", F.first(F.when(F.col("replay"), F.col("opening")), True).over(upto))
+            .where(F.col("left").isNull())
+            .select("pid", "anchor_pid", "opening", "replay", "start_bal"))
+
+
 def stock_fold_rows(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Fold ``fold_input`` rows; adds ``status`` and ``balance_after``.
 
     All input columns are carried through. See the module notes for the
-    two-pass plan that keeps hot keys spread across tasks.
+    plan that keeps hot keys spread across tasks.
     """
     ship_by_value()
     spark = rows.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_schema = rows.schema
+    base_cols = in_schema.fieldNames()
     ranged = rows.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
     pass1 = materialize(ranged.mapInArrow(_pass1, _out_schema(in_schema, _PASS1_EXTRA)))
 
-    # One row per task: the last key it saw and the balance it left, if known.
-    tails = (pass1.where("is_tail")
-             .select(F.col("pid").alias("q"), F.col("inventory_id").alias("tail_key"),
-                     F.col("balance_after").alias("tail_bal"),
-                     (~F.col("pending") & F.col("balance_after").isNotNull()).alias("tail_known")))
-    pending = pass1.where("pending")
-    heads = pending.select("pid", "inventory_id").distinct()
-    # Summaries hold at most one row per task, so broadcasting them is bounded
-    # by the partition count, not by the data.
-    anchors = (heads.join(F.broadcast(tails),
-                          (heads.inventory_id == tails.tail_key) & (tails.q < heads.pid)
-                          & tails.tail_known, "inner")
-               .groupBy("pid")
-               .agg(F.max("q").alias("anchor_pid"), F.max_by("tail_bal", "q").alias("start_bal")))
-    resolved = pending.join(F.broadcast(anchors), "pid", "left")
-    base_cols = in_schema.fieldNames()
-    chained = (resolved.where(F.col("anchor_pid").isNotNull())
-               .select(*base_cols, "anchor_pid", "start_bal")
-               .repartition("inventory_id", "anchor_pid")
-               .sortWithinPartitions("inventory_id", "anchor_pid", *ORDER[1:]))
-    p2_schema = _out_schema(chained.schema, _PASS1_EXTRA[:2])
-    folded2 = chained.mapInArrow(_pass2, p2_schema).select(*base_cols, "status", "balance_after")
-    orphan = (resolved.where(F.col("anchor_pid").isNull())
-              .select(*base_cols, F.lit(INVALID).alias("status"),
-                      F.lit(None).cast("long").alias("balance_after")))
-    settled = pass1.where(~F.col("pending")).select(*base_cols, "status", "balance_after")
-    return settled.unionByName(folded2).unionByName(orphan)
+    # One row per task, so the broadcast is bounded by the partition count.
+    pending = pass1.where("pending").join(F.broadcast(_openings(pass1)), "pid")
+    covered = (F.when(F.col("anchor_pid").isNull(), INVALID)
+               .when(F.col("op") == OP_RESERVE, ACCEPTED)
+               .when(F.col("op") == OP_RELEASE, RELEASED).otherwise(INVALID))
+    direct = pending.where("NOT replay").select(
+        *base_cols, covered.alias("status"),
+        (F.col("opening") + F.col("balance_after")).alias("balance_after"))
+    short = (pending.where("replay").select(*base_cols, "anchor_pid", "start_bal")
+             .repartition("inventory_id", "anchor_pid")
+             .sortWithinPartitions("inventory_id", "anchor_pid", *ORDER[1:]))
+    replayed = materialize(short.mapInArrow(_pass2, _out_schema(short.schema, _PASS1_EXTRA[:2]))
+                           .select(*base_cols, "status", "balance_after"))
+    settled = pass1.where("NOT pending").select(*base_cols, "status", "balance_after")
+    return settled.unionByName(direct).unionByName(replayed)
 
 
 def stock_fold(stock: DataFrame, items: DataFrame, num_partitions: int | None = None,

@@ -11,6 +11,7 @@ from stockroom.operators import decode, fold
 from stockroom.operators.fold import (OP_OTHER, OP_RELEASE, OP_RESERVE, OP_SET, OP_SET_LAST,
                                       step)
 from stockroom.plans import validation
+from stockroom.session import materialize
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 SCHEMA = ("inventory_id string, kind int, topic string, partition int, offset long, "
@@ -125,3 +126,22 @@ def test_hot_key_spans_partitions(spark):
     have = {(r.inventory_id, r.topic, r.partition, r.offset, r.item_pos, r.kind):
             (r.status, r.balance_after) for r in got}
     assert have == want
+
+
+@pytest.mark.parametrize("opening, replays", [(100_000, False), (2_000, True)])
+def test_hot_key_with_one_stock_change(spark, monkeypatch, opening, replays):
+    """Covered runs are settled where they are; only from the first shortage on are rows replayed."""
+    kept = []
+    monkeypatch.setattr(fold, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    events = [("set", opening)] + [
+        ("failed-payment", 2) if i % 9 == 0 else ("null", 1) if i % 50 == 0 else ("create-order", 1 + i % 6)
+        for i in range(1, 3000)]
+    rows = rows_for("HOT", events) + rows_for("before", [("create-order", 2)] * 40 + [("set", 5)])
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = brute_force([dict(zip([c.split()[0] for c in SCHEMA.split(", ")], r)) for r in rows])
+    got = fold.stock_fold_rows(df, num_partitions=23).collect()
+    assert len(got) == len(rows)
+    assert {(r.inventory_id, r.topic, r.partition, r.offset, r.item_pos, r.kind):
+            (r.status, r.balance_after) for r in got} == want
+    replayed = kept[1].count()
+    assert 0 < replayed < 2900 if replays else replayed == 0
