@@ -25,22 +25,25 @@ from stockroom.functions.jsonx import compact
 RECORD = ["topic", "partition", "offset"]
 
 
-def _last_per_key(entries: Column) -> Column:
-    """From entries sorted by (inventory_id, item_pos), keep each key's last."""
-    return F.filter(entries, lambda x, i: (i == F.size(entries) - 1)
-                    | (F.element_at(entries, i + 2)["inventory_id"] != x["inventory_id"]))
+def last_per_key(entries: Column) -> Column:
+    """Entries in order of (inventory_id, item_pos), each key's last only.
+
+    The outer transform holds the sorted array, so that it is sorted once.
+    """
+    return F.transform(F.array(F.array_sort(entries)), lambda ordered: F.filter(ordered, lambda x, i: (
+        (i == F.size(ordered) - 1) | (F.get(ordered, i + 1)["inventory_id"] != x["inventory_id"]))))[0]
 
 
 def item_map_json(entries: Column) -> Column:
     """JSON object text of inventory_id to quantity, keys in code-point order."""
-    kept = _last_per_key(F.array_sort(entries))
+    kept = last_per_key(entries)
     return compact(F.map_from_entries(
         F.transform(kept, lambda x: F.struct(x["inventory_id"], x["quantity"]))))
 
 
 def item_list_json(entries: Column) -> Column:
     """JSON array text of {inventory_id, quantity}, sorted by inventory_id."""
-    kept = _last_per_key(F.array_sort(entries))
+    kept = last_per_key(entries)
     return compact(F.transform(kept, lambda x: F.struct(
         x["inventory_id"].alias("inventory_id"), x["quantity"].alias("quantity"))))
 
@@ -66,7 +69,7 @@ def order_groups(fold: DataFrame, require_orders_header: bool = True) -> DataFra
         F.collect_list(F.struct("inventory_id", "item_pos", "quantity")).alias("entries"),
     )
     complete = agg.where(F.col("rows") == F.col("total_items"))
-    kept = _last_per_key(F.array_sort(F.col("entries")))
+    kept = last_per_key(F.col("entries"))
     return complete.select(
         *RECORD, "order_id", "total_items", "rows", "rejected_items",
         F.when(F.col("_rej"), vocab.REJECTED).otherwise(vocab.ACCEPTED).alias("status"),

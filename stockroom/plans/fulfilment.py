@@ -68,10 +68,8 @@ def _round(base_rows: DataFrame, releases: DataFrame, length_us: int,
                     .when(outcome(F.col("order_id")), "COMPLETED")
                     .otherwise("PAYMENT_FAILED"))
     failed = decided.where(F.col("final_status") == "PAYMENT_FAILED")
-    kept = F.filter(F.array_sort("entries"), lambda x, i: (i == F.size("entries") - 1) | (
-        F.element_at(F.array_sort("entries"), i + 2)["inventory_id"] != x["inventory_id"]))
     new_releases = failed.select(
-        "order_id", F.explode(kept).alias("_e"),
+        "order_id", F.explode(verdicts.last_per_key(F.col("entries"))).alias("_e"),
         instant_from_micros(micros_of_instant(F.col("slice_start")) + F.lit(length_us))
         .alias("apply_at")).select(
         F.col("_e.inventory_id").alias("inventory_id"), "order_id",

@@ -19,7 +19,9 @@ from stockroom.functions.jsonx import compact
 from stockroom.functions.prices import discounted_exact, four_decimal_text, round_cents
 from stockroom.functions.times import instant_of_utc_wall
 from stockroom.operators import fold
+from stockroom.plans.lifecycle import append_events
 from stockroom.sources.tables import read_table
+from stockroom.streaming.io import append_new
 
 LINE_KEY = ["order_id", "item_pos"]
 
@@ -109,27 +111,27 @@ CREATE_METADATA = '{"source":"order-api","service":"create-order","event_version
 def order_intake_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Priced lines of accepted orders.
 
-    With ``out``, also writes CREATED orders, order items with two-decimal
+    With ``out``, also appends CREATED orders, order items with two-decimal
     prices, one create-order outbox event per order and the refused lines
-    with their reason. Ids are UUIDs of natural keys, so a rerun repeats them.
+    with their reason. Ids are UUIDs of natural keys and only rows with new
+    ids are appended, so a rerun adds nothing and other orders stay.
     """
     checked = checked_lines(spark, base)
     lines = checked.where(F.col("reason").isNull()).select(*INTAKE_COLUMNS)
     if out is not None:
         payloads = nested_payloads(lines)
-        payloads.select("order_id", "cust_id", F.lit("CREATED").alias("order_status"),
-                        "created_at").write.mode("overwrite").parquet(f"{out}/purchase_orders")
-        lines.select(uuid_of(F.col("order_id"), F.col("item_pos")).alias("order_item_id"),
-                     "order_id", "product_id", "warehouse_id", "quantity", "price") \
-            .write.mode("overwrite").parquet(f"{out}/order_items")
-        payloads.select(uuid_of(F.col("order_id"), F.lit("create-order")).alias("event_id"),
-                        F.lit("orders").alias("aggregate_type"),
-                        F.col("order_id").alias("aggregate_id"),
-                        F.lit("create-order").alias("event_type"), "payload",
-                        F.lit(CREATE_METADATA).alias("metadata"), "created_at") \
-            .write.mode("overwrite").parquet(f"{out}/outbox")
-        checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason") \
-            .write.mode("overwrite").parquet(f"{out}/refused_lines")
+        append_new(payloads.select("order_id", "cust_id", F.lit("CREATED").alias("order_status"), "created_at"),
+                   f"{out}/purchase_orders", ["order_id"])
+        append_new(lines.select(uuid_of(F.col("order_id"), F.col("item_pos")).alias("order_item_id"),
+                                "order_id", "product_id", "warehouse_id", "quantity", "price"),
+                   f"{out}/order_items", ["order_item_id"])
+        append_events(payloads.select(
+            uuid_of(F.col("order_id"), F.lit("create-order")).alias("event_id"),
+            F.lit("orders").alias("aggregate_type"), F.col("order_id").alias("aggregate_id"),
+            F.lit("create-order").alias("event_type"), "payload",
+            F.lit(CREATE_METADATA).alias("metadata"), "created_at"), f"{out}/outbox")
+        append_new(checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason"),
+                   f"{out}/refused_lines", [*LINE_KEY, "reason"])
     return lines
 
 

@@ -21,7 +21,7 @@ from stockroom.functions.times import micros_of_ntz, seconds_between, space_text
 from stockroom.operators import outbox as ob
 from stockroom.operators.verdicts import item_list_json
 from stockroom.sources.tables import read_table
-from stockroom.streaming.io import exists
+from stockroom.streaming.io import append_new
 
 Outcome = Callable[[Column], Column]
 
@@ -268,23 +268,21 @@ def append_events(events: DataFrame, outbox_path: str) -> int:
     Of several events with one id, one is appended. Returns the number of rows
     appended; a rerun appends nothing.
     """
-    spark = events.sparkSession
-    new = events.dropDuplicates(["event_id"])
-    if exists(spark, outbox_path):
-        new = new.join(spark.read.parquet(outbox_path).select("event_id"), "event_id", "left_anti")
-    new = new.cache()
-    n = new.count()
-    if n:
-        new.write.mode("append").parquet(outbox_path)
-    new.unpersist()
-    return n
-
-
-def outbox_append(spark: SparkSession, base: str) -> DataFrame:
+    return append_new(events.dropDuplicates(["event_id"]), outbox_path, ["event_id"])
+
+
+def outbox_append(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Outbox events of the payment, shipment and completion stages.
+
+    With ``out``, appends those that the outbox table at ``out/outbox`` lacks.
+    """
     pay = payment_stage(spark, base)
     ship = shipment_messages(pay)
     done = completion_messages(ship)
-    return stage_events(pay.unionByName(ship).unionByName(done))
+    events = stage_events(pay.unionByName(ship).unionByName(done))
+    if out is not None:
+        append_events(events, f"{out}/outbox")
+    return events
 
 
 def stage_forward_records(payments: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import vocab
 from stockroom.functions.times import micros_of_instant, seconds_between
-from stockroom.operators import verdicts
-from stockroom.operators.fold import ORDER
-from stockroom.plans.validation import fold_rows
+from stockroom.operators import decode, verdicts
+from stockroom.operators.fold import ORDER, stock_fold
+from stockroom.plans.validation import feeds, fold_rows
 from stockroom.sources.tables import read_table
 
 
@@ -57,9 +57,13 @@ DEFAULT_AS_OF = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
 
 def stock_balance_as_of(spark: SparkSession, base: str,
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Each key's balance as it stood at ``as_of`` (fold rows at or before it)."""
+    """Each key's balance as it stood at ``as_of``, from the records up to then.
+
+    Later records cannot change earlier balances, so they are not even read.
+    """
     at = F.lit(as_of).cast("timestamp")
-    rows = fold_rows(spark, base).where(F.col("event_ts") <= at)
+    events, inventory = (feed.where(F.col("timestamp") <= at) for feed in feeds(spark, base))
+    rows = stock_fold(decode.stock_changes(inventory), decode.item_events(events))
     return rows.groupBy("inventory_id").agg(
         at.alias("as_of"), F.max_by("balance_after", _order_key()).alias("balance"))
 
