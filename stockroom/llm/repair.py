@@ -71,29 +71,34 @@ def compress(ids: np.ndarray, base: int, least: int = LEAST, worth: float = WORT
     next_symbol, turn = base, 0
     while len(sequence) > 1:
         turn += 1
-        slot = _slots(sequence[:-1], sequence[1:], turn)
-        keys = sequence[:-1].astype(np.int64) << 32 | sequence[1:]
+        slot = _slots(sequence[:-1], sequence[1:], turn).astype(np.intp)
+        keys = sequence[:-1].astype(np.int64)
+        keys <<= 32
+        keys |= sequence[1:]
         pairs = np.zeros(_TABLE, np.int64)
         pairs[slot] = keys
-        at = np.flatnonzero(pairs[slot] == keys)
-        which = slot[at]
-        counts = np.bincount(which, minlength=_TABLE)
-        often = counts[which] >= least
-        at, which = at[often], which[often].astype(np.int64)
+        held = pairs.take(slot) == keys
+        counts = np.bincount(slot[held], minlength=_TABLE)
+        held &= (counts >= least).take(slot)
+        at = np.flatnonzero(held)
         if not len(at):
             break
+        which = slot.take(at)
         # keep an occurrence unless a neighbour that overlaps it is more frequent
-        weight = counts[which] * _TABLE + which
-        near = np.diff(at) == 1
-        beaten = np.zeros(len(at), bool)
-        beaten[:-1] |= near & (weight[1:] > weight[:-1])
-        beaten[1:] |= near & (weight[:-1] > weight[1:])
-        at, which = at[~beaten], which[~beaten]
-        run = np.r_[True, np.diff(at) != 1]
-        place = np.arange(len(at)) - np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
-        at, which = at[place % 2 == 0], which[place % 2 == 0]
+        weight = (counts * _TABLE + np.arange(_TABLE)).take(which)
+        near = at[1:] - at[:-1] == 1
+        kept = np.ones(len(at), bool)
+        kept[:-1] &= ~(near & (weight[1:] > weight[:-1]))
+        kept[1:] &= ~(near & (weight[:-1] > weight[1:]))
+        at, which = at[kept], which[kept]
+        # neighbours that are left are runs of one id; every second one of them goes
+        first = np.flatnonzero(np.r_[True, at[1:] - at[:-1] != 1])
+        if len(first) < len(at):
+            place = np.arange(len(at)) - np.repeat(first, np.diff(np.r_[first, len(at)]))
+            at, which = at[place % 2 == 0], which[place % 2 == 0]
         good = np.bincount(which, minlength=_TABLE) >= least
-        at, which = at[good[which]], which[good[which]]
+        used = good.take(which)
+        at, which = at[used], which[used]
         if len(at) < worth * len(sequence):
             break
         made = pairs[good]

@@ -12,7 +12,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,9 +32,17 @@ VOCABULARY = "byte_bpe_50k.json"
 END = 0
 #: Ids in a block, about; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
-_CACHED_WORDS = 100_000
+_CACHED_WORDS = 150_000
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
-_PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?)]*)\Z")
+#: Letters that every Unicode version in use agrees on, and the marks and line
+#: ends behind them, perhaps with a second such word.
+_LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0400-\u0481]+"
+_MARKS = r"[!-&(-/:-@\[-`{-~]*"  # all of ASCII but the apostrophe, which can start a piece
+_PLAIN = re.compile(rf"({_LETTERS})({_MARKS})(?:(\n\n?)({_LETTERS})({_MARKS}))?\Z")
+#: The character that byte-level vocabularies write for each byte: printable
+#: Latin-1 characters stand for themselves, the others for 256 and up in turn.
+_SHOWN = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+_BYTE_CHARS = {b: b for b in _SHOWN} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
 
 
 class Encoder:
@@ -47,28 +55,43 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self._clear()
 
     def _clear(self) -> None:
         self.words: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, array] = {}
         self.ids, self.ends = array("i"), array("q", [0])
 
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words that follow a space. Letters and the marks behind them are
-        separate pieces, so words that differ in the marks share the letters' ids."""
-        split = [m.groups() if (m := _PLAIN.match(w)) else (w, "") for w in words]
-        pieces = {" " + a for a, _ in split} | {b for _, b in split if b}
-        new = [p for p in pieces if p not in self.parts]
-        self.parts.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        for word, (letters, marks) in zip(words, split):
-            self.ids.extend(self.parts[" " + letters])
-            if marks:
-                self.ids.extend(self.parts[marks])
+    def _piece(self, piece: str) -> array:
+        """Ids of a text that the splitting rule leaves whole, straight from the model."""
+        ids = self.parts.get(piece)
+        if ids is None:
+            shown = piece.encode().decode("latin-1").translate(_BYTE_CHARS)
+            ids = self.parts[piece] = array("i", [t.id for t in self.model.tokenize(shown)])
+        return ids
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode words that follow a space. Letters, marks and line ends are separate
+        pieces, so words that differ in the marks share the letters' ids."""
+        for word in words:
+            if plain := _PLAIN.match(word):
+                letters, marks, lines, more, more_marks = plain.groups()
+                self.ids += self._piece(" " + letters)
+                if marks:
+                    self.ids += self._piece(marks)
+                if lines:
+                    for line_end in lines:
+                        self.ids += self._piece(line_end)
+                    self.ids += self._piece(more)
+                    if more_marks:
+                        self.ids += self._piece(more_marks)
+            else:
+                self.ids.extend(self._plain(" " + word))
             self.words[word] = len(self.ends) - 1
             self.ends.append(len(self.ids))
 
@@ -81,7 +104,7 @@ class Encoder:
         for words in split:
             if words:
                 new.update(words[1:])
-        self._learn([w for w in new if w not in self.words])
+        self._learn(new.difference(self.words))
         ids, ends = np.array(self.ids, np.int32), np.array(self.ends)
         out = []
         for text, words in zip(texts, split):
