@@ -28,6 +28,8 @@ MOST_COPIES = 3
 BLOCK = 64
 #: Documents of a source that are taken or left once more to make up for its last unit.
 CORRECTIONS = 3
+#: Parts that a source is dealt into when its units are joined with facts about it.
+SPREAD = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -117,17 +119,24 @@ def round_copies(units: DataFrame, seed: int = 0) -> DataFrame:
     return result.select("unit")
 
 
+def _with_group(units: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join ``facts``, one row per group, so that a large group is spread over many tasks."""
+    part = F.pmod(F.xxhash64("unit.key"), F.lit(SPREAD)).cast("int")
+    return units.withColumn("part", part).join(
+        facts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), ["group", "part"], how).drop("part")
+
+
 def _correct(units: DataFrame, missing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Switch, in each group, the unit that brings ``missing`` closest to 0, if any does."""
     change = F.when(F.col("unit.words") > 0, -F.col("unit.size")).otherwise(F.col("unit.size"))
     rest = F.col("missing") - change
-    best = (units.join(missing, "group").where(F.abs(rest) < F.abs("missing"))
+    best = (_with_group(units, missing, "inner").where(F.abs(rest) < F.abs("missing"))
             .groupBy("group").agg(F.min(F.struct(F.abs(rest).alias("off"), F.col("unit.key").alias("key"),
                                                  rest.alias("rest"))).alias("best"))
             .select("group", F.col("best.key").alias("switched"), F.col("best.rest").alias("rest")))
     best = materialize(best)
     other = F.when(F.col("unit.words") > 0, F.lit(0.0)).otherwise(F.col("unit.size"))
-    after = units.join(best, ["group"], "left").select("group", F.when(
+    after = _with_group(units, best, "left").select("group", F.when(
         F.col("unit.key") == F.col("switched"), F.col("unit").withField("words", other)).otherwise(F.col("unit")).alias("unit"))
     return materialize(after), materialize(missing.join(best, "group", "left").select(
         "group", F.coalesce("rest", "missing").alias("missing")))
