@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.components import connected_components
 from stockroom.llm.text import read_corpus
-from stockroom.session import materialize
 
 #: Edits (insertions, deletions, substitutions of a character) between near-equal lines.
 EDITS = 2
@@ -66,17 +65,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 def near_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``(u, v)``: hashes of different lines that are at most ``edits`` apart.
 
-    ``lines`` has ``line`` and ``line_hash``. Equal lines are looked up once.
+    ``lines`` has ``line`` and ``line_hash``. Equal lines are looked up once. All
+    steps share one exchange of the different lines.
     """
-    entries = (lines.where(F.length("line") >= least_chars)
-               .select("line_hash", segment_index(F.col("line"), edits).alias("index"),
-                       segment_probes(F.col("line"), edits).alias("probes")).dropDuplicates(["line_hash"]))
-    met = (entries.select(F.col("line_hash").alias("u"), F.explode("probes").alias("entry"))
-           .join(entries.select(F.col("line_hash").alias("v"), F.explode("index").alias("entry")), "entry")
+    texts = lines.where(F.length("line") >= least_chars).select("line_hash", "line").dropDuplicates(["line_hash"])
+    met = (texts.select(F.col("line_hash").alias("u"), F.explode(segment_probes(F.col("line"), edits)).alias("entry"))
+           .join(texts.select(F.col("line_hash").alias("v"), F.explode(segment_index(F.col("line"), edits)).alias("entry")), "entry")
            .where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    met = materialize(met)
-    wanted = met.select(F.col("u").alias("line_hash")).union(met.select("v")).distinct()
-    texts = materialize(lines.select("line_hash", "line").join(wanted, "line_hash", "left_semi").dropDuplicates(["line_hash"]))
     return (met.join(texts.select(F.col("line_hash").alias("u"), F.col("line").alias("a")), "u")
             .join(texts.select(F.col("line_hash").alias("v"), F.col("line").alias("b")), "v")
             .where(F.levenshtein("a", "b", edits) >= 0).select("u", "v"))
@@ -93,7 +88,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST
     roots = connected_components(near_lines(lines, edits, least_chars))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at").alias("place")
     seen = lines.select("line_hash", place).join(roots, F.col("line_hash") == F.col("node"), "left")
-    seen = materialize(seen.select(F.coalesce("root", "line_hash").alias("class"), "place"))
+    seen = seen.select(F.coalesce("root", "line_hash").alias("class"), "place")
     first = (seen.groupBy("class").agg(F.min("place").alias("first"), F.max("place").alias("last"))
              .where(F.col("first") != F.col("last")))
     return (seen.join(first, "class").where(F.col("place") != F.col("first"))
