@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting for removing a query's exchange files once it has ended.
+_DROP_EXCHANGES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app_name: str = "stockroom",
                   shuffle_partitions: int = 8,
@@ -72,7 +75,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor does not force the whole upstream plan to rerun.
+    executor does not force the whole upstream plan to rerun. Exchanges that
+    only led to the checkpoint are removed from the executors' disks.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(_DROP_EXCHANGES, None)
+    spark.conf.set(_DROP_EXCHANGES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_EXCHANGES)
+        else:
+            spark.conf.set(_DROP_EXCHANGES, before)
