@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import zlib
+from importlib.resources import files as package_files
 
 import numpy as np
 import pytest
@@ -240,6 +241,27 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
                      ("q/w.txt", None, None), (None, None, None)}
 
 
+def test_licenses_of_headers_texts_and_tags(spark):
+    # made-up holders and years
+    texts = {name: package_files("stockroom.llm").joinpath(f"license_texts/{name}.txt").read_text() for name in
+             ("MIT", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0")}
+    apache = dict(licenses.HEADERS[:1])["Apache-2.0"]
+    cases = [("# SPDX-License-Identifier: MIT", "MIT"), ("// SPDX-License-Identifier: apache-2.0\nint x;", "Apache-2.0"),
+             ("/* SPDX-License-Identifier: (MIT OR Zlib) */", "(MIT OR Zlib)"),
+             ("Copyright (c) 2020 Acme Inc. All rights reserved.", "LicenseRef-proprietary"),
+             ("Copyright (c) 2020 Acme Inc.", None), ("## License\n\nSome words.", None), ("See the LICENSE file.", None),
+             ("This file is licensed under the MIT License. See LICENSE for details.", "MIT"),
+             ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+             ("code here\n# This work is licensed under the GNU General Public\n# License, version 2.\nmore code", "GPL-2.0"),
+             ("All rights reserved.\nx\ny\nReleased under the MIT License.", "MIT"),
+             ("# Copyright 2021 Acme\n#\n" + "\n".join("# " + x for x in apache.split("\n")) + "\nimport os", "Apache-2.0")]
+    rows = [(f"{n}/x.txt", text) for n, (text, _) in enumerate(cases)]
+    rows += [(f"{name}/LICENSE", text.replace("MIT License", "").replace("\n", "\r\n")) for name, text in texts.items()]
+    want = {f"{n}/x.txt": name for n, (_, name) in enumerate(cases)} | {f"{name}/LICENSE": name for name in texts}
+    found = licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == want
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rng = random.Random(9)
     made = spark.createDataFrame([(i, "w " * rng.randrange(1, 400), rng.choice("aabcd")) for i in range(1500)], "doc_id long, text string, source string")
