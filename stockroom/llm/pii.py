@@ -1,15 +1,16 @@
 """Personal data in texts: patterns, and a semi-Markov model for what they miss.
 
-Patterns find addresses and numbers that stand apart. Where numbers touch, as
-in ``+1 (269) 555-0100 4000...``, a pattern runs across both and fails its own
-check. A semi-Markov conditional random field takes such a stretch of digits
-and weighs whole candidate spans, so that it decides on boundaries and kinds
-together. It is trained on numbers that the patterns found in the same corpus,
-set side by side.
+Patterns find addresses and numbers that stand apart. They miss numbers that
+touch, as in ``+1 (269) 555-0100 4000...``, and phone numbers without a plus
+sign. A semi-Markov conditional random field takes such a stretch of digits and
+weighs every span as every kind of number and as none, by its form, check digit
+and neighbouring words. It is trained on numbers that the patterns found in the
+same corpus, on made-up ones, and on digits that are no personal data.
 """
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections.abc import Iterator
@@ -34,6 +35,20 @@ PATTERNS = {
 TRAINING_SPANS = 1_000
 #: Digits of the longest entity; longer spans are no candidates.
 MOST_DIGITS = 19
+#: Kinds of numbers among which the model chooses.
+NUMBERS = ("card", "phone", "ip")
+#: Words before phone numbers, before cards, and before numbers that are neither.
+CUES = (frozenset("call phone tel telephone fax mobile cell dial text ring whatsapp".split()),
+        frozenset("card visa mastercard amex credit debit".split()),
+        frozenset("order invoice id isbn serial part version ticket item account reference ref tracking".split()))
+#: Features of a span, and of all kinds with those of a token outside.
+FORMS = 16
+SIZE = 3 + FORMS * len(NUMBERS)
+#: Characters before a stretch in which its words are looked up.
+AROUND = 30
+#: Tokens, the true ``(start, end, kind)``, and the text before and after.
+Example = tuple[list[str], set[tuple[int, int, str]], str, str]
+_WORD = re.compile(r"[a-z]+")
 _STRETCH = re.compile(r"[+(]*[0-9][0-9+() .-]*[0-9]")
 _TOKEN = re.compile(r"[0-9]+|[^0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -68,8 +83,9 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
-def open_stretches(text: str | None, spans: list[tuple[str, int, int]]) -> list[tuple[int, str]]:
-    """Stretches of digits outside ``spans`` that are long enough for a number."""
+def open_stretches(text: str | None, spans: list[tuple[str, int, int]]) -> list[tuple[int, str, str, str]]:
+    """``(start, digits, before, after)``: stretches outside ``spans`` that are long enough
+    for a number, with the text around them."""
     out = []
     if text and _DIGIT.search(text):
         taken = sorted((a, b) for _, a, b in spans)
@@ -80,7 +96,7 @@ def open_stretches(text: str | None, spans: list[tuple[str, int, int]]) -> list[
             for a, b in [s for s in taken if s[0] < m.end() and s[1] > m.start()] + [(m.end(), m.end())]:
                 part = text[at:a]
                 if len(_DIGIT.findall(part)) >= 9:
-                    out.append((at, part))
+                    out.append((at, part, text[max(0, at - AROUND):at], text[a:a + 1]))
                 at = max(at, b)
     return out
 
@@ -92,77 +108,92 @@ class Segment:
     start: int
     end: int
     kind: str | None
-    features: np.ndarray
 
 
-def segments(tokens: list[str]) -> list[Segment]:
-    """All candidates of a stretch. Entities start and end at digits (a phone at its
-    plus sign), hold their kind's check and have at most :data:`MOST_DIGITS` digits."""
-    out = []
+def _form(tokens: list[str], start: int, end: int, before: str, after: str) -> list[float]:
+    """What speaks for or against a span, whatever its kind."""
+    span = "".join(tokens[start:end])
+    groups = [t for t in tokens[start:end] if t.isdigit()]
+    sizes, digits = [len(g) for g in groups], "".join(groups)
+    left = tokens[start - 1] if start else before[-1:]
+    right = tokens[end] if end < len(tokens) else after
+    said = _WORD.findall(before.lower())[-3:]
+    return [1, *(PATTERNS[k].fullmatch(span) is not None and holds(k, span) for k in NUMBERS),
+            13 <= len(digits) <= 19 and luhn(digits), sizes[-3:] == [3, 3, 4] and (len(sizes) == 3 or len(sizes) == 4 and sizes[0] <= 3),
+            len(sizes) == 1, 9 <= len(digits) <= 15, 10 <= len(digits) <= 11, span[0] == "0", span.count("(") != span.count(")"),
+            left.isalnum() or right.isalnum(), left in tuple("+(-.)") or right in tuple("-)") or end < len(tokens) and right == ".",
+            *(any(w in words for w in said) for words in CUES)]
+
+
+def segments(tokens: list[str], before: str = "", after: str = "") -> tuple[list[Segment], np.ndarray]:
+    """All candidates of a stretch and their features. Every span of 7 to :data:`MOST_DIGITS`
+    digits (4 for addresses) that ends at a digit competes as each kind of number."""
+    parts, rows = [], []
     for start, first in enumerate(tokens):
-        outside = np.zeros(12)
-        outside[0], outside[1], outside[2] = 1, first.isdigit(), len(first) if first.isdigit() else 0
-        out.append(Segment(start, start + 1, None, outside))
-        if not (first == "+" or first.isdigit()):
+        parts.append(Segment(start, start + 1, None))
+        outside = np.zeros(SIZE)
+        outside[:3] = 1, first.isdigit(), len(first) / 10 if first.isdigit() else 0
+        rows.append(outside)
+        if not (first in "+(" or first.isdigit()):
             continue
-        digits, kind = 0, "phone" if first == "+" else "card"
+        digits = 0
         for end in range(start + 1, len(tokens) + 1):
             last = tokens[end - 1]
             digits += len(last) if last.isdigit() else 0
             if digits > MOST_DIGITS or (end > start + 1 and last == "+"):
                 break
-            span = "".join(tokens[start:end])
-            if not last.isdigit() or not PATTERNS[kind].fullmatch(span) or not holds(kind, span):
+            if not last.isdigit() or digits < 4:
                 continue
-            groups = [len(t) for t in tokens[start:end] if t.isdigit()]
-            whole = np.zeros(12)
-            base = 3 if kind == "card" else 7
-            whole[base] = 1
-            whole[base + 1] = len(groups) == 1 or len(set(groups[:-1])) == 1 and groups[-1] <= groups[0]
-            whole[base + 2] = len(groups) / 4
-            whole[base + 3] = digits == 16 if kind == "card" else span.count("(") == span.count(")") and groups[-1] == 4
-            whole[11] = digits / 10
-            out.append(Segment(start, end, kind, whole))
-    return out
+            form = _form(tokens, start, end, before, after)
+            for n, kind in enumerate(NUMBERS):
+                if digits >= 7 or kind == "ip":
+                    whole = np.zeros(SIZE)
+                    whole[3 + n * FORMS:3 + (n + 1) * FORMS] = form
+                    parts.append(Segment(start, end, kind))
+                    rows.append(whole)
+    return parts, np.array(rows)
 
 
-def _forward(weights: np.ndarray, parts: list[Segment], size: int) -> tuple[np.ndarray, list[float]]:
-    score = [float(p.features @ weights) for p in parts]
-    ahead = np.full(size + 1, -np.inf)
-    ahead[0] = 0
-    for p, s in sorted(zip(parts, score), key=lambda x: (x[0].start, x[0].end)):
-        ahead[p.end] = np.logaddexp(ahead[p.end], ahead[p.start] + s)
-    return ahead, score
+def _add(a: float, b: float) -> float:
+    high, low = (a, b) if a > b else (b, a)
+    return high if low == -math.inf else high + math.log1p(math.exp(low - high))
 
 
-def train(examples: list[tuple[list[str], set[tuple[int, int, str]]]], rounds: int = 30, rate: float = 0.5) -> np.ndarray:
+def train(examples: list[Example], rounds: int = 30, rate: float = 2.0) -> np.ndarray:
     """Weights that maximise the likelihood of the examples' segmentations."""
-    weights = np.zeros(12)
-    made = [(segments(tokens), len(tokens), truth) for tokens, truth in examples]
-    for turn in range(rounds):
-        gradient = -0.01 * weights * max(1, len(made))
-        for parts, size, truth in made:
-            ahead, score = _forward(weights, parts, size)
-            back = np.full(size + 1, -np.inf)
-            back[size] = 0
-            for p, s in sorted(zip(parts, score), key=lambda x: (-x[0].start, -x[0].end)):
-                back[p.start] = np.logaddexp(back[p.start], back[p.end] + s)
-            covered = {k for a, b, _ in truth for k in range(a, b)}
-            for p, s in zip(parts, score):
-                right = (p.start, p.end, p.kind) in truth if p.kind else p.start not in covered
-                gradient += (right - np.exp(ahead[p.start] + s + back[p.end] - ahead[size])) * p.features
-        weights += rate / (1 + turn / 10) * gradient / max(1, len(made))
+    weights, moved = np.zeros(SIZE), np.full(SIZE, 1e-6)
+    made = []
+    for tokens, truth, before, after in examples:
+        parts, features = segments(tokens, before, after)
+        covered = {k for a, b, _ in truth for k in range(a, b)}
+        right = np.array([(p.start, p.end, p.kind) in truth if p.kind else p.start not in covered for p in parts], float)
+        made.append((len(tokens), [(p.start, p.end) for p in parts], features, right))
+    for _ in range(rounds):
+        gradient = -0.001 * weights * len(made)
+        for size, parts, features, right in made:
+            score = (features @ weights).tolist()
+            ahead, back = [0.0] + [-math.inf] * size, [-math.inf] * size + [0.0]
+            # candidates are in order of their starts
+            for (a, b), s in zip(parts, score):
+                ahead[b] = _add(ahead[b], ahead[a] + s)
+            for (a, b), s in zip(reversed(parts), reversed(score)):
+                back[a] = _add(back[a], back[b] + s)
+            likely = np.array([math.exp(min(0.0, ahead[a] + s + back[b] - ahead[size])) for (a, b), s in zip(parts, score)])
+            gradient += (right - likely) @ features
+        gradient /= max(1, len(made))
+        moved += gradient ** 2
+        weights += rate * gradient / np.sqrt(moved)
     return weights
 
 
-def decode(weights: np.ndarray, text: str) -> list[tuple[str, int, int]]:
+def decode(weights: np.ndarray, text: str, before: str = "", after: str = "") -> list[tuple[str, int, int]]:
     """The best segmentation's entities in a stretch, as ``(kind, start, end)``."""
     tokens = _TOKEN.findall(text)
+    parts, features = segments(tokens, before, after)
     best: list[tuple[float, Segment | None]] = [(0.0, None)] + [(-np.inf, None)] * len(tokens)
-    for p in sorted(segments(tokens), key=lambda p: (p.start, p.end)):
-        score = best[p.start][0] + float(p.features @ weights)
-        if score > best[p.end][0]:
-            best[p.end] = score, p
+    for p, s in zip(parts, (features @ weights).tolist()):
+        if best[p.start][0] + s > best[p.end][0]:
+            best[p.end] = best[p.start][0] + s, p
     edges, out, at = np.cumsum([0] + [len(t) for t in tokens]), [], len(tokens)
     while at:
         p = best[at][1]
@@ -172,11 +203,47 @@ def decode(weights: np.ndarray, text: str) -> list[tuple[str, int, int]]:
     return out[::-1]
 
 
-def side_by_side(numbers: list[tuple[str, str]], seed: int = 1) -> list[tuple[list[str], set[tuple[int, int, str]]]]:
+def made_up(seed: int = 2, size: int = 60) -> list[Example]:
+    """Training stretches of invented numbers: phones as written within a country, and
+    digits that are no personal data, such as dates, order numbers and parts of keys."""
+    draw = random.Random(seed)
+
+    def digits(n: int) -> str:
+        return str(draw.randrange(1, 10)) + "".join(str(draw.randrange(10)) for _ in range(n - 1))
+
+    out: list[Example] = []
+
+    def add(text: str, kind: str | None, before: str = "", after: str = " ") -> None:
+        tokens = _TOKEN.findall(text)
+        out.append((tokens, {(0, len(tokens), kind)} if kind else set(), before, after))
+
+    for _ in range(size):
+        a, b, c = digits(3), digits(3), digits(4)
+        say = [draw.choice(sorted(words)) + " " for words in CUES]
+        for form in (f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"1-{a}-{b}-{c}"):
+            add(form, "phone", draw.choice((say[0], "it ", "")))
+        add(a + b + c, "phone", say[0])
+        add(f"0{digits(2)} {c} {digits(4)}", "phone", say[0])
+        most = digits(15)
+        card = next(most + last for last in "0123456789" if luhn(most + last))
+        add(card, "card", draw.choice((say[1], "it ", "")))
+        wrong = card[:-1] + str((int(card[-1]) + draw.randrange(1, 10)) % 10)
+        add(draw.choice((wrong, " ".join(wrong[i:i + 4] for i in range(0, 16, 4)))), None, draw.choice((say[1], "it ", "")))
+        add(digits(draw.randrange(9, 20)), None, "key a", draw.choice("f "))
+        add(card, None, "key c", "e")
+        add(digits(draw.randrange(9, 13)), None, draw.choice((say[2], "it ", "")))
+        add(f"{a}-{b}-{c}", None, say[2])
+        add(f"20{digits(2)}-0{digits(1)}-1{digits(1)} 1{digits(1)}", None, "on ")
+        add(f"{digits(2)}.{digits(2)}.{digits(2)}.{draw.randrange(256, 999)}", None, "it ")
+        add(" ".join(digits(draw.randrange(1, 6)) for _ in range(5)), None, "it ")
+    return out
+
+
+def side_by_side(numbers: list[tuple[str, str]], seed: int = 1) -> list[Example]:
     """Training stretches: known numbers in random order with a space between, some
     with short other numbers among them."""
     draw = random.Random(seed)
-    out = []
+    out: list[Example] = []
     for first in numbers:
         row = [first] + [draw.choice(numbers) for _ in range(draw.choice((0, 1, 1, 2)))]
         if draw.random() < 0.3:
@@ -190,7 +257,7 @@ def side_by_side(numbers: list[tuple[str, str]], seed: int = 1) -> list[tuple[li
             tokens += _TOKEN.findall(text)
             if kind:
                 truth.add((start, len(tokens), kind))
-        out.append((tokens, truth))
+        out.append((tokens, truth, " ", " "))
     return out
 
 
@@ -205,7 +272,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     read once; the model sees only stretches of digits without a match.
     """
 
-    @F.pandas_udf(f"spans {_SPAN}, known array<struct<kind:string,value:string>>, open array<struct<at:long,value:string>>")
+    @F.pandas_udf(f"spans {_SPAN}, known array<struct<kind:string,value:string>>, open array<struct<at:long,value:string,before:string,after:string>>")
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             rows = []
@@ -213,19 +280,19 @@ def personal_data(docs: DataFrame) -> DataFrame:
                 spans = pattern_spans(text)
                 rows.append(([{"kind": k, "start": a, "end": b} for k, a, b in spans],
                              [{"kind": k, "value": text[a:b]} for k, a, b in spans if k in ("card", "phone")],
-                             [{"at": a, "value": t} for a, t in open_stretches(text, spans)]))
+                             [{"at": a, "value": t, "before": b, "after": c} for a, t, b, c in open_stretches(text, spans)]))
             yield pd.DataFrame(rows, columns=["spans", "known", "open"])
 
     scanned = materialize(docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*"))
     known = scanned.select(F.explode("known").alias("number")).select("number.*").distinct()
     sample = [r for kind in ("card", "phone") for r in known.where(F.col("kind") == kind)
               .orderBy(F.xxhash64("value"), "value").limit(TRAINING_SPANS).collect()]
-    weights = train(side_by_side([(r["kind"], r["value"]) for r in sample]))
+    weights = train(side_by_side([(r["kind"], r["value"]) for r in sample]) + made_up())
 
     @F.pandas_udf(_SPAN)
     def add(stretches: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "start": s["at"] + a, "end": s["at"] + b}
-                           for s in row for k, a, b in decode(weights, s["value"])] for row in stretches])
+                           for s in row for k, a, b in decode(weights, s["value"], s["before"], s["after"])] for row in stretches])
 
     nothing = F.array().cast(_SPAN)
     return (scanned.where(F.size("open") > 0).select("doc_id", "spans", add("open").alias("added"))

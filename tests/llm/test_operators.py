@@ -173,6 +173,21 @@ def test_personal_data(spark, docs, nothing):
     assert pii.personal_data(docs).count() == docs.count() and pii.personal_data(nothing).count() == 0
 
 
+def test_numbers_compete_as_every_kind_and_none(spark):
+    # made-up numbers and keys
+    cases = [("call (269) 555-0100 now", [("phone", "(269) 555-0100")]), ("or 269-555-0100.", [("phone", "269-555-0100")]),
+             ("phone 2695550100", [("phone", "2695550100")]), ("order 2695550100", []), ("on 2024-01-12 10", []),
+             ("token = a4111111111111111f", []), ("card 4111 1111 1111 1112", []), ("at 10.20.30.400 12", []),
+             ("x 4111111111111111 (269) 555-0100", [("card", "4111111111111111"), ("phone", "(269) 555-0100")])]
+    table = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
+    base = {n: pii.pattern_spans(text) for n, (text, _) in enumerate(cases)}
+    for r in pii.personal_data(table).collect():
+        text, want = cases[r.doc_id]
+        assert [(s.kind, s.start, s.end) for s in r.spans] == base[r.doc_id]
+        known = [(k, text[a:b]) for k, a, b in base[r.doc_id]]
+        assert [(s.kind, text[s.start:s.end]) for s in r.added] == [w for w in want if w not in known], text
+
+
 def test_grammar_gives_back_every_range():
     rng = np.random.default_rng(6)
     for size, kinds in ((0, 3), (1, 3), (900, 1), (4000, 3), (20_000, 60)):
