@@ -42,7 +42,7 @@ _PLAIN = re.compile(rf"({_LETTERS})({_MARKS})(?:(\n\n?)({_LETTERS})({_MARKS}))?\
 #: The character that byte-level vocabularies write for each byte: printable
 #: Latin-1 characters stand for themselves, the others for 256 and up in turn.
 _SHOWN = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-_BYTE_CHARS = {b: b for b in _SHOWN} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
+BYTE_CHARS = {b: b for b in _SHOWN} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
 
 
 class Encoder:
@@ -71,7 +71,7 @@ class Encoder:
         """Ids of a text that the splitting rule leaves whole, straight from the model."""
         ids = self.parts.get(piece)
         if ids is None:
-            shown = piece.encode().decode("latin-1").translate(_BYTE_CHARS)
+            shown = piece.encode().decode("latin-1").translate(BYTE_CHARS)
             ids = self.parts[piece] = array("i", [t.id for t in self.model.tokenize(shown)])
         return ids
 
