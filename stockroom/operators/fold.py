@@ -215,13 +215,13 @@ def _pass2(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                .append_column("balance_after", pa.array(after, pa.int64())))
 
 
-def ship_by_value() -> None:
-    """Send this module's worker functions to Python workers by value.
+def ship_by_value(module: str = __name__) -> None:
+    """Send a module's worker functions to Python workers by value.
 
     Workers then need only pyspark and pyarrow, not this package on their
     path; the functions are small and self-contained.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
 def _openings(pass1: DataFrame) -> DataFrame:

@@ -14,13 +14,9 @@ validation service:
 * a failed payment or shipment returns only what that order reserved on that
   key and has not had returned yet, at most the item's quantity.
 
-Returns couple stock keys through orders, so one per-key fold cannot decide
-them. They are solved as a fixpoint: fold with the current guess of
-rejections, add-backs and release amounts; recompute those from the fold;
-repeat until nothing changes. Every dependency points forward in the global
-fold order (a record's outcome depends only on earlier rows), so each round
-settles at least the earliest row that was still wrong, and the fixed point
-equals applying records one after another.
+Records apply one after another, so an order takes either all its items or
+nothing. Returns couple stock keys through orders, so one per-key fold cannot
+decide them; :mod:`stockroom.operators.contested` does, from bounds.
 """
 
 from __future__ import annotations
@@ -31,18 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import vocab
-from stockroom.operators import decode, fold
+from stockroom.operators import contested, decode, fold
 from stockroom.plans.events import first_deliveries
 from stockroom.plans.fulfilment import slice_start
 from stockroom.plans.validation import feeds
 from stockroom.session import materialize
 
 RECORD = ["topic", "partition", "offset"]
-ADDBACK_POS = 1 << 30
-PAYBACK_KIND = -1
-
-ADJUST_SCHEMA = ("what string, topic string, partition int, offset long, item_pos int, "
-                 "inventory_id string, amount long, order_id string, event_ts timestamp")
 
 
 def merged_items(event_feed: DataFrame) -> DataFrame:
@@ -61,136 +52,52 @@ def merge_repeated_keys(items: DataFrame) -> DataFrame:
         F.first("total_items").alias("total_items"))
 
 
-def _payback_rows(adjust: DataFrame) -> DataFrame:
-    """Returns of failed payments, first in the next slice, ordered by order then key."""
-    pb = adjust.where(F.col("what") == "payback")
-    return pb.select(
-        "inventory_id", F.lit(PAYBACK_KIND).alias("kind"), F.col("order_id").alias("topic"),
-        F.lit(-1).alias("partition"), F.lit(0).cast("long").alias("offset"), "item_pos",
-        "event_ts", F.lit("failed-payment").alias("event_type"), "order_id",
-        F.col("amount").alias("quantity"), F.lit(fold.OP_RELEASE).alias("op"),
-        F.lit(None).cast("string").alias("aggregate_type"),
-        F.lit(None).cast("int").alias("total_items"), F.col("amount").alias("_orig_qty"))
-
-
-def _apply(base: DataFrame, adjust: DataFrame) -> DataFrame:
-    """Fold input with paybacks and add-backs inserted and release amounts replaced."""
-    rows = base.unionByName(_payback_rows(adjust))
-    rel = adjust.where(F.col("what") == "release").select(
-        *RECORD, "item_pos", "inventory_id", F.col("amount").alias("_amount"))
-    rows = rows.join(rel, [*RECORD, "item_pos", "inventory_id"], "left").withColumn(
-        "quantity", F.when(F.col("op") == fold.OP_RELEASE, F.coalesce("_amount", F.lit(0)))
-        .otherwise(F.col("quantity"))).drop("_amount")
-    adds = adjust.where(F.col("what") == "addback").select(
-        "inventory_id", F.lit(1).alias("kind"), *RECORD,
-        (F.lit(ADDBACK_POS) + F.col("item_pos")).alias("item_pos"), "event_ts",
-        F.lit("return-rejected").alias("event_type"), "order_id",
-        F.col("amount").alias("quantity"), F.lit(fold.OP_RELEASE).alias("op"),
-        F.lit(None).cast("string").alias("aggregate_type"),
-        F.lit(None).cast("int").alias("total_items"),
-        F.lit(None).cast("int").alias("_orig_qty"))
-    return rows.unionByName(adds)
-
+def _fold_rows(stock: DataFrame, items: DataFrame) -> DataFrame:
+    """Fold input in which every item can reject its record."""
+    return (fold.fold_input(stock, items).withColumn("quantity", F.col("quantity").cast("long"))
+            .withColumn("record", F.struct(*RECORD)).withColumn("decides", F.col("kind") == 1))
 
-def _derive(folded: DataFrame, outcome=None, length_us: int | None = None
-            ) -> tuple[DataFrame, DataFrame]:
-    """(record statuses, adjustments) implied by one fold."""
-    items = folded.where((F.col("kind") != 0) & (F.col("item_pos") < ADDBACK_POS))
-    creates = items.where(F.col("event_type") == "create-order")
-    status = creates.groupBy(*RECORD).agg(
-        F.bool_or(F.col("status").isin("REJECTED", "INVALID")).alias("rejected"))
-    rejected = status.where("rejected").select(*RECORD)
-    addback = creates.join(rejected, RECORD, "left_semi").where(F.col("status") == "ACCEPTED") \
-        .select(F.lit("addback").alias("what"), *RECORD, "item_pos", "inventory_id",
-                F.col("quantity").alias("amount"), "order_id", "event_ts")
-    adjust = addback
-    if outcome is not None:
-        failed = creates.join(status.where(~F.col("rejected")), RECORD, "left_semi") \
-            .where((F.col("status") == "ACCEPTED") & ~outcome(F.col("order_id")))
-        adjust = adjust.unionByName(failed.select(
-            F.lit("payback").alias("what"), *RECORD, "item_pos", "inventory_id",
-            F.col("quantity").alias("amount"), "order_id",
-            (slice_start(F.col("event_ts"), length_us)
-             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
-                                  F.lit(length_us / 1_000_000.0))).alias("event_ts")))
-    # Outstanding reservation per (order, key): accepted creates of orders not
-    # rejected, less what earlier releases returned.
-    flagged = items.join(status.withColumnRenamed("rejected", "_rej"), RECORD, "left")
-    contrib = F.when((F.col("event_type") == "create-order") & (F.col("status") == "ACCEPTED")
-                     & ~F.coalesce("_rej", F.lit(False)), F.col("quantity")).otherwise(F.lit(0))
-    is_release = F.col("op") == fold.OP_RELEASE
-    ev = flagged.where(F.col("order_id").isNotNull() & (
-        (F.col("event_type") == "create-order") | is_release)).select(
-        "order_id", "inventory_id",
-        F.struct("event_ts", "kind", *RECORD, "item_pos").alias("pos"),
-        contrib.alias("add"), is_release.alias("is_rel"),
-        F.col("_orig_qty").alias("want"))
-    g = ev.groupBy("order_id", "inventory_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "add", "is_rel", "want"))).alias("evs"))
-    init = F.struct(F.lit(0).cast("long").alias("out"),
-                    F.array().cast("array<struct<pos:struct<event_ts:timestamp,kind:int,"
-                                   "topic:string,partition:int,offset:bigint,item_pos:int>,"
-                                   "amount:bigint>>").alias("rel"))
 
-    def merge(acc, e):
-        amount = F.least(e["want"].cast("long"), acc["out"])
-        return F.when(e["is_rel"], F.struct(
-            (acc["out"] - amount).alias("out"),
-            F.array_append(acc["rel"], F.struct(e["pos"].alias("pos"), amount.alias("amount")))
-            .alias("rel"))).otherwise(F.struct(
-                (acc["out"] + e["add"]).alias("out"), acc["rel"].alias("rel")))
-    rel = g.select(F.explode(F.aggregate("evs", init, merge)["rel"]).alias("r"), "inventory_id")
-    releases = rel.select(F.lit("release").alias("what"), F.col("r.pos.topic").alias("topic"),
-                          F.col("r.pos.partition").alias("partition"),
-                          F.col("r.pos.offset").alias("offset"),
-                          F.col("r.pos.item_pos").alias("item_pos"), "inventory_id",
-                          F.col("r.amount").alias("amount"),
-                          F.lit(None).cast("string").alias("order_id"),
-                          F.lit(None).cast("timestamp").alias("event_ts"))
-    return status, adjust.unionByName(releases)
+def _returns(rows: DataFrame, outcome, length_us: int) -> DataFrame:
+    """What orders give back when their payment fails, should they be accepted.
 
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    First in the slice after the order's, ordered by order then stock key.
+    """
+    due = F.timestamp_add("MICROSECOND", F.lit(length_us), slice_start(F.col("event_ts"), length_us))
+    return rows.where((F.col("op") == fold.OP_RESERVE) & ~outcome(F.col("order_id"))).withColumns({
+        "kind": F.lit(contested.RETURN_KIND), "topic": F.col("order_id"), "partition": F.lit(0),
+        "offset": F.lit(0).cast("long"), "event_ts": due, "event_type": F.lit("failed-payment"),
+        "op": F.lit(fold.OP_RELEASE), "decides": F.lit(False)})
 
 
-def strict_fold(stock: DataFrame, items: DataFrame, outcome=None,
+def strict_fold(stock: DataFrame, items: DataFrame, outcome,
                 slice_length: dt.timedelta = dt.timedelta(days=1)
                 ) -> tuple[DataFrame, DataFrame, int]:
-    """(fold rows, record statuses, rounds) under the strict policy.
+    """(fold rows, record verdicts, rounds) under the strict policy, with payments.
 
-    With ``outcome`` (a payment rule on order_id), an accepted order whose
-    payment fails returns what it reserved at the start of the next slice of
-    ``slice_length``, ordered by order then stock key.
+    An accepted order whose payment fails by ``outcome``, a rule on order_id,
+    returns what it reserved at the start of the next slice of
+    ``slice_length``. The fold has the rows of accepted orders only, as
+    rejected ones leave no trace.
     """
-    length_us = int(slice_length.total_seconds() * 1_000_000)
-    base = materialize(fold.fold_input(stock, items).withColumn("_orig_qty", F.col("quantity")))
-    spark = base.sparkSession
-    adjust = spark.createDataFrame([], ADJUST_SCHEMA)
-    rounds = 0
-    while True:
-        rounds += 1
-        folded = materialize(fold.stock_fold_rows(_apply(base, adjust)))
-        status, new_adjust = _derive(folded, outcome, length_us)
-        new_adjust = materialize(new_adjust)
-        if _same(new_adjust, adjust):
-            return folded, status, rounds
-        adjust = new_adjust
+    rows = _fold_rows(stock, items)
+    rows = materialize(rows.unionByName(_returns(rows, outcome, int(slice_length.total_seconds() * 1_000_000))))
+    verdicts, rounds = contested.settle(rows, whole=True)
+    lasting = rows.join(verdicts.where("NOT accepted"), "record", "left_anti").drop("record", "decides")
+    return fold.stock_fold_rows(lasting), verdicts, rounds
 
 
 def strict_order_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """One row per order record that is not a redelivery, with its strict verdict."""
     ev, inv = feeds(spark, base)
-    items = merged_items(ev)
-    folded, status, _ = strict_fold(decode.stock_changes(inv), items)
+    items = materialize(merged_items(ev))
+    verdicts, _ = contested.settle(_fold_rows(decode.stock_changes(inv), items), whole=True)
     reaching = F.col("event_type").isNull() | ~F.col("event_type").isin(*vocab.TERMINAL_EVENTS)
     orders = items.where((F.col("aggregate_type") == "orders") & reaching).groupBy(*RECORD).agg(
         F.first("order_id").alias("order_id"), F.first("total_items").alias("total_items"))
-    touched = folded.where((F.col("kind") == 1) & (F.col("item_pos") < ADDBACK_POS)).groupBy(
-        *RECORD).agg(F.bool_or(F.col("status").isin("REJECTED", "INVALID")).alias("_rej"))
-    j = orders.join(touched, RECORD, "left")
-    return j.select(*RECORD, "order_id", F.col("total_items").cast("int").alias("total_items"),
-                    F.when(F.coalesce("_rej", F.lit(False)), "REJECTED").otherwise("ACCEPTED")
-                    .alias("status"))
+    return orders.withColumn("record", F.struct(*RECORD)).join(verdicts, "record").select(
+        *RECORD, "order_id", F.col("total_items").cast("int").alias("total_items"),
+        F.when(F.col("accepted"), vocab.ACCEPTED).otherwise(vocab.REJECTED).alias("status"))
 
 
 def requested_order_items(spark: SparkSession, base: str) -> DataFrame:
@@ -243,13 +150,13 @@ def strict_lifecycle(spark: SparkSession, base: str,
 
     _, inv = feeds(spark, base)
     items = requested_order_items(spark, base)
-    folded, status, _ = strict_fold(decode.stock_changes(inv), items, ends_in_digit,
-                                    slice_length)
+    folded, verdicts, _ = strict_fold(decode.stock_changes(inv), items, ends_in_digit,
+                                      slice_length)
     length_us = int(slice_length.total_seconds() * 1_000_000)
     orders = items.groupBy("order_id").agg(F.first("total_items").alias("lines"),
                                            F.first("event_ts").alias("event_ts"))
-    j = orders.join(status.withColumnRenamed("topic", "order_id"), "order_id", "left")
-    verdict = F.when(F.coalesce("rejected", F.lit(False)), "REJECTED").otherwise("ACCEPTED")
+    j = orders.join(verdicts.select(F.col("record.topic").alias("order_id"), "accepted"), "order_id")
+    verdict = F.when(F.col("accepted"), "ACCEPTED").otherwise("REJECTED")
     final = (F.when(verdict == "REJECTED", "REJECTED")
              .when(ends_in_digit(F.col("order_id")), "COMPLETED").otherwise("PAYMENT_FAILED"))
     if out is not None:
