@@ -7,16 +7,12 @@ fold does; each order record gets a verdict; a rejected order keeps what it
 reserved; an accepted order whose payment fails returns every entry of its
 item map at the start of the next slice, before any other row of that slice.
 
-The feedback edge is a cycle, which one Spark plan cannot hold. Instead of
-running one job per slice, the loop solves for the set of releases: fold
-everything with the current release set, derive verdicts and the releases
-they imply, and repeat until the set stops changing. Releases made in slice
-n only affect slices after n, so each round settles at least one more slice
-and the fixed point is the unique slice-by-slice result; in practice a few
-rounds suffice. Every round is one distributed fold; the release set is
-checkpointed between rounds to cut lineage. Balances are carried from slice
-to slice by the fold itself, and releases left after the last slice are
-applied in a final pass at the end of that slice.
+What an order would give back, and when, is known beforehand; whether it does
+depends on its verdict, and so on the balances that earlier returns left.
+:mod:`stockroom.operators.contested` decides this from bounds, and then one
+ordinary fold with the returns that take place gives every outcome. Balances
+are carried from slice to slice by the fold itself, and releases left after
+the last slice are applied at its end.
 """
 
 from __future__ import annotations
@@ -28,15 +24,12 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.ids import ends_in_digit
 from stockroom.functions.times import instant_from_micros, micros_of_instant, utc_wall
-from stockroom.operators import decode, fold, verdicts
+from stockroom.operators import contested, decode, fold, verdicts
 from stockroom.plans import lifecycle
 from stockroom.plans.stock_reports import final_balances
 from stockroom.plans.validation import feeds
 from stockroom.session import materialize
 
-OP_RELEASE = fold.OP_RELEASE
-RELEASE_KIND = -1
-
 LOOP_COLUMNS = ["src_topic", "src_partition", "src_offset", "order_id", "verdict",
                 "final_status", "slice_start"]
 
@@ -47,38 +40,24 @@ def slice_start(ts: F.Column, length_us: int) -> F.Column:
     return instant_from_micros(us - F.pmod(us, F.lit(length_us)))
 
 
-def _release_rows(releases: DataFrame) -> DataFrame:
-    """Release rows in fold-input shape; they sort first in their slice, by order then key."""
-    return releases.select(
-        "inventory_id", F.lit(RELEASE_KIND).alias("kind"), F.col("order_id").alias("topic"),
-        F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
-        F.lit(0).alias("item_pos"), F.col("apply_at").alias("event_ts"),
-        F.lit("failed-payment").alias("event_type"), "order_id", "quantity",
-        F.lit(OP_RELEASE).alias("op"), F.lit(None).cast("string").alias("aggregate_type"),
-        F.lit(None).cast("int").alias("total_items"))
-
-
-def _round(base_rows: DataFrame, releases: DataFrame, length_us: int,
-           outcome) -> tuple[DataFrame, DataFrame, DataFrame]:
-    folded = fold.stock_fold_rows(base_rows.unionByName(_release_rows(releases)))
-    groups = verdicts.order_groups(folded)
-    decided = groups.withColumn("slice_start", slice_start(F.col("event_ts"), length_us)) \
-        .withColumn("final_status",
-                    F.when(F.col("status") == "REJECTED", "REJECTED")
-                    .when(outcome(F.col("order_id")), "COMPLETED")
-                    .otherwise("PAYMENT_FAILED"))
-    failed = decided.where(F.col("final_status") == "PAYMENT_FAILED")
-    new_releases = failed.select(
-        "order_id", F.explode(verdicts.last_per_key(F.col("entries"))).alias("_e"),
-        instant_from_micros(micros_of_instant(F.col("slice_start")) + F.lit(length_us))
-        .alias("apply_at")).select(
-        F.col("_e.inventory_id").alias("inventory_id"), "order_id",
-        F.col("_e.quantity").alias("quantity"), "apply_at")
-    return folded, decided, new_releases
-
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _release_rows(creates: DataFrame, length_us: int, outcome) -> DataFrame:
+    """What each complete order gives back if it is accepted and its payment fails.
+
+    Every entry of its item map, first in the next slice, by order then key.
+    """
+    orders = creates.where(F.col("aggregate_type") == "orders").groupBy(*verdicts.RECORD).agg(
+        F.first("order_id").alias("order_id"), F.first("event_ts").alias("event_ts"),
+        F.first("total_items").alias("lines"), F.count(F.lit(1)).alias("rows"),
+        F.collect_list(F.struct("inventory_id", "item_pos", "quantity")).alias("entries"))
+    failed = orders.where((F.col("rows") == F.col("lines")) & ~F.coalesce(outcome(F.col("order_id")), F.lit(False)))
+    due = instant_from_micros(micros_of_instant(slice_start(F.col("event_ts"), length_us)) + F.lit(length_us))
+    return failed.select(F.struct(*verdicts.RECORD).alias("record"), "order_id", due.alias("event_ts"),
+                         F.explode(verdicts.last_per_key(F.col("entries"))).alias("_e")).select(
+        "_e.inventory_id", F.lit(contested.RETURN_KIND).alias("kind"), F.col("order_id").alias("topic"),
+        F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), F.lit(0).alias("item_pos"),
+        "event_ts", F.lit("failed-payment").alias("event_type"), "order_id", "_e.quantity",
+        F.lit(fold.OP_RELEASE).alias("op"), F.lit(None).cast("string").alias("aggregate_type"),
+        F.lit(None).cast("int").alias("total_items"), "record", F.lit(False).alias("decides"))
 
 
 def run_fulfilment_loop(stock: DataFrame, items: DataFrame,
@@ -90,19 +69,21 @@ def run_fulfilment_loop(stock: DataFrame, items: DataFrame,
     because the loop generates its own.
     """
     length_us = int(slice_length.total_seconds() * 1_000_000)
-    creates = items.where(F.col("event_type") == "create-order")
-    base_rows = materialize(fold.fold_input(stock, creates))
-    spark = base_rows.sparkSession
-    releases = spark.createDataFrame(
-        [], "inventory_id string, order_id string, quantity int, apply_at timestamp")
-    rounds = 0
-    while True:
-        rounds += 1
-        folded, decided, new_releases = _round(base_rows, releases, length_us, outcome)
-        new_releases = materialize(new_releases)
-        if _same(new_releases, releases):
-            return decided, folded, rounds
-        releases = new_releases
+    creates = materialize(items.where(F.col("event_type") == "create-order"))
+    # the last item of an order never rejects it
+    rejects = F.coalesce((F.col("aggregate_type") == "orders") & (F.col("item_pos") < F.col("total_items") - 1), F.lit(False))
+    rows = materialize(fold.fold_input(stock, creates).withColumn("record", F.struct(*verdicts.RECORD))
+                       .withColumn("decides", (F.col("kind") == 1) & rejects)
+                       .unionByName(_release_rows(creates, length_us, outcome)))
+    accepted, rounds = contested.settle(rows, whole=False)
+    kept = rows.join(accepted.where("NOT accepted").withColumn("kind", F.lit(contested.RETURN_KIND)),
+                     ["record", "kind"], "left_anti")
+    folded = fold.stock_fold_rows(kept.drop("record", "decides"))
+    decided = (verdicts.order_groups(folded)
+               .withColumn("slice_start", slice_start(F.col("event_ts"), length_us))
+               .withColumn("final_status", F.when(F.col("status") == "REJECTED", "REJECTED")
+                           .when(outcome(F.col("order_id")), "COMPLETED").otherwise("PAYMENT_FAILED")))
+    return decided, folded, rounds
 
 
 def generated_events(decided: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import pytest
+
 from stockroom.operators import decode, fold
 from stockroom.operators.fold import step
 from stockroom.plans import fulfilment, validation
@@ -65,8 +67,9 @@ def simulate(stock_rows, item_rows):
     return out, {k: bal[k] for k in bal if known[k]}
 
 
-def test_loop_matches_simulation(spark, sf0001):
-    ev, inv = validation.feeds(spark, sf0001)
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_loop_matches_simulation(spark, data_dir, size):
+    ev, inv = validation.feeds(spark, f"{data_dir}/{size}")
     stock = decode.stock_changes(inv)
     items = decode.item_events(ev).where("event_type = 'create-order'")
     want, want_bal = simulate([r.asDict() for r in stock.collect()],
@@ -80,4 +83,4 @@ def test_loop_matches_simulation(spark, sf0001):
     from stockroom.plans.stock_reports import final_balances
     got_bal = {r.inventory_id: r.balance for r in final_balances(folded).collect()}
     assert got_bal == want_bal
-    assert rounds >= 1
+    assert rounds < 20

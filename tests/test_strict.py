@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
+
 from stockroom.operators import decode, fold
 from stockroom.operators.fold import step
 from stockroom.plans import strict, validation
@@ -59,13 +61,15 @@ def simulate(stock_rows, item_rows):
     return verdicts
 
 
-def test_strict_matches_sequential_records(spark, sf0001):
-    ev, inv = validation.feeds(spark, sf0001)
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
+def test_strict_matches_sequential_records(spark, data_dir, size):
+    base = f"{data_dir}/{size}"
+    ev, inv = validation.feeds(spark, base)
     stock = decode.stock_changes(inv)
     items = strict.merged_items(ev)
     want = simulate([r.asDict() for r in stock.collect()], [r.asDict() for r in items.collect()])
     got = {(r.topic, r.partition, r.offset): r.status
-           for r in strict.strict_order_verdicts(spark, sf0001).collect()}
+           for r in strict.strict_order_verdicts(spark, base).collect()}
     assert got == want
 
 
