@@ -11,20 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.functions import vocab
 from stockroom.functions.jsonx import compact
-from stockroom.functions.times import iso_utc_text
 from stockroom.operators import decode, fold
 from stockroom.operators import verdicts as verdict_ops
+from stockroom.operators.verdicts import VERDICT_COLUMNS
 from stockroom.operators import outbox as ob
 from stockroom.plans import events as event_jobs
 from stockroom.plans.logs import label
+from stockroom.plans.validation import verdict_messages
 from stockroom.session import job_dir
 from stockroom.sources.tables import table_path
 from stockroom.streaming import stateful
-from stockroom.streaming.io import (VersionedTable, hold_batch, publish_once, run_available,
-                                    table_stream, topic_stream)
+from stockroom.streaming.io import (ChangeTable, finish, hold_batch, publish_once, run_available,
+                                    start, table_stream, topic_stream)
 
 
 # ------------------------------------------------------------ decoding streams
@@ -83,16 +85,6 @@ def order_event_source(spark: SparkSession, base: str) -> DataFrame:
 
 # -------------------------------------------------------- stateful validation
 
-def folded_stream(event_stream: DataFrame, inventory_stream: DataFrame) -> DataFrame:
-    """Fold rows of both feeds with keyed balance state (one state row per stock key)."""
-    stateful.prepare(event_stream.sparkSession)
-    rows = fold.fold_input(decode.stock_changes(inventory_stream),
-                           decode.item_events(event_stream))
-    return rows.groupBy("inventory_id").transformWithStateInPandas(
-        statefulProcessor=stateful.StockFoldProcessor(),
-        outputStructType=stateful.FOLD_OUT, outputMode="Append", timeMode="None")
-
-
 def assembled_stream(fold_rows: DataFrame, expiry_ms: int | None = None) -> DataFrame:
     """Fold rows passed through plus one verdict row per completed order record."""
     stateful.prepare(fold_rows.sparkSession)
@@ -102,70 +94,76 @@ def assembled_stream(fold_rows: DataFrame, expiry_ms: int | None = None) -> Data
         timeMode="ProcessingTime" if expiry_ms else "None")
 
 
-def _routed(verdict_rows: DataFrame) -> DataFrame:
-    topic = F.when(F.col("verdict") == vocab.REJECTED, vocab.REJECTED_TOPIC) \
-        .otherwise(vocab.PAYMENT_REQUEST_TOPIC)
-    return verdict_rows.select(
-        topic.alias("topic"), F.col("topic").alias("src_topic"),
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        "order_id", "total_items", F.col("verdict").alias("status"), "order_items", "event_ts")
+BALANCES = "inventory_id string, balance long, last_event_ts timestamp"
+#: Stored balances enter the fold before all of a micro-batch's rows.
+_OPENING_TS = "0001-01-01 00:00:00"
 
 
-VERDICT_COLUMNS = ["topic", "src_topic", "src_partition", "src_offset", "order_id",
-                   "total_items", "status", "order_items", "event_ts"]
+def balance_store(out: str) -> ChangeTable:
+    """The balance of each stock key after the last published micro-batch."""
+    return ChangeTable(f"{out}/balances", ["inventory_id"], BALANCES)
 
 
-def encoded(routed: DataFrame) -> DataFrame:
-    value = compact(F.struct(
-        F.lit("orders").alias("source"), F.lit("create-order").alias("eventType"),
-        F.lit("orders").alias("aggregateType"), "order_id", "total_items",
-        F.from_json("order_items", "map<string,int>").alias("order_items"), "status",
-        iso_utc_text(F.col("event_ts")).alias("timestamp")))
-    return routed.select("src_topic", "src_partition", "src_offset", "topic", value.alias("value"))
+def fold_batch(rows: DataFrame, balances: DataFrame) -> DataFrame:
+    """Fold a micro-batch's rows, going on from the stored balances of its keys."""
+    rows = rows.withColumn("quantity", F.col("quantity").cast("long"))
+    opening = balances.where("balance IS NOT NULL").select(
+        "inventory_id", F.lit(-1).alias("kind"), F.to_timestamp(F.lit(_OPENING_TS)).alias("event_ts"),
+        F.col("balance").alias("quantity"), F.lit(fold.OP_SET).alias("op"))
+    folded = fold.stock_fold_rows(rows.unionByName(opening, allowMissingColumns=True))
+    return folded.where("kind >= 0").withColumn("quantity", F.col("quantity").cast("int"))
 
 
-def run_stock_validation_stream(spark: SparkSession, event_source: str, inventory_source: str,
-                                out: str, checkpoint: str,
-                                max_files_per_trigger: int | None = None) -> None:
-    """Fold both feeds and assemble verdicts continuously; one computation feeds every sink.
-
-    Balances are keyed state. A record's items are all exploded from one
-    source record, so they reach the fold, and leave it, in the same
-    micro-batch; verdicts are therefore assembled per micro-batch without a
-    second stateful operator. Sinks below ``out``: ``validated_events`` (fold
-    rows), ``verdicts`` (routed verdicts), ``topics`` (wire messages by topic,
-    key null), ``balances`` (each touched key's newest balance per
-    micro-batch) and ``quarantine``.
+def start_stock_validation(spark: SparkSession, event_source: str, inventory_source: str,
+                           out: str, checkpoint: str, interval: str | None = None,
+                           max_files_per_trigger: int | None = None,
+                           kafka: dict[str, str] | None = None) -> StreamingQuery:
+    """Fold both feeds and decide verdicts, one micro-batch after another.
+
+    Each micro-batch is folded like a table, so that a stock key with very many
+    rows is spread over tasks; only the balances of its keys are read and
+    written. All items of a record arrive together, so verdicts need no state
+    of their own. Below ``out`` are ``validated_events`` (fold rows),
+    ``verdicts`` (routed verdicts), ``topics`` (wire messages by topic, key
+    null), ``quarantine``, and ``balances``, whose commit ends a micro-batch.
+    With ``kafka`` options, both feeds are read from their topics, and the
+    sources aren't used. See :func:`stockroom.streaming.io.start` for ``interval``.
     """
-    ev = topic_stream(spark, event_source, max_files_per_trigger=max_files_per_trigger)
-    inv = topic_stream(spark, inventory_source, max_files_per_trigger=max_files_per_trigger)
-    folded = folded_stream(ev, inv)
+    def feed(name: str, path: str, topics: list[str]) -> DataFrame:
+        return topic_stream(spark, path, kafka, topics, max_files_per_trigger).withColumn("feed", F.lit(name))
+
+    stream = feed("events", event_source, list(vocab.ORDER_TOPICS)).unionByName(
+        feed("inventory", inventory_source, [vocab.INVENTORY_TOPIC]))
+    store = balance_store(out)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        rows = hold_batch(df)
+        spark = df.sparkSession
+        if store.committed(spark, batch_id):
+            return
+        df = hold_batch(df)
+        events, changes = (df.where(F.col("feed") == name).drop("feed") for name in ("events", "inventory"))
+        incoming = hold_batch(fold.fold_input(decode.stock_changes(changes), decode.item_events(events)))
+        rows = hold_batch(fold_batch(incoming, store.read(spark, batch_id, incoming)))
         publish_once(rows.select(*fold.FOLD_COLUMNS), f"{out}/validated_events", batch_id)
-        touched = rows.groupBy("inventory_id").agg(
-            F.max_by(F.struct("balance_after", "event_ts"),
-                     F.struct(*fold.ORDER[1:])).alias("_b"))
-        publish_once(touched.select("inventory_id", F.col("_b.balance_after").alias("balance"),
-                                    F.col("_b.event_ts").alias("last_event_ts")),
-                     f"{out}/balances", batch_id)
+        publish_once(decode.event_quarantine(events, changes), f"{out}/quarantine", batch_id)
         routed = verdict_ops.routed_verdicts(rows).select(*VERDICT_COLUMNS)
         publish_once(routed, f"{out}/verdicts", batch_id)
-        publish_once(encoded(routed).select("topic", F.lit(None).cast("binary").alias("key"),
-                                            "value"),
+        publish_once(verdict_messages(routed).select("topic", F.lit(None).cast("binary").alias("key"), "value"),
                      f"{out}/topics", batch_id, partition_by=["topic"])
-        rows.unpersist()
-    run_available(folded.writeStream.foreachBatch(sink), f"{checkpoint}/validation")
+        last = F.max_by(F.struct("balance_after", "event_ts"), F.struct(*fold.ORDER[1:])).alias("_b")
+        store.commit(rows.groupBy("inventory_id").agg(last).select(
+            "inventory_id", F.col("_b.balance_after").alias("balance"), F.col("_b.event_ts").alias("last_event_ts")), batch_id)
+        for held in (rows, incoming, df):
+            held.unpersist()
+    return start(stream.writeStream.foreachBatch(sink), f"{checkpoint}/validation", interval)
 
-    qev = decode.parse_event_payloads(decode.decode_event_records(
-        topic_stream(spark, event_source, max_files_per_trigger=max_files_per_trigger)))
-    qinv = decode.parse_inventory_changes(
-        topic_stream(spark, inventory_source, max_files_per_trigger=max_files_per_trigger))
-    bad = decode.event_quarantine_rows(qev).unionByName(decode.inventory_quarantine_rows(qinv)) \
-        .select(*decode.QUARANTINE_COLUMNS)
-    run_available(bad.writeStream.foreachBatch(
-        lambda df, i: publish_once(df, f"{out}/quarantine", i)), f"{checkpoint}/quarantine")
+
+def run_stock_validation_stream(spark: SparkSession, event_source: str, inventory_source: str,
+                                out: str, checkpoint: str,
+                                max_files_per_trigger: int | None = None) -> None:
+    """Validate all records that are there; see :func:`start_stock_validation`."""
+    finish(start_stock_validation(spark, event_source, inventory_source, out, checkpoint,
+                                  max_files_per_trigger=max_files_per_trigger))
 
 
 def _validation_run(spark: SparkSession, base: str, name: str) -> str:
@@ -186,19 +184,10 @@ def verdict_sinks(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/topics").select("topic", "value")
 
 
-def balance_table(updates: DataFrame) -> DataFrame:
-    """The balance table from per-batch upserts: each key's newest balance by batch."""
-    return updates.groupBy("inventory_id").agg(
-        F.max_by(F.struct("balance", "last_event_ts"), "batch_id").alias("_b")).select(
-        "inventory_id", F.col("_b.balance").alias("balance"),
-        F.col("_b.last_event_ts").alias("last_event_ts"))
-
-
 def balance_table_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Balances merged by stock key after every increment of the streaming fold."""
     out = _validation_run(spark, base, "balance_table_upsert")
-    table = balance_table(spark.read.parquet(f"{out}/balances"))
-    return table.where(F.col("balance").isNotNull())
+    return balance_store(out).read(spark).where(F.col("balance").isNotNull())
 
 
 def run_assemble_orders(spark: SparkSession, fold_source: str, out: str, checkpoint: str,
@@ -264,34 +253,23 @@ def run_order_status_merge(spark: SparkSession, orders: DataFrame, source: str,
     already applied (by created_at, stage, then event_id), so an older event
     arriving late never overwrites a newer one.
     """
-    table = VersionedTable(f"{out}/orders")
-    base_orders = orders.select("order_id", "cust_id", F.col("order_status").alias("status"),
-                                F.lit(None).cast("timestamp_ntz").alias("last_event_at"),
-                                F.lit(None).cast(_WINNER_TYPE).alias("win"))
+    table = ChangeTable(f"{out}/orders", ["order_id"], f"order_id string, status string, last_event_at timestamp_ntz, win {_WINNER_TYPE}")
     stream = table_stream(spark, source, "outbox", max_files_per_trigger)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        ev = ob.with_payload(df).where(F.col("order_id").isNotNull()) \
-            .withColumn("_status", ob.event_status(F.col("event_type"))) \
-            .where(F.col("_status").isNotNull())
-        best = ev.groupBy("order_id").agg(F.max_by(
-            F.struct(F.col("_status").alias("status"), F.col("created_at").alias("at")),
-            _winner_key()).alias("_n"), F.max(_winner_key()).alias("_nwin"))
-        prev = table.current(spark, before=batch_id)
-        cur = base_orders if prev is None else table.read(spark, prev)
-        j = cur.join(best, "order_id", "left")
-        newer = F.col("_nwin").isNotNull() & (F.col("win").isNull() | (F.col("_nwin") > F.col("win")))
-        merged = j.select(
-            "order_id", "cust_id",
-            F.when(newer, F.col("_n.status")).otherwise(F.col("status")).alias("status"),
-            F.when(newer, F.col("_n.at")).otherwise(F.col("last_event_at")).alias("last_event_at"),
-            F.when(newer, F.col("_nwin")).otherwise(F.col("win")).alias("win"))
-        table.commit(merged, batch_id)
+        best = (ob.with_payload(df).where(F.col("order_id").isNotNull())
+                .withColumn("status", ob.event_status(F.col("event_type"))).where(F.col("status").isNotNull())
+                .groupBy("order_id").agg(F.max_by(F.struct("status", F.col("created_at").alias("last_event_at")),
+                                                  _winner_key()).alias("_n"), F.max(_winner_key()).alias("win")))
+        best = hold_batch(best.select("order_id", "_n.*", "win"))
+        applied = table.read(df.sparkSession, batch_id, best).select("order_id", F.col("win").alias("_applied"))
+        newer = F.col("_applied").isNull() | (F.col("win") > F.col("_applied"))
+        table.commit(best.join(applied, "order_id", "left").where(newer).drop("_applied"), batch_id)
+        best.unpersist()
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    final = table.latest(spark)
-    if final is None:
-        final = base_orders
-    return final.select("order_id", "cust_id", "status", "last_event_at")
+    changed = table.read(spark).select("order_id", F.col("status").alias("_status"), "last_event_at")
+    return orders.join(changed, "order_id", "left").select(
+        "order_id", "cust_id", F.coalesce("_status", "order_status").alias("status"), "last_event_at")
 
 
 _WINNER_TYPE = "struct<created_at:timestamp_ntz,rank:int,event_id:string>"
@@ -339,22 +317,23 @@ def replica_rows(table: DataFrame) -> DataFrame:
 
 def run_inventory_cdc_replica(spark: SparkSession, source: str, out: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    table = VersionedTable(f"{out}/replica")
+    table = ChangeTable(f"{out}/replica", ["inventory_id"], _REPLICA_STATE)
     stream = decode.parse_inventory_changes(
         topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        prev = table.current(spark, before=batch_id)
-        acts = cdc_actions(df)
-        cur = acts.limit(0) if prev is None else table.read(spark, prev)
-        table.commit(replica_merge(cur, acts), batch_id)
+        acts = hold_batch(cdc_actions(df))
+        current = table.read(df.sparkSession, batch_id, acts)
+        newest = replica_merge(current, acts)
+        table.commit(newest.join(current.select("inventory_id", "pos"), ["inventory_id", "pos"], "left_anti"), batch_id)
+        acts.unpersist()
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    final = table.latest(spark)
-    if final is None:
-        return spark.createDataFrame([], "inventory_id string, product_id string, "
-                                     "warehouse_id string, quantity int, "
-                                     "updated_at timestamp_ntz, last_offset bigint")
-    return replica_rows(final)
+    return replica_rows(table.read(spark))
+
+
+_REPLICA_STATE = ("inventory_id string, "
+                  "image struct<product_id:string,warehouse_id:string,quantity:int,updated_at:timestamp_ntz>, "
+                  "pos struct<ts_ms:bigint,topic:string,partition:int,offset:bigint>")
 
 
 def inventory_cdc_replica(spark: SparkSession, base: str) -> DataFrame:
@@ -371,30 +350,23 @@ def run_log_stream_tail(spark: SparkSession, source: str, out: str, checkpoint:
 
     Exported duplicates are dropped by id across micro-batches (the ids seen
     are kept as state); late entries still update their minute. Each
-    micro-batch's changed counts are merged into a versioned table.
+    micro-batch's changed counts are added to a table of changes.
     """
     stream = table_stream(spark, source, "service_logs", max_files_per_trigger)
     counts = (stream.dropDuplicates(["id"])
               .groupBy(label("service_name").alias("service_name"),
                        F.date_trunc("minute", "ts").alias("minute"))
               .agg(F.count(F.lit(1)).alias("entries"),
-                   F.sum((label("level") == "ERROR").cast("long")).alias("errors")))
-    table = VersionedTable(f"{out}/minutes")
+                   F.count_if(label("level") == "ERROR").alias("errors")))
+    table = ChangeTable(f"{out}/minutes", ["service_name", "minute"],
+                        "service_name string, minute timestamp_ntz, entries long, errors long")
 
     def merge(df: DataFrame, batch_id: int) -> None:
         df = hold_batch(df)
-        prev = table.current(spark, before=batch_id)
-        if prev is None:
-            merged = df
-        else:
-            cur = table.read(spark, prev)
-            merged = cur.join(df, ["service_name", "minute"], "left_anti").unionByName(df)
-        table.commit(merged.select("service_name", "minute", "entries", "errors"), batch_id)
+        table.commit(df, batch_id)
         df.unpersist()
     run_available(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    final = table.latest(spark)
-    return final if final is not None else counts.sparkSession.createDataFrame(
-        [], "service_name string, minute timestamp_ntz, entries bigint, errors bigint")
+    return table.read(spark)
 
 
 def log_stream_tail(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,6 @@
-"""Keyed state for the streaming fold and order assembly.
+"""Keyed state for order assembly.
 
-``StockFoldProcessor`` keeps one balance per stock key and applies each
-micro-batch's rows for that key in fold order, with the same step function
-as the batch fold. ``OrderAssembler`` is keyed by the order record (topic,
+``OrderAssembler`` is keyed by the order record (topic,
 partition, offset); it passes every fold row through and emits one verdict
 when the record's last item arrives, then clears its state. Incomplete
 records wait without limit unless an expiry is given.
@@ -19,11 +17,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from stockroom.operators import fold as fold_ops
-from stockroom.operators.fold import step as fold_step
-
-FOLD_SORT = ["event_ts", "kind", "topic", "partition", "offset", "item_pos"]
-
 FOLD_OUT = T.StructType([
     T.StructField("inventory_id", T.StringType()),
     T.StructField("kind", T.IntegerType()),
@@ -41,37 +34,6 @@ FOLD_OUT = T.StructType([
     T.StructField("balance_after", T.LongType()),
 ])
 
-BALANCE_STATE = T.StructType([T.StructField("balance", T.LongType())])
-
-
-class StockFoldProcessor(StatefulProcessor):
-    """Running balance per stock key; unknown until the first stock change."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.balance = handle.getValueState("balance", BALANCE_STATE)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
-                        ) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(FOLD_SORT, kind="stable").reset_index(drop=True)
-        known = self.balance.exists()
-        bal = int(self.balance.get()[0]) if known else 0
-        status = []
-        after = []
-        for op, q in zip(batch["op"].tolist(), batch["quantity"].tolist()):
-            s, known, bal = fold_step(int(op), int(q), known, bal)
-            status.append(s)
-            after.append(bal if known else None)
-        if known:
-            self.balance.update((bal,))
-        batch["status"] = status
-        batch["balance_after"] = pd.array(after, dtype="Int64")
-        yield batch[FOLD_OUT.fieldNames()]
-
-    def close(self) -> None:
-        pass
-
-
 ASSEMBLED_OUT = T.StructType(list(FOLD_OUT.fields) + [
     T.StructField("rec_type", T.StringType()),
     T.StructField("rejected_items", T.IntegerType()),
@@ -198,10 +160,9 @@ def prepare(spark: SparkSession) -> None:
     """Make ``spark`` ready for the processors.
 
     Keyed Python state needs the RocksDB state store, whatever the session was
-    built with; queries take the setting when they start. The processors and
-    the fold step go to Python workers by value.
+    built with; queries take the setting when they start. The processor goes
+    to Python workers by value.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    fold_ops.ship_by_value()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockroom.plans import events, lifecycle, stock_reports, validation
 from stockroom.sources.tables import read_table, table_path
 from stockroom.streaming import jobs
+from stockroom.streaming.io import ChangeTable
 
 from tests.streams_util import drop_last_commit, move_in, split_by_time, time_bounds
 
@@ -49,8 +53,7 @@ def test_validation_stream_equals_batch_across_restart_and_replay(spark, sf0001,
                            "balance_after"]) == rows(
         validation.stock_fold(spark, sf0001),
         ["topic", "partition", "offset", "item_pos", "kind", "status", "balance_after"])
-    balances = jobs.balance_table(spark.read.parquet(f"{out}/balances")) \
-        .where(F.col("balance").isNotNull())
+    balances = jobs.balance_store(out).read(spark).where(F.col("balance").isNotNull())
     assert rows(balances) == rows(stock_reports.final_stock_balances(spark, sf0001),
                                   ["inventory_id", "balance", "last_event_ts"])
     topics = spark.read.parquet(f"{out}/topics").select("topic", "value")
@@ -111,21 +114,76 @@ def test_order_status_merge_equals_batch_whatever_the_arrival_order(spark, sf000
     assert rows(got) == rows(lifecycle.order_status_job(spark, sf0001))
 
 
-def test_cdc_replica_equals_one_pass_merge(spark, sf0001, scratch):
+def test_cdc_replica_equals_changes_applied_in_order(spark, sf0001, scratch):
     _, inv = staged_feeds(sf0001, scratch, parts=4)
     # Apply the windows newest first: out-of-order delivery must not change the result.
     move_in(list(reversed(inv)), f"{scratch}/src")
     got = jobs.run_inventory_cdc_replica(spark, f"{scratch}/src", f"{scratch}/out",
                                          f"{scratch}/ck", max_files_per_trigger=1)
-    from stockroom.operators import decode
-    acts = jobs.cdc_actions(decode.parse_inventory_changes(
-        read_table(spark, sf0001, "inventory_feed")))
-    want = jobs.replica_rows(jobs.replica_merge(acts.limit(0), acts))
-    assert rows(got) == rows(want)
-
-
-def test_log_stream_tail_equals_batch_counts(spark, sf0001, scratch):
-    logs = read_table(spark, sf0001, "service_logs")
+    assert sorted(map(tuple, got.collect()), key=str) == replica_of(read_table(spark, sf0001, "inventory_feed").collect())
+
+
+def replica_of(records) -> list[tuple]:
+    """Changes applied one after another to a dictionary."""
+    changes = []
+    for r in records:
+        try:
+            change = json.loads(r.value)
+            ts, op, after, before = change["ts_ms"], change["op"], change["after"], change["before"]
+            image = after and (after["inventory_id"], after["product_id"], after["warehouse_id"], int(after["quantity"]),
+                               None if after["updated_at"] is None
+                               else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=after["updated_at"]))
+        except (TypeError, ValueError, KeyError):
+            continue
+        if op == "d" and before:
+            changes.append((ts, r.topic, r.partition, r.offset, before["inventory_id"], None))
+        elif op in "rcu" and image:
+            changes.append((ts, r.topic, r.partition, r.offset, image[0], image))
+    table = {}
+    for *_, offset, key, image in sorted(changes, key=lambda c: c[:4]):
+        table[key] = image and (*image, offset)
+    return sorted((row for row in table.values() if row), key=str)
+
+
+def test_a_batch_writes_only_what_it_changes(spark, scratch):
+    table = ChangeTable(f"{scratch}/t", ["k", "l"], "k string, l int, n long", buckets=4, compact_every=3)
+    want = {(f"k{i}", None if i % 3 else i): i for i in range(50)}
+    assert table.read(spark).count() == 0
+
+    def frame(values: dict):
+        return spark.createDataFrame([(*k, n) for k, n in values.items()], "k string, l int, n long")
+
+    assert table.commit(frame(want), 0) and not table.commit(frame({}), 0)
+    for batch in range(1, 8):
+        one = {list(want)[batch]: batch * 100}
+        seen = table.read(spark, batch, frame(one)).collect()
+        assert [tuple(r) for r in seen] == [(*k, want[k]) for k in one]
+        table.commit(frame(one), batch)
+        assert spark.read.parquet(f"{table.root}/whole=0/v={batch:012d}").count() == 1
+        want |= one
+        assert {(r.k, r.l): r.n for r in table.read(spark).collect()} == want
+    assert len(os.listdir(f"{table.root}/whole=1")) == 2
+    assert table.read(spark, before=0).count() == 0
+    table.commit(frame({}), 8)
+    assert table.read(spark).count() == 50
+
+
+def test_a_hot_key_is_folded_by_many_tasks(spark, scratch):
+    """A third of a micro-batch's rows are for one key, going on from its stored balance."""
+    rows = [("hot" if i % 3 == 0 else f"k{i}", 1, "orders.events", 0, i, 0, dt.datetime(2026, 3, 1) + dt.timedelta(seconds=i),
+             "create-order", f"o{i}", 2, 2, "orders", 1) for i in range(3000)]
+    schema = ("inventory_id string, kind int, topic string, partition int, offset long, item_pos int, event_ts timestamp, "
+              "event_type string, order_id string, quantity int, op int, aggregate_type string, total_items int")
+    balances = spark.createDataFrame([("hot", 1501, None), ("k1", 1, None)], jobs.BALANCES)
+    folded = jobs.fold_batch(spark.createDataFrame(rows, schema), balances)
+    assert {(r.inventory_id, r.status): r["count"] for r in folded.where("inventory_id IN ('hot', 'k1', 'k2')").groupBy(
+        "inventory_id", "status").count().collect()} == {
+        ("hot", "ACCEPTED"): 750, ("hot", "REJECTED"): 250, ("k1", "REJECTED"): 1, ("k2", "INVALID"): 1}
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_log_stream_tail_counts_each_entry_once(spark, data_dir, size, scratch):
+    logs = read_table(spark, f"{data_dir}/{size}", "service_logs")
     for i in range(2):
         part = logs.where(F.abs(F.hash("id", "line")) % 2 == i)
         part.coalesce(1).write.parquet(f"{scratch}/st{i}")
@@ -133,9 +191,11 @@ def test_log_stream_tail_equals_batch_counts(spark, sf0001, scratch):
                  if n.endswith(".parquet")], f"{scratch}/src")
     got = jobs.run_log_stream_tail(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck",
                                    max_files_per_trigger=1)
-    once = logs.dropDuplicates(["id"])
-    want = once.groupBy(F.col("labels")["service_name"].alias("service_name"),
-                        F.date_trunc("minute", "ts").alias("minute")).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.sum((F.col("labels")["level"] == "ERROR").cast("long")).alias("errors"))
-    assert rows(got) == rows(want)
+    entries = {r.id: r for r in logs.collect()}
+    want: dict = {}
+    for r in entries.values():
+        count = want.setdefault((r.labels.get("service_name"), r.ts.replace(second=0, microsecond=0)), [0, 0])
+        count[0] += 1
+        count[1] += r.labels.get("level") == "ERROR"
+    assert {(r[0], r[1]): [r[2], r[3]] for r in got.collect()} == want
+    assert got.count() == len(want)
