@@ -9,7 +9,7 @@ events are always correlated on the payload's order_id.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,13 +236,16 @@ def completion_stage(spark: SparkSession, base: str) -> DataFrame:
 ITEM_ARRAY = "array<struct<inventory_id:string,quantity:int>>"
 
 
-def stage_events(messages: DataFrame) -> DataFrame:
+def stage_events(messages: DataFrame, cause: Sequence[str] = ()) -> DataFrame:
     """One outbox event per stage message, typed by its status.
 
     event_id is a UUID of (order_id, event_type), so a rerun gives the same
     rows; payment and shipment events get their own aggregate id, derived the
-    same way, while order events use the order id.
+    same way, while order events use the order id. With ``cause``, columns that
+    tell apart several messages of one order, ids depend on these too, and the
+    events carry them.
     """
+    same = [F.col(c).cast("string") for c in cause] + [F.col("order_id")]
     st = F.col("status")
     src = F.col("source")
     event_type = (F.when(src == "payments", F.when(st == "PAYMENT_SUCCESSFULL", "success-payment")
@@ -253,13 +256,13 @@ def stage_events(messages: DataFrame) -> DataFrame:
                   .when(st == "ORDER_REJECTED", "reject-order"))
     df = messages.withColumn("event_type", event_type)
     agg_id = F.when(src == "orders", F.col("order_id")) \
-        .otherwise(uuid_of(F.lit("aggregate"), F.col("order_id"), F.col("event_type")))
+        .otherwise(uuid_of(F.lit("aggregate"), *same, F.col("event_type")))
     payload = compact(F.struct("order_id", F.from_json("items", ITEM_ARRAY).alias("order_items")))
-    return df.select("order_id", "event_type", src.alias("aggregate_type"),
+    return df.select(*cause, "order_id", "event_type", src.alias("aggregate_type"),
                      agg_id.alias("aggregate_id"), payload.alias("payload"),
                      compact(F.struct(src.alias("source"))).alias("metadata"),
                      F.col("timestamp").alias("created_at"),
-                     uuid_of(F.col("order_id"), F.col("event_type")).alias("event_id"))
+                     uuid_of(*same, F.col("event_type")).alias("event_id"))
 
 
 def append_events(events: DataFrame, outbox_path: str) -> int:
@@ -285,22 +288,21 @@ def outbox_append(spark: SparkSession, base: str, out: str | None = None) -> Dat
     return events
 
 
-def stage_forward_records(payments: DataFrame, shipments: DataFrame) -> DataFrame:
+def stage_forward_records(msgs: DataFrame, cause: Sequence[str] = ()) -> DataFrame:
     """Successful payments to ``request.shipments``, successful shipments to ``completed.orders``."""
-    msgs = payments.unionByName(shipments)
     topic = (F.when(F.col("status") == "PAYMENT_SUCCESSFULL", vocab.SHIPMENT_REQUEST_TOPIC)
              .when(F.col("status") == "SHIPMENT_SUCCESSFULL", vocab.COMPLETED_TOPIC))
     value = compact(F.struct(
         "order_id",
         F.struct("order_id", F.from_json("items", ITEM_ARRAY).alias("order_items")).alias("payload"),
         "source", space_text(F.col("timestamp")).alias("timestamp"), "status"))
-    return msgs.select("order_id", topic.alias("topic"), value.alias("value")) \
+    return msgs.select(*cause, "order_id", topic.alias("topic"), value.alias("value")) \
         .where(F.col("topic").isNotNull())
 
 
 def stage_forward_sink(spark: SparkSession, base: str) -> DataFrame:
     pay = payment_stage(spark, base)
-    return stage_forward_records(pay, shipment_messages(pay))
+    return stage_forward_records(pay.unionByName(shipment_messages(pay)))
 
 
 def stage_message_check(spark: SparkSession, base: str) -> DataFrame:

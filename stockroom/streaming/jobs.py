@@ -26,7 +26,7 @@ from stockroom.session import job_dir
 from stockroom.sources.tables import table_path
 from stockroom.streaming import stateful
 from stockroom.streaming.io import (ChangeTable, finish, hold_batch, publish_once, run_available,
-                                    start, table_stream, topic_stream)
+                                    send, start, table_stream, topic_stream)
 
 
 # ------------------------------------------------------------ decoding streams
@@ -114,6 +114,16 @@ def fold_batch(rows: DataFrame, balances: DataFrame) -> DataFrame:
     return folded.where("kind >= 0").withColumn("quantity", F.col("quantity").cast("int"))
 
 
+#: Where a verdict's order came from; messages carry it in their headers.
+CAUSE = ["src_topic", "src_partition", "src_offset"]
+
+
+def queue_records(messages: DataFrame) -> DataFrame:
+    """Topic records without a key for messages with ``topic`` and ``value``."""
+    headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in CAUSE])
+    return messages.select("topic", F.lit(None).cast("binary").alias("key"), "value", headers.alias("headers"))
+
+
 def start_stock_validation(spark: SparkSession, event_source: str, inventory_source: str,
                            out: str, checkpoint: str, interval: str | None = None,
                            max_files_per_trigger: int | None = None,
@@ -126,8 +136,8 @@ def start_stock_validation(spark: SparkSession, event_source: str, inventory_sou
     of their own. Below ``out`` are ``validated_events`` (fold rows),
     ``verdicts`` (routed verdicts), ``topics`` (wire messages by topic, key
     null), ``quarantine``, and ``balances``, whose commit ends a micro-batch.
-    With ``kafka`` options, both feeds are read from their topics, and the
-    sources aren't used. See :func:`stockroom.streaming.io.start` for ``interval``.
+    With ``kafka`` options, both feeds are read from their topics and messages
+    go to theirs; the sources aren't used. See :func:`stockroom.streaming.io.start` for ``interval``.
     """
     def feed(name: str, path: str, topics: list[str]) -> DataFrame:
         return topic_stream(spark, path, kafka, topics, max_files_per_trigger).withColumn("feed", F.lit(name))
@@ -148,8 +158,7 @@ def start_stock_validation(spark: SparkSession, event_source: str, inventory_sou
         publish_once(decode.event_quarantine(events, changes), f"{out}/quarantine", batch_id)
         routed = verdict_ops.routed_verdicts(rows).select(*VERDICT_COLUMNS)
         publish_once(routed, f"{out}/verdicts", batch_id)
-        publish_once(verdict_messages(routed).select("topic", F.lit(None).cast("binary").alias("key"), "value"),
-                     f"{out}/topics", batch_id, partition_by=["topic"])
+        send(queue_records(verdict_messages(routed)), f"{out}/topics", batch_id, kafka)
         last = F.max_by(F.struct("balance_after", "event_ts"), F.struct(*fold.ORDER[1:])).alias("_b")
         store.commit(rows.groupBy("inventory_id").agg(last).select(
             "inventory_id", F.col("_b.balance_after").alias("balance"), F.col("_b.event_ts").alias("last_event_ts")), batch_id)
@@ -373,84 +382,3 @@ def log_stream_tail(spark: SparkSession, base: str) -> DataFrame:
     d = job_dir(spark, "log_stream_tail")
     return run_log_stream_tail(spark, table_path(base, "service_logs"), f"{d}/out",
                                f"{d}/checkpoint")
-
-
-# ------------------------------------------------------------- stage queues
-
-QUEUE_ITEM_ARRAY = "array<struct<inventory_id:string,quantity:int>>"
-
-
-def decode_queue_message(df: DataFrame, queue: str) -> DataFrame:
-    """order_id, sorted items and message time from a verdict or stage message."""
-    v = F.col("value")
-    if queue in (vocab.PAYMENT_REQUEST_TOPIC, vocab.REJECTED_TOPIC):
-        m = F.from_json(v, "order_id string, order_items map<string,int>, timestamp string")
-        entries = F.transform(F.map_entries(m["order_items"]), lambda e: F.struct(
-            e["key"].alias("inventory_id"), e["value"].alias("quantity")))
-    else:
-        m = F.from_json(v, f"order_id string, payload struct<order_items:{QUEUE_ITEM_ARRAY}>, "
-                           "timestamp string")
-        entries = m["payload"]["order_items"]
-    items = compact(F.array_sort(entries))
-    ts = m["timestamp"]
-    # ISO text ends in Z; space-separated text has no zone and is read as UTC.
-    utc = F.coalesce(
-        F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X")),
-        F.try_to_timestamp(F.concat(ts, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X")))
-    out = df.select(F.lit(queue).alias("queue"), m["order_id"].alias("order_id"),
-                    F.when(entries.isNotNull(), items).alias("items"), utc.alias("msg_time"))
-    return out.withColumn("valid", F.col("order_id").isNotNull() & F.col("items").isNotNull()
-                          & F.col("msg_time").isNotNull())
-
-
-def stage_queue_source(spark: SparkSession, base: str) -> DataFrame:
-    """The four fulfilment queues, each read as a stream and decoded with its schema.
-
-    The verdict queues come from the streaming validation's topic sink; the
-    stage queues from the payment and shipment stages forwarded to their
-    topics.
-    """
-    from stockroom.plans import lifecycle
-    from stockroom.sources.tables import read_table
-
-    d = job_dir(spark, "stage_queue_source")
-    out = f"{d}/validation"
-    run_stock_validation_stream(spark, table_path(base, "event_feed"),
-                                table_path(base, "inventory_feed"), out, f"{d}/checkpoint")
-    pay = lifecycle.payment_messages(lifecycle.stand_in_verdicts(read_table(spark, base, "outbox")))
-    lifecycle.stage_forward_records(pay, lifecycle.shipment_messages(pay)) \
-        .select("topic", F.lit(None).cast("binary").alias("key"), "value") \
-        .write.mode("overwrite").partitionBy("topic").parquet(f"{d}/stage_topics")
-    parts = []
-    for queue, root in [(vocab.PAYMENT_REQUEST_TOPIC, f"{out}/topics"),
-                        (vocab.REJECTED_TOPIC, f"{out}/topics"),
-                        (vocab.SHIPMENT_REQUEST_TOPIC, f"{d}/stage_topics"),
-                        (vocab.COMPLETED_TOPIC, f"{d}/stage_topics")]:
-        src = _queue_files(spark, root, queue)
-        if src is None:
-            continue
-        stream = spark.readStream.schema("key binary, value string").parquet(src)
-        q_out = f"{d}/queues/{queue}"
-        run_available(decode_queue_message(stream, queue).writeStream.foreachBatch(
-            lambda df, i, o=q_out: publish_once(df, o, i)), f"{d}/checkpoint-{queue}")
-        parts.append(spark.read.parquet(q_out).select("queue", "order_id", "items", "msg_time",
-                                                      "valid"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def _queue_files(spark: SparkSession, root: str, queue: str) -> str | None:
-    """Glob of one topic's files below a topic-partitioned sink, or None when it has none."""
-    from stockroom.streaming.io import exists
-    direct = f"{root}/topic={queue}"
-    if exists(spark, direct):
-        return direct
-    globbed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/topic={queue}")
-    fs = globbed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    hits = fs.globStatus(globbed)
-    if hits is None or len(hits) == 0:
-        return None
-    return f"{root}/*/topic={queue}"
-
