@@ -22,12 +22,12 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators import fold
 from stockroom.operators.fold import OP_OTHER, OP_RELEASE, OP_RESERVE, OP_SET, OP_SET_LAST, ORDER
+from stockroom.operators.ordered import running
 from stockroom.session import materialize
 
 #: Sorts a carried balance before all rows of its time.
@@ -37,42 +37,9 @@ RETURN_KIND = -1
 SEGMENT = ["inventory_id", "segment"]
 
 
-def _count_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each key's rows by the stock changes that the task has seen of it so far."""
-    task, key, changes = TaskContext.get().partitionId(), None, 0
-    for batch in batches:
-        numbers = []
-        for k, op in zip(batch.column("inventory_id").to_pylist(), batch.column("op").to_pylist()):
-            if k != key:
-                key, changes = k, 0
-            changes += op <= OP_SET_LAST
-            numbers.append(changes)
-        yield (batch.append_column("segment", pa.array(numbers, pa.int64()))
-               .append_column("task", pa.array([task] * len(numbers), pa.int32())))
-
-
 def with_segments(rows: DataFrame) -> DataFrame:
-    """Fold input with ``segment``: how many stock changes the key has had, the row's own included.
-
-    Rows are dealt out by range, so that a key with very many of them is
-    counted by many tasks. Each task's last key and count, one row per task,
-    tell the tasks after it where to go on.
-    """
-    fold.ship_by_value(__name__)
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + ", segment long, task int"
-    counted = materialize(rows.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
-                          .mapInArrow(_count_changes, schema))
-    lasts = (counted.groupBy("task").agg(F.max(F.struct(*SEGMENT)).alias("last"))
-             .select("task", "last.*").orderBy("task").collect())
-    carried, key, changes = [], None, 0
-    for task, last_key, count in lasts:
-        if changes:
-            carried.append((task, key, changes))
-        key, changes = last_key, count + (changes if last_key == key else 0)
-    before = rows.sparkSession.createDataFrame(carried, "task int, inventory_id string, before long")
-    return (counted.join(F.broadcast(before), ["task", "inventory_id"], "left")
-            .withColumn("segment", F.col("segment") + F.coalesce("before", F.lit(0))).drop("before", "task"))
+    """Fold rows with ``segment``: how many stock changes the key has had, the row's own included."""
+    return running(rows, "inventory_id", ORDER[1:], counts={"segment": F.col("op") <= OP_SET_LAST})
 
 
 def _bounds(whole: bool):
@@ -180,7 +147,7 @@ def settle(rows: DataFrame, whole: bool) -> tuple[DataFrame, int]:
     """
     fold.ship_by_value(__name__)
     q, op = F.col("quantity"), F.col("op")
-    numbered = with_segments(rows.select(*ORDER, "op", q.cast("long").alias("quantity"), "order_id", "record", "decides"))
+    numbered = with_segments(rows.select(*ORDER, "op", q.cast("long").alias("quantity"), "order_id", "record", "decides")).drop("task")
     segments = numbered.groupBy(*SEGMENT).agg(
         F.sum(F.when(op == OP_RESERVE, F.greatest(q, F.lit(0)))).alias("asked"),
         F.max(F.when(op <= OP_SET_LAST, q)).alias("stock"),

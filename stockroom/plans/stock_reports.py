@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import vocab
 from stockroom.functions.times import micros_of_instant, seconds_between
-from stockroom.operators import decode, verdicts
+from stockroom.operators import contested, decode, fold, verdicts
 from stockroom.operators.fold import ORDER, stock_fold
+from stockroom.operators.ordered import running
 from stockroom.plans.validation import feeds, fold_rows
 from stockroom.sources.tables import read_table
 
 
-
 def _order_key() -> F.Column:
     """Sort key of a row within its stock key, in fold order."""
     return F.struct(*ORDER[1:])
@@ -145,10 +145,7 @@ def rejection_hotspots(spark: SparkSession, base: str, top: int = 20) -> DataFra
     top_keys = (per_key.orderBy(F.desc("rejected_qty"), "inventory_id").limit(top)
                 .withColumn("rank", F.row_number().over(
                     Window.orderBy(F.desc("rejected_qty"), "inventory_id"))))
-    inv = (read_table(spark, base, "inventory", ["inventory_id", "product_id", "warehouse_id"],
-                      with_position=True)
-           .groupBy("inventory_id")
-           .agg(F.min_by(F.struct("product_id", "warehouse_id"), "file_pos").alias("_first")))
+    inv = stock_places(spark, base)
     products = (read_table(spark, base, "products", ["product_id", "product_name"],
                            with_position=True)
                 .groupBy("product_id").agg(F.min_by("product_name", "file_pos").alias("product_name")))
@@ -158,9 +155,73 @@ def rejection_hotspots(spark: SparkSession, base: str, top: int = 20) -> DataFra
                   .agg(F.min_by("warehouse_name", "file_pos").alias("warehouse_name")))
     out = (top_keys.join(inv, "inventory_id", "left")
            .select("rank", "inventory_id", "rejected_qty", "rejected_items",
-                   F.col("_first.product_id").alias("product_id"),
-                   F.col("_first.warehouse_id").alias("warehouse_id"))
+                   "product_id", "warehouse_id")
            .join(products, "product_id", "left")
            .join(warehouses, "warehouse_id", "left"))
     return out.select(F.col("rank").cast("int"), "inventory_id", "rejected_qty",
                       "rejected_items", "product_name", "warehouse_name")
+
+
+def stock_places(spark: SparkSession, base: str) -> DataFrame:
+    """Product and warehouse of each stock key, from its first inventory row."""
+    rows = read_table(spark, base, "inventory", ["inventory_id", "product_id", "warehouse_id"], with_position=True)
+    return (rows.groupBy("inventory_id").agg(F.min_by(F.struct("product_id", "warehouse_id"), "file_pos").alias("_first"))
+            .select("inventory_id", "_first.*"))
+
+
+def shortfalls(folded: DataFrame) -> DataFrame:
+    """``(inventory_id, extra_units)``: what each key's stock changes lacked to cover every item.
+
+    If nothing is refused, the balance is a running sum from each stock change
+    to the next. A part of these rows is summed up by its net change and its
+    deepest point; such summaries are merged in order, so that a long stretch is
+    shared by the tasks that hold it.
+    """
+    rows = contested.with_segments(folded).where("segment > 0")
+    q = F.col("quantity").cast("long")
+    taken = F.when(F.col("op") == fold.OP_RESERVE, q).when(F.col("op") == fold.OP_RELEASE, -q).otherwise(F.lit(0))
+    part = [*contested.SEGMENT, "task"]
+    so_far = Window.partitionBy(*part).orderBy(*ORDER[1:]).rowsBetween(Window.unboundedPreceding, 0)
+    parts = (rows.withColumn("_taken", taken).withColumn("_sum", F.sum("_taken").over(so_far)).groupBy(*part).agg(
+        F.sum("_taken").alias("net"), F.max(F.when(F.col("op") == fold.OP_RESERVE, F.col("_sum"))).alias("deepest"),
+        F.max(F.when(F.col("op") <= fold.OP_SET_LAST, q)).alias("stock")))
+    earlier = Window.partitionBy(*contested.SEGMENT).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    return (parts.withColumn("deepest", F.col("deepest") + F.coalesce(F.sum("net").over(earlier), F.lit(0)))
+            .groupBy(*contested.SEGMENT).agg((F.max("deepest") - F.max("stock")).alias("lacking"))
+            .groupBy("inventory_id").agg(F.max("lacking").alias("extra_units")))
+
+
+def replenishment_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Stock keys that refused items, with the units that each stock change would have needed on top."""
+    folded = fold_rows(spark, base)
+    refused = folded.where(F.col("status") == vocab.REJECTED).groupBy("inventory_id").agg(
+        F.count(F.lit(1)).alias("rejected_items"), F.min("event_ts").alias("first_short_at"))
+    return (refused.join(shortfalls(folded), "inventory_id").join(stock_places(spark, base), "inventory_id", "left")
+            .select("inventory_id", "product_id", "warehouse_id", "extra_units", "rejected_items", "first_short_at"))
+
+
+def rejected_item_alternatives(spark: SparkSession, base: str) -> DataFrame:
+    """For each item refused for lack of stock, the warehouse that had most of the product just then.
+
+    Only balances that cover the item count; the alternative is null if there
+    is none. Nothing is reserved, so several items may name the same stock.
+    """
+    folded = fold_rows(spark, base)
+    row = [*verdicts.RECORD, "item_pos"]
+    refused = folded.where(F.col("status") == vocab.REJECTED).select(*ORDER, "order_id", "quantity")
+    places = stock_places(spark, base)
+    other = places.select("product_id", F.col("inventory_id").alias("alt_inventory_id"), F.col("warehouse_id").alias("alt_warehouse_id"))
+    pairs = (places.join(other, "product_id").where(F.col("warehouse_id") != F.col("alt_warehouse_id"))
+             .select("inventory_id", "alt_inventory_id", "alt_warehouse_id"))
+    # a question stands among the other key's rows at the place of the refused item
+    asked = refused.join(pairs, "inventory_id").select(
+        F.col("alt_inventory_id").alias("inventory_id"), *ORDER[1:], F.lit(0).alias("answer"), "quantity", "alt_warehouse_id",
+        F.lit(None).cast("long").alias("balance_after"))
+    told = folded.select("inventory_id", *ORDER[1:], F.lit(1).alias("answer"), F.lit(None).cast("int").alias("quantity"),
+                         F.lit(None).cast("string").alias("alt_warehouse_id"), "balance_after")
+    found = running(asked.unionByName(told), "inventory_id", [*ORDER[1:], "answer"], latest={"balance": F.col("balance_after")})
+    best = found.where("answer = 0 AND balance >= quantity").groupBy(*row).agg(
+        F.min(F.struct(-F.col("balance"), "inventory_id", "alt_warehouse_id", "balance")).alias("_best"))
+    return refused.join(best, row, "left").select(
+        *row, "order_id", "inventory_id", "quantity", F.col("_best.inventory_id").alias("alt_inventory_id"),
+        F.col("_best.alt_warehouse_id").alias("alt_warehouse_id"), F.col("_best.balance").alias("alt_balance"))

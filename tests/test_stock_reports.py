@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from stockroom.operators import fold
 from stockroom.plans import stock_reports, validation
 
 
@@ -148,3 +149,47 @@ def test_orders_before_snapshot(spark, sf001, fold_rows):
     got = {(r.topic, r.partition, r.offset, r.item_pos): (r.first_set_ts, r.wait_s)
            for r in stock_reports.orders_before_snapshot(spark, sf001).collect()}
     assert got == want
+
+
+def test_replenishment_is_enough_and_no_unit_too_many(spark, sf001):
+    """Fold every key again with its extra units, and with one less."""
+    rows = validation.fold_rows(spark, sf001).collect()
+    plan = {r.inventory_id: r for r in stock_reports.replenishment_plan(spark, sf001).collect()}
+    by_key: dict = {}
+    for r in sorted(rows, key=lambda r: tuple(r[c] for c in fold.ORDER)):
+        by_key.setdefault(r.inventory_id, []).append(r)
+
+    def refused(key: str, extra: int) -> int:
+        known, balance, count = False, 0, 0
+        for r in by_key[key]:
+            status, known, balance = fold.step(r.op, r.quantity + (extra if r.kind == 0 else 0), known, balance)
+            count += status == "REJECTED"
+        return count
+
+    assert set(plan) == {r.inventory_id for r in rows if r.status == "REJECTED"}
+    for key, r in plan.items():
+        assert r.extra_units >= 1 and refused(key, r.extra_units) == 0 < refused(key, r.extra_units - 1)
+        assert r.rejected_items == refused(key, 0)
+        assert r.first_short_at == min(x.event_ts for x in by_key[key] if x.status == "REJECTED")
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
+def test_alternatives_against_a_walk_through_all_rows(spark, data_dir, size):
+    base = f"{data_dir}/{size}"
+    places: dict = {}
+    for r in spark.read.parquet(f"{base}/inventory.parquet").collect():
+        places.setdefault(r.inventory_id, (r.product_id, r.warehouse_id))
+    balances: dict = {}
+    want = {}
+    for r in sorted(validation.fold_rows(spark, base).collect(), key=lambda r: tuple(r[c] for c in fold.ORDER[1:])):
+        if r.status == "REJECTED":
+            product, warehouse = places.get(r.inventory_id, (None, None))
+            others = [(-balances[k], k) for k, (p, w) in places.items()
+                      if p == product and p is not None and w != warehouse and balances.get(k, -1) >= r.quantity]
+            best = min(others, default=None)
+            want[r.topic, r.partition, r.offset, r.item_pos] = (best and best[1], best and places[best[1]][1], best and -best[0])
+        if r.balance_after is not None:
+            balances[r.inventory_id] = r.balance_after
+    got = stock_reports.rejected_item_alternatives(spark, base).collect()
+    assert len(got) == len(want) > 0
+    assert {(r.topic, r.partition, r.offset, r.item_pos): (r.alt_inventory_id, r.alt_warehouse_id, r.alt_balance) for r in got} == want
