@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,11 +99,12 @@ def tile(text: np.ndarray, item: np.ndarray, window: int = WINDOW) -> int:
     return int(item_used.sum())
 
 
-def shared_passages(codes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shared_passages(codes: np.ndarray, known: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The parts of a text whose windows may be in the benchmark, and their hashes.
 
-    ``known`` is the bit filter. Parts are joined by a 0, which no word has;
-    a part that repeats an earlier one is left out.
+    ``known`` is the bit filter. Parts are joined by a 0, which no word has. A
+    part stands as often as the text has it, up to ``most`` times, more than
+    which no item can take.
     """
     hashes = window_hashes(codes)
     bit = hashes >> np.uint64(64 - FILTER_BITS)
@@ -110,9 +112,9 @@ def shared_passages(codes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, n
     if not len(at):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     cut = np.flatnonzero(np.diff(at) > 1) + 1
-    parts = dict.fromkeys(codes[p[0]: p[-1] + WINDOW].tobytes() for p in np.split(at, cut))
+    parts = Counter(codes[p[0]: p[-1] + WINDOW].tobytes() for p in np.split(at, cut))
     gap = np.zeros(1, np.uint64).tobytes()
-    return np.frombuffer(gap.join(parts), np.uint64), np.unique(hashes[at])
+    return np.frombuffer(gap.join(p for p, times in parts.items() for _ in range(min(times, most))), np.uint64), np.unique(hashes[at])
 
 
 def _window_filter(windows: DataFrame) -> np.ndarray:
@@ -150,10 +152,13 @@ def leaks(texts: DataFrame, items: DataFrame, coverage: float = COVERAGE) -> Dat
     windows = known_items.select("item_id", F.explode("seeds").alias("seed"))
     known = texts.sparkSession.sparkContext.broadcast(_window_filter(windows))
 
+    # every passage that an item takes covers a window of its words at least
+    most = (known_items.agg(F.max(F.size("item"))).first()[0] or 0) // WINDOW
+
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache: dict[str, int] = {}
         for batch in batches:
-            found = [(k, *shared_passages(word_codes(t, cache), known.value))
+            found = [(k, *shared_passages(word_codes(t, cache), known.value, most))
                      for k, t in zip(batch["text_key"], batch["text"])]
             found = [(k, p.view(np.int64), s.view(np.int64)) for k, p, s in found if len(s)]
             yield pd.DataFrame(found, columns=["text_key", "passages", "seeds"])

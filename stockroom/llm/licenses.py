@@ -157,7 +157,7 @@ def _notices(files: DataFrame) -> DataFrame:
 
 
 def file_licenses(files: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """``(path, license, score, found_in)`` for every row of ``files(path, text)``.
+    """Every row of ``files(path, text, ...)`` without its text, with ``license, score, found_in``.
 
     An SPDX tag counts before a licence file as a whole, this before headers and
     these before single lines; then the best match counts, the first identifier
@@ -188,7 +188,8 @@ def file_licenses(files: DataFrame, similar: float = SIMILAR) -> DataFrame:
                  .select("own_directory", F.explode(above).alias("above")).select("own_directory", "above.*")
                  .join(holders, "directory").groupBy("own_directory")
                  .agg(F.max_by(F.struct("directory", "best"), "depth").alias("from")))
-    return (files.select("path", parent.alias("own_directory")).join(own, "path", "left").join(inherited, "own_directory", "left")
-            .select("path", F.coalesce("license", "from.best.license").alias("license"),
+    kept = files.select("path", parent.alias("own_directory"), F.struct(*[c for c in files.columns if c != "text"]).alias("row"))
+    return (kept.join(own, "path", "left").join(inherited, "own_directory", "left")
+            .select("row.*", F.coalesce("license", "from.best.license").alias("license"),
                     F.coalesce("score", -F.col("from.best.rank")).alias("score"),
                     F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("from.directory")).alias("found_in")))

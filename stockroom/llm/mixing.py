@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stockroom.llm.text import read_corpus, word_count
+from stockroom.operators.ordered import running
 from stockroom.session import materialize
 
 #: Weights of the sources in code-point order, repeating.
@@ -147,8 +148,8 @@ def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     """How often the mix takes each document.
 
     Returns ``doc_id, source, text_hash, repeats, size, source_size, target,
-    copies``, one row for all ``repeats`` identical rows of ``docs``, which get
-    the same number of copies. Texts without words have size 0 and don't count
+    copies``, one row for all ``repeats`` identical rows of ``docs``, with the
+    copies of all of them together; see :func:`own_copies`. Texts without words have size 0 and don't count
     towards a target; they are taken by a draw of their own. Reruns agree.
     """
     same = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size"))
@@ -158,9 +159,10 @@ def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     planned = materialize(
         same.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("key", F.xxhash64("doc_id", "text_hash", "source"))
-        .withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate)))
+        .withColumn("wanted", rate * F.col("repeats"))
+        .withColumn("whole", F.floor("wanted")).withColumn("part", F.col("wanted") - F.col("whole")))
     facts = ["doc_id", "source", "text_hash", "repeats", "source_size", "target", "whole"]
-    mass = (F.col("size") * F.col("repeats")).cast("double")
+    mass = F.col("size").cast("double")
     unit = F.struct(*facts, "key", F.col("size").alias("words_each"), mass.alias("size"), (mass * F.col("part")).alias("words"))
     open_ = (F.col("part") > 0) & (F.col("size") > 0)
     rounded = round_copies(planned.where(open_).select(
@@ -172,15 +174,25 @@ def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
             .drop("whole"))
 
 
+def own_copies(row: Column) -> Column:
+    """How many of the ``copies`` of identical rows go to the one numbered ``row``, from 1."""
+    return F.floor(F.col("copies") / F.col("repeats")) + (row <= F.col("copies") % F.col("repeats")).cast("long")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES,
                 seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, all columns kept."""
     copies = mixed_copies(docs, weights, most, seed).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"), "copies")
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"), "copies", "repeats")
     packed = docs.select(F.struct(*docs.columns).alias("kept"), F.xxhash64("text").alias("own_hash"))
-    return (packed.join(copies, (F.col("own_hash") == F.col("_hash")) & F.col("kept.doc_id").eqNullSafe(F.col("_id"))
-                        & F.col("kept.source").eqNullSafe(F.col("_source")))
-            .select("kept", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    taken = (packed.join(copies, (F.col("own_hash") == F.col("_hash")) & F.col("kept.doc_id").eqNullSafe(F.col("_id"))
+                         & F.col("kept.source").eqNullSafe(F.col("_source")))
+             .select("kept", "copies", "repeats", F.xxhash64("_id", "_source", "_hash").alias("same")))
+    single = taken.where("repeats = 1").select("kept", "copies")
+    if not copies.where("repeats > 1").isEmpty():
+        numbered = running(taken.where("repeats > 1").withColumn("tie", F.xxhash64("kept")), "same", ["tie"], {"row": F.lit(True)})
+        single = single.unionByName(numbered.select("kept", own_copies(F.col("row")).alias("copies")))
+    return (single.where("copies > 0").select("kept", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
             .select("kept.*"))
 
 
@@ -189,4 +201,4 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     found = mixed_copies(read_corpus(spark, base))
     return (found.select("*", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias("row"))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"))
+                    (own_copies(F.col("row")) * F.col("size")).alias("taken"), "source", own_copies(F.col("row")).alias("copies")))

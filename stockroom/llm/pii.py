@@ -13,8 +13,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice, takewhile
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,6 @@ from stockroom.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
@@ -35,6 +36,8 @@ PATTERNS = {
 TRAINING_SPANS = 1_000
 #: Digits of the longest entity; longer spans are no candidates.
 MOST_DIGITS = 19
+#: Tokens of the longest candidate: digits may all stand apart, with a few marks between.
+MOST_TOKENS = 4 * MOST_DIGITS
 #: Kinds of numbers among which the model chooses.
 NUMBERS = ("card", "phone", "ip")
 #: Words before phone numbers, before cards, and before numbers that are neither.
@@ -48,8 +51,11 @@ SIZE = 3 + FORMS * len(NUMBERS)
 AROUND = 30
 #: Tokens, the true ``(start, end, kind)``, and the text before and after.
 Example = tuple[list[str], set[tuple[int, int, str]], str, str]
+#: Characters of the part of an e-mail address before the @, and what follows.
+_NAME = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _WORD = re.compile(r"[a-z]+")
-_STRETCH = re.compile(r"[+(]*[0-9][0-9+() .-]*[0-9]")
+_STRETCH = re.compile(r"[+(]{0,2}[0-9][0-9+() .-]*[0-9]")
 _TOKEN = re.compile(r"[0-9]+|[^0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
@@ -63,22 +69,33 @@ def luhn(digits: str) -> bool:
 
 def holds(kind: str, found: str) -> bool:
     """The check behind a pattern: sizes of numbers, and a card's check digit."""
-    if kind == "email":
-        return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in found.split(".")))
     digits = "".join(_DIGIT.findall(found))
     return 13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Matches of the e-mail pattern, found from each ``@`` so that long runs of letters cost no more."""
+    start = 0
+    while (at := text.find("@", start)) >= 0:
+        name = start + len(text[start:at].rstrip(_NAME))
+        domain = _DOMAIN.match(text, at) if name < at else None
+        if domain:
+            yield name, domain.end()
+        start = domain.end() if domain else at + 1
+
+
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all pattern matches that hold, by kind and start."""
     found: list[tuple[str, int, int]] = []
     if not text:
         return found
     has_digit = _DIGIT.search(text) is not None
-    for kind, mark in zip(KINDS, ("@", None, None, "+")):
-        if (mark is None or mark in text) and (has_digit or kind == "email"):
+    for kind, mark in zip(KINDS, (None, None, None, "+")):
+        if kind == "email":
+            found += [(kind, *span) for span in _emails(text)]
+        elif has_digit and (mark is None or mark in text):
             found += [(kind, *m.span()) for m in PATTERNS[kind].finditer(text) if holds(kind, m[0])]
     return found
 
@@ -88,12 +105,15 @@ def open_stretches(text: str | None, spans: list[tuple[str, int, int]]) -> list[
     for a number, with the text around them."""
     out = []
     if text and _DIGIT.search(text):
-        taken = sorted((a, b) for _, a, b in spans)
+        taken, first = sorted((a, b) for _, a, b in spans), 0
         for m in _STRETCH.finditer(text):
             if m.end() - m.start() < 10:
                 continue
             at = m.start()
-            for a, b in [s for s in taken if s[0] < m.end() and s[1] > m.start()] + [(m.end(), m.end())]:
+            while first < len(taken) and taken[first][1] <= at:
+                first += 1
+            inside = takewhile(lambda span: span[0] < m.end(), islice(taken, first, None))
+            for a, b in chain((s for s in inside if s[1] > m.start()), [(m.end(), m.end())]):
                 part = text[at:a]
                 if len(_DIGIT.findall(part)) >= 9:
                     out.append((at, part, text[max(0, at - AROUND):at], text[a:a + 1]))
@@ -137,7 +157,7 @@ def segments(tokens: list[str], before: str = "", after: str = "") -> tuple[list
         if not (first in "+(" or first.isdigit()):
             continue
         digits = 0
-        for end in range(start + 1, len(tokens) + 1):
+        for end in range(start + 1, min(len(tokens), start + MOST_TOKENS) + 1):
             last = tokens[end - 1]
             digits += len(last) if last.isdigit() else 0
             if digits > MOST_DIGITS or (end > start + 1 and last == "+"):
