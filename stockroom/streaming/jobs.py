@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.functions import vocab
-from stockroom.functions.jsonx import compact
 from stockroom.operators import decode, fold
 from stockroom.operators import verdicts as verdict_ops
 from stockroom.operators.verdicts import VERDICT_COLUMNS
