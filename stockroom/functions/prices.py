@@ -24,3 +24,16 @@ def round_cents(exact: Column) -> Column:
 def four_decimal_text(exact: Column) -> Column:
     """Plain text with four decimals and no exponent."""
     return exact.cast("decimal(12,4)").cast("string")
+
+
+#: A JSON number, standing alone.
+_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def json_cents(value: Column, digits: int = 10) -> Column:
+    """A VARIANT that is a number, or text of one, rounded half up to cents.
+
+    Null for anything else, and for amounts of more than ``digits`` digits.
+    """
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(text.rlike(_NUMBER), text.try_cast(f"decimal({digits},2)"))

@@ -17,6 +17,7 @@ from stockroom.functions.times import micros_of_instant, seconds_between
 from stockroom.operators import contested, decode, fold, verdicts
 from stockroom.operators.fold import ORDER, stock_fold
 from stockroom.operators.ordered import running
+from stockroom.operators.outbox import latest_status
 from stockroom.plans.validation import feeds, fold_rows
 from stockroom.sources.tables import read_table
 
@@ -200,6 +201,40 @@ def replenishment_plan(spark: SparkSession, base: str) -> DataFrame:
             .select("inventory_id", "product_id", "warehouse_id", "extra_units", "rejected_items", "first_short_at"))
 
 
+#: Statuses of orders that did not go through, though the fold may have taken their stock.
+FAILED_STATUSES = ("REJECTED", "PAYMENT_FAILED", "SHIPMENT_FAILED")
+
+
+def position_parts(folded: DataFrame, statuses: DataFrame) -> DataFrame:
+    """What made up each known balance since the key's last stock change.
+
+    ``statuses`` holds ``(order_id, status)``. A key's rows are summed up per
+    stretch between stock changes before the last stretch is picked, so a key
+    with very many rows is never gathered.
+    """
+    rows = contested.with_segments(folded).where("segment > 0")
+    units = F.col("quantity").cast("long")
+    taken = (rows.where(F.col("status") == vocab.ACCEPTED).groupBy(*contested.SEGMENT, "order_id").agg(F.sum(units).alias("units"))
+             .join(statuses.select("order_id", F.col("status").alias("reached")), "order_id", "left")
+             .select(*contested.SEGMENT, F.when(F.col("reached") == "COMPLETED", "completed_qty")
+                     .when(F.col("reached").isin(*FAILED_STATUSES), "failed_qty").otherwise("open_qty").alias("part"),
+                     "units", F.lit(None).cast("timestamp").alias("at")))
+    other = rows.where((F.col("kind") == 0) | (F.col("status") == vocab.RELEASED)).select(
+        *contested.SEGMENT, F.when(F.col("kind") == 0, "set_qty").otherwise("released_qty").alias("part"),
+        units.alias("units"), F.when(F.col("kind") == 0, F.col("event_ts")).alias("at"))
+    parts = ["set_qty", "completed_qty", "failed_qty", "open_qty", "released_qty"]
+    sums = taken.unionByName(other).groupBy(*contested.SEGMENT).agg(F.max("at").alias("set_at"), *[
+        F.coalesce(F.sum(F.when(F.col("part") == part, F.col("units"))), F.lit(0)).alias(part) for part in parts])
+    return (sums.groupBy("inventory_id").agg(F.max_by(F.struct("set_at", *parts), "segment").alias("_last"))
+            .select("inventory_id", "_last.*"))
+
+
+def stock_position(spark: SparkSession, base: str) -> DataFrame:
+    """Each known balance explained: the last set quantity, what orders took since, and what came back."""
+    parts = position_parts(fold_rows(spark, base), latest_status(read_table(spark, base, "outbox")))
+    return parts.withColumn("balance", F.expr("set_qty - completed_qty - failed_qty - open_qty + released_qty"))
+
+
 def rejected_item_alternatives(spark: SparkSession, base: str) -> DataFrame:
     """For each item refused for lack of stock, the warehouse that had most of the product just then.
 
