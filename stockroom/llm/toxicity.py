@@ -162,7 +162,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Fac
         for batch in texts:
             yield pd.Series([np.sort(text_terms(t, cache)) for t in batch])
 
-    rows = materialize(docs.select("doc_id", "text").join(chosen, "doc_id")
+    # at most ``limit`` ids go to the texts, so that no text is exchanged
+    rows = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                        .select("doc_id", "toxic", terms("text").alias("terms")))
     active = telling_terms(rows)
 
