@@ -303,3 +303,38 @@ def test_stage_forward_sink(spark, sf0001):
         assert r.topic == {"PAYMENT_SUCCESSFULL": "request.shipments",
                            "SHIPMENT_SUCCESSFULL": "completed.orders"}[v["status"]]
         dt.datetime.strptime(v["timestamp"], "%Y-%m-%d %H:%M:%S.%f")
+
+
+def refusal(value: bytes | None) -> tuple[str | None, str | None]:
+    """Order id and reason of a record's refusal; no reason if all its lines can be applied."""
+    if value is None:
+        return None, "null_value"
+    text = value.decode("utf-8", "replace")
+    whole = loads(text)
+    inner = whole.get("payload") if isinstance(whole, dict) else None
+    payload = loads(inner) if isinstance(inner, str) else whole
+    if not isinstance(payload, dict):
+        return None, "bad_json"
+    order, items = payload.get("order_id"), payload.get("order_items")
+    if order is None or not isinstance(items, list) or any(not isinstance(i, dict) or i.get("inventory_id") is None for i in items):
+        return order, "missing_field"
+
+    def whole_number(q) -> bool:
+        return type(q) in (int, str) and re.fullmatch(r"[+-]?[0-9]+", str(q)) is not None and -2**31 <= int(q) < 2**31
+    return order, None if all(whole_number(i.get("quantity")) for i in items) else "bad_quantity"
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_audit_log_refused_records(spark, data_dir, size):
+    base = f"{data_dir}/{size}"
+    want = []
+    for r in rows(base, "event_feed"):
+        order, reason = refusal(r["value"])
+        if reason:
+            types = [h["value"] for h in r["headers"] or [] if h["key"] == "event_type"]
+            event = types[-1].decode() if types and types[-1] is not None else None
+            line = {"status": 400, "event": event, "service": "order-api", "event_id": None, "order_id": order}
+            want.append((r["timestamp"].replace(tzinfo=None), "error", 400, event, None, order, reason,
+                         json.dumps(line, separators=(",", ":"), ensure_ascii=False)))
+    got = logs.audit_log_job(spark, base).where("status = 400").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want)) and want
