@@ -1,19 +1,20 @@
-"""Outcomes that depend on each other across stock keys, decided from bounds.
+"""Order verdicts that depend on each other across stock keys.
 
 Where a refused or failed order gives stock back, one key's balance depends on
 what happens to the same orders on other keys, so no key can be folded by
-itself. Most outcomes don't need the exact balance, though: it is enough to know
-that the balance covers an item whatever the open orders do, or that it can't.
-
-A stock change overwrites the balance, so the rows from one change of a key to
-the next form an independent *segment*. Segments whose stock covers all their
-orders are settled at once. In the others, each round walks every segment in
-order with a lower and an upper bound of the balance, decides what these allow,
-and hands the outcomes to the orders' other items. The earliest open order has
-only settled rows before it, so each round decides it at least; usually, about
-half of the open orders go. What is settled at the start of a segment is
-replaced by the balance it leaves, so that a round reads only keys with open
-orders, and these from the first open row on.
+itself. Applied in order of time, though, each record needs only the balances
+that the records before it left.
+
+So time is cut into *blocks* of about equally many rows. A task applies the
+records of one block one after another, on all stock keys. It starts from the
+balances that the blocks before leave. At first, these are guessed: a key has
+what it was last set to. Then every block whose opening balances turn out
+different is worked through again, until none is. The first block is right at
+once, and each further round makes at least one more block final. Usually a few
+rounds do, because every stock change of a key ends the effect of a wrong guess.
+
+Besides balances, a block hands on what an order still holds of a key, where a
+later block has a release of it, and verdicts that decide about later returns.
 """
 
 from __future__ import annotations
@@ -26,15 +27,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators import fold
-from stockroom.operators.fold import OP_OTHER, OP_RELEASE, OP_RESERVE, OP_SET, OP_SET_LAST, ORDER
+from stockroom.operators.fold import OP_RELEASE, OP_RESERVE, OP_SET_LAST, ORDER
 from stockroom.operators.ordered import running
 from stockroom.session import materialize
 
-#: Sorts a carried balance before all rows of its time.
-CARRIED_KIND = -2
 #: Rows that return what an order took, once it has failed, have this kind.
 RETURN_KIND = -1
 SEGMENT = ["inventory_id", "segment"]
+#: Rows that one task applies in order, about.
+BLOCK_ROWS = 150_000
+#: What a block says: a record's verdict, or with a ``target``, a value for that later block.
+_SAID = ("block int, target int, inventory_id string, order_id string, topic string, partition int, offset long, "
+         "value long, changed boolean")
+_RECORD = ["topic", "partition", "offset"]
 
 
 def with_segments(rows: DataFrame) -> DataFrame:
@@ -42,142 +47,164 @@ def with_segments(rows: DataFrame) -> DataFrame:
     return running(rows, "inventory_id", ORDER[1:], counts={"segment": F.col("op") <= OP_SET_LAST})
 
 
-def _bounds(whole: bool):
-    """One round's walk through segments in order; see :func:`settle`."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, low, high, clean = None, 0, 0, True
+class _Stock:
+    """Balances of known keys, what orders hold of them, and verdicts, as records are applied."""
+
+    def __init__(self, whole: bool):
+        self.whole = whole
+        self.balances: dict = {}
+        self.held: dict = {}
+        self.accepted: dict = {}
+
+    def add(self, key, quantity: int) -> None:
+        if self.balances.get(key) is not None:
+            self.balances[key] += quantity
+
+    def take(self, owner, key, quantity: int) -> None:
+        self.balances[key] -= quantity
+        self.held[owner, key] = self.held.get((owner, key), 0) + quantity
+
+    def apply(self, record: tuple, items: list[tuple]) -> bool:
+        """Apply a record's items ``(op, key, quantity, order, decides)``; returns whether it is accepted."""
+        accepted, wanted = True, []
+        for op, key, quantity, order, decides in items:
+            owner, balance = record if order is None else order, self.balances.get(key)
+            covered = balance is not None or not self.whole
+            if op == OP_RELEASE:
+                left = self.held.get((owner, key), 0)
+                back = min(quantity, left)
+                self.held[owner, key] = left - back
+                self.add(key, back)
+            elif op != OP_RESERVE:
+                covered = False
+            elif balance is not None:
+                covered = balance >= quantity
+                if covered and self.whole:
+                    wanted.append((owner, key, quantity))
+                elif covered:
+                    self.take(owner, key, quantity)
+            accepted = accepted and (covered or not decides)
+        if accepted:
+            for one in wanted:
+                self.take(*one)
+        self.accepted[record] = accepted
+        return accepted
+
+
+def _apply_block(whole: bool):
+    """Apply one block's sorted rows: values from earlier blocks, its own rows, then values to hand on."""
+
+    def said(rows: list[tuple]) -> pa.RecordBatch:
+        types = (pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.bool_())
+        names = ("block", "target", "inventory_id", "order_id", "topic", "partition", "offset", "value", "changed")
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stock, record, items, out, at = _Stock(whole), None, [], [], None
         for batch in batches:
-            columns = {name: batch.column(name).to_pylist() for name in (
-                *SEGMENT, "op", "quantity", "least", "most", "covered", "accepted", "alone", "settled")}
-            covered, settled = columns["covered"], columns["settled"]
-            opened: list[int] = []
-            balances: list[int] = []
-            for i, (key, number, op, q, least, most, known, accepted, alone, done) in enumerate(zip(*columns.values())):
-                if (key, number) != segment:
-                    segment, low, high, clean = (key, number), 0, 0, True
-                if done:
-                    continue
-                before, decided = low, True
-                if op <= OP_SET_LAST:
-                    low = high = q
-                elif op == OP_RELEASE:
-                    low, high, decided = low + least, high + most, least == most
-                elif op == OP_RESERVE:
-                    takes = accepted if whole else known
-                    if takes is None and high < q:
-                        takes = covered[i] = False
-                    elif takes is None and low >= q:
-                        covered[i] = True
-                        takes = True if alone else None
-                    if takes:
-                        low, high = low - q, high - q
-                    elif takes is None:
-                        # taken from a balance that covers it, or left, because of this item if it is alone
-                        left = min(high, q - 1) if alone else high
-                        low, high = min(low, max(low, q) - q), max(left, high - q)
-                    decided = takes is not None
-                if clean and decided:
-                    settled[i] = True
-                elif clean:
-                    clean = False
-                    opened.append(i)
-                    balances.append(before)
-            schema = batch.schema
-
-            def replaced(part: pa.RecordBatch, values: dict[str, list]) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(values[f.name], f.type) if f.name in values else part.column(f.name) for f in schema],
-                    schema=schema)
-
-            yield replaced(batch, {"covered": covered, "settled": settled})
-            if opened:
-                size = len(opened)
-                yield replaced(batch.take(pa.array(opened)), {
-                    "kind": [CARRIED_KIND] * size, "op": [OP_SET] * size, "quantity": balances,
-                    "covered": [None] * size, "settled": [False] * size, "decides": [False] * size})
-
-    return walk
-
-
-def _returned(rows: DataFrame) -> DataFrame:
-    """``least`` and ``most`` that each release gives back, and whether an open release needs the row.
-
-    A release gives back what its order took from the key and has not had back,
-    at most its quantity. What is left to give back is a running sum that
-    releases never take below zero, which makes it the sum less its lowest
-    value after any release so far.
-    """
-    owner = [F.coalesce("order_id", F.to_json("record")), F.col("inventory_id")]
-    so_far = Window.partitionBy(*owner).orderBy(*ORDER[1:]).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    release = (F.col("op") == OP_RELEASE)
-    q = F.col("quantity")
-    for name, open_takes in (("least", q < 0), ("most", q > 0)):
-        taken = F.when((F.col("op") == OP_RESERVE) & F.coalesce(F.col("accepted"), open_takes), q)
-        change = F.when(release, -q).otherwise(F.coalesce(taken, F.lit(0)))
-        rows = rows.withColumn("_sum", F.sum(change).over(so_far))
-        lowest = F.least(F.lit(0), F.coalesce(F.min(F.when(release, F.col("_sum"))).over(earlier), F.lit(0)))
-        rows = rows.withColumn(name, F.when(release, F.least(q, F.col("_sum") + q - lowest))).drop("_sum")
-    return rows.withColumn("needed", F.bool_or(release & ~F.col("settled")).over(Window.partitionBy(*owner)))
-
-
-def _decide(rows: DataFrame) -> DataFrame:
-    """Verdicts from the outcomes of each order record's items, as far as these allow."""
-    record = Window.partitionBy("record")
-    unsure = F.col("decides") & F.col("covered").isNull()
-    verdict = (F.when(F.bool_or(F.col("decides") & ~F.coalesce("covered", F.lit(True))).over(record), False)
-               .when(F.col("_open") == 0, True))
-    return (rows.withColumn("_open", F.count_if(unsure).over(record)).withColumn("_now", verdict)
-            .withColumn("new", F.col("accepted").isNull() & F.col("_now").isNotNull())
-            .withColumn("accepted", F.coalesce("accepted", "_now"))
-            .withColumn("alone", F.col("_open") == unsure.cast("int")).drop("_open", "_now"))
-
-
-def settle(rows: DataFrame, whole: bool) -> tuple[DataFrame, int]:
+            for (block, phase, target, kind, op, key, quantity, order, decides, *place) in zip(
+                    *(column.to_pylist() for column in batch.columns)):
+                place = tuple(place)
+                if items and (phase or kind != 1 or place != record):
+                    out.append((block, None, None, None, *record, int(stock.apply(record, items)), False))
+                    items = []
+                at = block
+                if phase == 0 and kind == 1:
+                    record = place
+                    items.append((op, key, quantity, order, decides))
+                elif phase == 0 and kind == RETURN_KIND:
+                    if stock.accepted.get(place):
+                        stock.add(key, quantity)
+                elif phase == 0:
+                    stock.balances[key] = quantity
+                else:
+                    values, name = ((stock.accepted, place) if place[2] is not None else
+                                    (stock.held, (order, key)) if order is not None else (stock.balances, key))
+                    if phase < 0:
+                        values[name] = quantity
+                    else:
+                        value = values.get(name, None if values is stock.balances else 0)
+                        value = None if value is None else int(value)
+                        out.append((block, target, key, order, *place, value, value != quantity))
+            if out:
+                yield said(out)
+                out = []
+        if items:
+            yield said([(at, None, None, None, *record, int(stock.apply(record, items)), False)])
+
+    return apply
+
+
+def _handed_on(rows: DataFrame) -> DataFrame:
+    """The values that blocks need from earlier ones, with a first guess of each."""
+    op, none = F.col("op"), F.lit(None)
+    place = F.struct(*ORDER[1:])
+    is_set = op <= OP_SET_LAST
+    by_block = Window.partitionBy("inventory_id").orderBy("block")
+    balances = (rows.groupBy("inventory_id", "block")
+                .agg(F.min_by(is_set, place).alias("_fresh"), F.max_by(F.when(is_set, F.col("quantity")), F.when(is_set, place)).alias("_set"))
+                .select("inventory_id", F.col("block").alias("target"), "_fresh", F.lag("block").over(by_block).alias("block"),
+                        F.last("_set", True).over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("value"))
+                .where("NOT _fresh AND block IS NOT NULL")
+                .select("block", "target", "inventory_id", none.alias("order_id"), *(none.alias(c) for c in _RECORD), "value"))
+
+    blocks = F.array_sort(F.collect_set("block"))
+    last = F.max(F.when(op == OP_RELEASE, F.col("block")))
+    steps = F.transform("_blocks", lambda b, i: F.struct(b.alias("block"), F.get("_blocks", i + 1).alias("target")))
+    held = (rows.where(op.isin(OP_RESERVE, OP_RELEASE) & (F.col("kind") == 1) & F.col("order_id").isNotNull())
+            .groupBy("order_id", "inventory_id").agg(blocks.alias("_blocks"), last.alias("_last"))
+            .where(F.col("_last") > F.col("_blocks")[0])
+            .select("order_id", "inventory_id", "_last", F.explode(steps).alias("_step")).where("_step.target <= _last")
+            .select("_step.*", "inventory_id", "order_id", *(none.alias(c) for c in _RECORD), F.lit(0).alias("value")))
+
+    back = F.col("kind") == RETURN_KIND
+    verdicts = (rows.where("kind <> 0").groupBy("record")
+                .agg(F.max(F.when(~back, F.col("block"))).alias("block"), F.collect_set(F.when(back, F.col("block"))).alias("_targets"))
+                .select("block", F.explode("_targets").alias("target"), "record").where("target > block")
+                .select("block", "target", none.alias("inventory_id"), none.alias("order_id"), "record.*", F.lit(0).alias("value")))
+    every = balances.unionByName(held).unionByName(verdicts).withColumn("changed", F.lit(True))
+    return every.to(rows.sparkSession.createDataFrame([], _SAID).schema)
+
+
+def settle(rows: DataFrame, whole: bool, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, int]:
     """``(record, accepted)`` for each order record, and the number of rounds.
 
     ``rows`` is fold input with two more columns: ``record``, the order record
     that a row belongs to, and ``decides``, whether an item that stock doesn't
     cover rejects its record. With ``whole``, an order takes either all its
-    items or nothing, an item on an unknown key rejects it, and releases give
-    back at most what their order still has. Without, each covered item is
-    taken whatever the verdict. Rows of :data:`RETURN_KIND` give their whole
-    quantity back if the record that they name is accepted.
+    items or nothing, and an item on an unknown key rejects it. Without, each
+    covered item is taken whatever the verdict. Releases give back at most what
+    their order still has. Rows of :data:`RETURN_KIND` give their whole quantity
+    back if the record that they name is accepted. ``rows`` is read twice.
     """
     fold.ship_by_value(__name__)
-    q, op = F.col("quantity"), F.col("op")
-    numbered = with_segments(rows.select(*ORDER, "op", q.cast("long").alias("quantity"), "order_id", "record", "decides")).drop("task")
-    segments = numbered.groupBy(*SEGMENT).agg(
-        F.sum(F.when(op == OP_RESERVE, F.greatest(q, F.lit(0)))).alias("asked"),
-        F.max(F.when(op <= OP_SET_LAST, q)).alias("stock"),
-        F.min(F.when(op.isin(OP_RESERVE, OP_RELEASE), q)).alias("lowest"))
-    # negative quantities add stock, so that the sums say nothing
-    short = (F.col("segment") > 0) & ((F.col("asked") > F.col("stock")) | (F.col("lowest") < 0)) & F.col("asked").isNotNull()
-    known = F.when(F.col("segment") == 0, not whole).otherwise(True)
-    start = (numbered.join(segments.select(*SEGMENT, F.coalesce(short, F.lit(False)).alias("short")), SEGMENT)
-             .where((op > OP_SET_LAST) | F.col("short"))
-             .withColumn("covered", F.when(op == OP_OTHER, False).when((op == OP_RELEASE) | ((op == OP_RESERVE) & ~F.col("short")), known))
-             .withColumn("settled", ~F.col("short")).drop("short")
-             .withColumn("accepted", F.lit(None).cast("boolean")))
-    rows = materialize(_decide(start))
-    new = F.col("new") & (op > OP_SET_LAST)
-    decided, rounds = [rows.where(new)], 0
-    while not rows.where("decides AND accepted IS NULL").isEmpty():
+    n = max(1, -(-rows.count() // block_rows))
+    rows = materialize(rows.select(*ORDER, "op", F.col("quantity").cast("long").alias("quantity"), "order_id", "record", "decides")
+                       .repartitionByRange(n, *ORDER[1:-1]).withColumn("block", F.spark_partition_id()))
+    own = rows.select("block", F.lit(0).alias("phase"), F.lit(None).cast("int").alias("target"), "kind", "op", "inventory_id",
+                      "quantity", "order_id", "decides", *(F.col("record")[c].alias(f"_{c}") for c in _RECORD), *ORDER[1:2], *ORDER[3:])
+    todo = list(range(n))
+    latest, rounds = [(materialize(_handed_on(rows)), set(todo))], 0
+
+    def now(condition: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [one.where(condition).where(F.col("block").isin(list(of))) for one, of in latest])
+
+    def values(phase: int) -> DataFrame:
+        """Values that blocks open with (-1) or hand on (1)."""
+        block = F.col("target" if phase < 0 else "block")
+        return now("target IS NOT NULL").where(block.isin(todo)).select(
+            block.alias("block"), F.lit(phase).alias("phase"), "target", "inventory_id", F.col("value").alias("quantity"), "order_id",
+            *(F.col(c).alias(f"_{c}") for c in _RECORD))
+
+    while todo:
         rounds += 1
-        if whole:
-            rows = _returned(rows)
-        else:
-            rows = rows.withColumn("needed", F.lit(False))
-        back = F.col("kind") == RETURN_KIND
-        for name, if_open in (("least", F.least(q, F.lit(0))), ("most", F.greatest(q, F.lit(0)))):
-            rows = rows.withColumn(name, F.when(back, F.when(F.col("accepted"), q).when(~F.col("accepted"), 0).otherwise(if_open))
-                                   .otherwise(F.col(name) if whole else F.lit(0)))
-        rows = (rows.where(~F.col("settled") | F.col("needed") | (F.col("decides") & F.col("accepted").isNull()))
-                .drop("needed", "new").repartition(*SEGMENT).sortWithinPartitions(*SEGMENT, *ORDER[1:]))
-        if not whole:
-            rows = rows.withColumn("alone", F.lit(True))
-        rows = materialize(_decide(rows.mapInArrow(_bounds(whole), rows.schema).drop("least", "most")))
-        decided.append(rows.where(new))
-    every = reduce(DataFrame.unionByName, [d.select("record", "accepted") for d in decided])
-    return every.distinct(), rounds
+        task = F.array_position(F.array(*map(F.lit, todo)), F.col("block")).cast("int") - 1
+        given = own.where(F.col("block").isin(todo))
+        for phase in (-1, 1):
+            given = given.unionByName(values(phase), allowMissingColumns=True)
+        given = given.repartitionById(len(todo), task).sortWithinPartitions("phase", *ORDER[1:]).drop(ORDER[1], *ORDER[3:])
+        said = materialize(given.mapInArrow(_apply_block(whole), _SAID))
+        latest = [(one, of - set(todo)) for one, of in latest if of - set(todo)] + [(said, set(todo))]
+        todo = sorted(r.target for r in said.where("changed").select("target").distinct().collect())
+    decided = now("target IS NULL").groupBy(F.struct(*_RECORD).alias("record")).agg(F.min("value").alias("value"))
+    return decided.select("record", (F.col("value") == 1).alias("accepted")), rounds

@@ -16,7 +16,7 @@ validation service:
 
 Records apply one after another, so an order takes either all its items or
 nothing. Returns couple stock keys through orders, so one per-key fold cannot
-decide them; :mod:`stockroom.operators.contested` does, from bounds.
+decide them; :mod:`stockroom.operators.contested` does, by blocks of time.
 """
 
 from __future__ import annotations
@@ -90,10 +90,9 @@ def strict_fold(stock: DataFrame, items: DataFrame, outcome,
 def strict_order_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """One row per order record that is not a redelivery, with its strict verdict."""
     ev, inv = feeds(spark, base)
-    items = materialize(merged_items(ev))
-    verdicts, _ = contested.settle(_fold_rows(decode.stock_changes(inv), items), whole=True)
-    reaching = F.col("event_type").isNull() | ~F.col("event_type").isin(*vocab.TERMINAL_EVENTS)
-    orders = items.where((F.col("aggregate_type") == "orders") & reaching).groupBy(*RECORD).agg(
+    rows = materialize(_fold_rows(decode.stock_changes(inv), merged_items(ev)))
+    verdicts, _ = contested.settle(rows, whole=True)
+    orders = rows.where((F.col("kind") == 1) & (F.col("aggregate_type") == "orders")).groupBy(*RECORD).agg(
         F.first("order_id").alias("order_id"), F.first("total_items").alias("total_items"))
     return orders.withColumn("record", F.struct(*RECORD)).join(verdicts, "record").select(
         *RECORD, "order_id", F.col("total_items").cast("int").alias("total_items"),

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from stockroom.operators import decode, fold
+from stockroom.operators import contested, decode, fold
 from stockroom.operators.fold import step
 from stockroom.plans import strict, validation
 
@@ -157,3 +157,33 @@ def test_strict_lifecycle_matches_sequential_orders(spark, sf001):
     from stockroom.plans.stock_reports import final_balances
     folded, _, _ = strict.strict_fold(stock, items, ends_in_digit)
     assert {r.inventory_id: r.balance for r in final_balances(folded).collect()} == want_bal
+
+
+def test_orders_that_wait_for_each_other_take_few_rounds(spark):
+    """Each order needs the last unit of two keys, the first of which the order before may have taken."""
+    import datetime as dt
+    at, n = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), 60
+    stock = spark.createDataFrame([("inventory.events", 0, i, f"k{i:02}", 1, at, "false") for i in range(n + 1)],
+                                  "topic string, partition int, offset long, inventory_id string, quantity int, event_ts timestamp, snapshot string")
+    items = spark.createDataFrame([("orders.events", 0, i, pos, at + dt.timedelta(minutes=i + 1), "create-order", "orders", f"o{i}", f"k{i + pos:02}", 1, 2)
+                                   for i in range(n) for pos in (0, 1)],
+                                  "topic string, partition int, offset long, item_pos int, event_ts timestamp, event_type string, "
+                                  "aggregate_type string, order_id string, inventory_id string, quantity int, total_items int")
+    rows = strict._fold_rows(stock, items)
+    want = {i: i % 2 == 0 for i in range(n)}
+    verdicts, rounds = contested.settle(rows, whole=True)
+    assert {r.record.offset: r.accepted for r in verdicts.collect()} == want
+    assert rounds == 1
+    verdicts, rounds = contested.settle(rows, whole=True, block_rows=60)
+    assert {r.record.offset: r.accepted for r in verdicts.collect()} == want
+    assert 1 < rounds <= 5
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_verdicts_do_not_depend_on_the_blocks(spark, sf0001, whole):
+    ev, inv = validation.feeds(spark, sf0001)
+    rows = strict._fold_rows(decode.stock_changes(inv), strict.merged_items(ev))
+    rows = rows.unionByName(strict._returns(rows, lambda order: order.endswith("1"), 3_600_000_000)).localCheckpoint()
+    one, many = (contested.settle(rows, whole, size) for size in (10**6, 200))
+    assert one[1] == 1 < many[1]
+    assert {tuple(r.record): r.accepted for r in one[0].collect()} == {tuple(r.record): r.accepted for r in many[0].collect()}
