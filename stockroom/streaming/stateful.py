@@ -1,21 +1,20 @@
-"""Keyed state for order assembly.
+"""Order assembly from items that may arrive in different micro-batches.
 
-``OrderAssembler`` is keyed by the order record (topic,
-partition, offset); it passes every fold row through and emits one verdict
-when the record's last item arrives, then clears its state. Incomplete
-records wait without limit unless an expiry is given.
+What has arrived of an incomplete record (topic, partition, offset) waits in a
+table until its last item is there. A micro-batch sums up its own items first
+and then looks up only the records that it touches, so its cost follows its own
+size. Incomplete records wait without limit unless an expiry is given.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from stockroom.functions import vocab
+from stockroom.operators.verdicts import RECORD, item_map_json
+from stockroom.streaming.io import ChangeTable
 
 FOLD_OUT = T.StructType([
     T.StructField("inventory_id", T.StringType()),
@@ -34,135 +33,54 @@ FOLD_OUT = T.StructType([
     T.StructField("balance_after", T.LongType()),
 ])
 
-ASSEMBLED_OUT = T.StructType(list(FOLD_OUT.fields) + [
-    T.StructField("rec_type", T.StringType()),
-    T.StructField("rejected_items", T.IntegerType()),
-    T.StructField("verdict", T.StringType()),
-    T.StructField("order_items", T.StringType()),
-])
-
-PROGRESS_STATE = T.StructType([
-    T.StructField("seen", T.IntegerType()),
-    T.StructField("rejected_items", T.IntegerType()),
-    T.StructField("rejects_before_last", T.BooleanType()),
-])
-ITEM_STATE = T.StructType([
-    T.StructField("inventory_id", T.StringType()),
-    T.StructField("item_pos", T.IntegerType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("total_items", T.IntegerType()),
-    T.StructField("event_ts", T.TimestampType()),
-])
-
-
-def _item_map(entries: list[tuple[str, int, int]]) -> str:
-    last: dict[str, tuple[int, int]] = {}
-    for inv, pos, qty in entries:
-        if inv not in last or pos >= last[inv][0]:
-            last[inv] = (pos, qty)
-    body = ",".join(f'"{_json_escape(k)}":{last[k][1]}' for k in sorted(last))
-    return "{" + body + "}"
-
-
-def _json_escape(s: str) -> str:
-    import json
-    return json.dumps(s)[1:-1]
-
-
-class OrderAssembler(StatefulProcessor):
-    """Per order record: emit the verdict once its last item has arrived.
-
-    Only items of records whose aggregate type is ``orders`` are assembled.
-    With ``pass_through`` every input row is also emitted as a fold row.
-    With ``expiry_ms``, state of an incomplete record expires after that
-    long without new items.
-    """
-
-    def __init__(self, expiry_ms: int | None = None, pass_through: bool = False):
-        self.expiry_ms = expiry_ms
-        self.pass_through = pass_through
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.progress = handle.getValueState("progress", PROGRESS_STATE, self.expiry_ms)
-        self.items = handle.getListState("items", ITEM_STATE, self.expiry_ms)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
-                        ) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        frames = []
-        if self.pass_through:
-            out = batch.copy()
-            out["rec_type"] = "fold"
-            out["rejected_items"] = pd.array([None] * len(out), dtype="Int32")
-            out["verdict"] = None
-            out["order_items"] = None
-            frames.append(out)
-        items = batch[(batch["kind"] == 1) & (batch["aggregate_type"] == "orders")]
-        if len(items):
-            total = int(items["total_items"].iloc[0])
-            if len(items) >= total and not self.progress.exists():
-                # The whole record arrived at once: no state to keep.
-                rejected = int((items["status"] == "REJECTED").sum())
-                rej_before = bool(((items["status"] == "REJECTED")
-                                   & (items["item_pos"] < total - 1)).any())
-                frames.append(self._verdict(
-                    key, items["order_id"].iloc[0], total, items["event_ts"].iloc[0], rejected,
-                    rej_before, list(zip(items["inventory_id"], items["item_pos"].astype(int),
-                                         items["quantity"].astype(int)))))
-                items = items.iloc[0:0]
-        if len(items):
-            if self.progress.exists():
-                seen, rejected, rej_before = self.progress.get()
-            else:
-                seen, rejected, rej_before = 0, 0, False
-            for r in items.itertuples(index=False):
-                seen += 1
-                if r.status == "REJECTED":
-                    rejected += 1
-                    if int(r.item_pos) < int(r.total_items) - 1:
-                        rej_before = True
-                self.items.appendValue((r.inventory_id, int(r.item_pos), int(r.quantity),
-                                        r.order_id, int(r.total_items), r.event_ts))
-            total = int(items["total_items"].iloc[0])
-            if seen >= total:
-                stored = list(self.items.get())
-                first = stored[0]
-                frames.append(self._verdict(key, first[3], first[4], first[5], rejected,
-                                            rej_before, [(s[0], s[1], s[2]) for s in stored]))
-                self.progress.clear()
-                self.items.clear()
-            else:
-                self.progress.update((seen, rejected, rej_before))
-        if len(frames) == 1:
-            yield frames[0][ASSEMBLED_OUT.fieldNames()]
-        elif frames:
-            yield pd.concat([f.astype(object) for f in frames],
-                            ignore_index=True)[ASSEMBLED_OUT.fieldNames()]
+#: Items of a record so far; ``seen`` is null once its verdict is out.
+_PROGRESS = ("order_id string, total_items int, event_ts timestamp, seen long, rejected_items long, rejects boolean, "
+             "entries array<struct<inventory_id:string,item_pos:int,quantity:int>>, touched timestamp")
+_WAITS = "seen IS NOT NULL"
 
-    @staticmethod
-    def _verdict(key, order_id, total, event_ts, rejected, rej_before, entries) -> pd.DataFrame:
-        verdict = pd.DataFrame([{
-            **{c: None for c in FOLD_OUT.fieldNames()},
-            "topic": key[0], "partition": int(key[1]), "offset": int(key[2]),
-            "order_id": order_id, "total_items": int(total), "event_ts": event_ts,
-            "rec_type": "verdict", "rejected_items": int(rejected),
-            "verdict": "REJECTED" if rej_before else "ACCEPTED",
-            "order_items": _item_map(entries),
-        }])
-        return verdict.astype({"rejected_items": "Int32"})
 
-    def close(self) -> None:
-        pass
+def waiting_records(out: str) -> ChangeTable:
+    """Incomplete records below ``out``; those with a verdict leave the table when it is next written whole."""
+    return ChangeTable(f"{out}/waiting", RECORD, f"topic string, partition int, offset long, {_PROGRESS}", keep=_WAITS)
 
 
-def prepare(spark: SparkSession) -> None:
-    """Make ``spark`` ready for the processors.
+def add_items(items: DataFrame, waiting: DataFrame, expiry_ms: int | None = None) -> DataFrame:
+    """Progress of the records that ``items`` (fold rows) belong to, going on from the ``waiting`` ones.
 
-    Keyed Python state needs the RocksDB state store, whatever the session was
-    built with; queries take the setting when they start. The processor goes
-    to Python workers by value.
+    ``complete`` says whether all items are there, ``waited`` whether some had
+    come before. With ``expiry_ms``, what came before is forgotten if no item
+    followed for that long.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rejected = F.col("status") == vocab.REJECTED
+    new = items.groupBy(*RECORD).agg(
+        F.first("order_id").alias("order_id"), F.first("total_items").alias("total_items"), F.first("event_ts").alias("event_ts"),
+        F.count(F.lit(1)).alias("seen"), F.count_if(rejected).alias("rejected_items"),
+        F.coalesce(F.bool_or(rejected & (F.col("item_pos") < F.col("total_items") - 1)), F.lit(False)).alias("rejects"),
+        F.collect_list(F.struct("inventory_id", "item_pos", "quantity")).alias("entries"))
+    waiting = waiting.where(_WAITS)
+    if expiry_ms:
+        waiting = waiting.where(F.col("touched") > F.timestamp_add("MILLISECOND", F.lit(-expiry_ms), F.current_timestamp()))
+    before = waiting.select(*RECORD, F.struct("order_id", "total_items", "event_ts", "seen", "rejected_items", "rejects", "entries").alias("_b"))
+    both = new.join(before, RECORD, "left")
+    had = F.col("_b").isNotNull()
+    return both.select(
+        *RECORD, *(F.when(had, F.col("_b")[c]).otherwise(F.col(c)).alias(c) for c in ("order_id", "total_items", "event_ts")),
+        *((F.col(c) + F.coalesce(F.col("_b")[c], F.lit(0))).alias(c) for c in ("seen", "rejected_items")),
+        (F.col("rejects") | F.coalesce("_b.rejects", F.lit(False))).alias("rejects"),
+        F.when(had, F.concat("_b.entries", "entries")).otherwise(F.col("entries")).alias("entries"),
+        F.current_timestamp().alias("touched"), had.alias("waited")).withColumn("complete", F.col("seen") >= F.col("total_items"))
+
+
+def assembled_verdicts(progress: DataFrame) -> DataFrame:
+    """One verdict for each record that :func:`add_items` found complete."""
+    return progress.where("complete").select(
+        *RECORD, "order_id", "total_items", "event_ts", F.col("rejected_items").cast("int").alias("rejected_items"),
+        F.when(F.col("rejects"), vocab.REJECTED).otherwise(vocab.ACCEPTED).alias("verdict"),
+        item_map_json(F.col("entries")).alias("order_items"))
+
+
+def still_waiting(progress: DataFrame) -> DataFrame:
+    """Changes to the table of waiting records: incomplete ones, and those that need not wait any more."""
+    return progress.where("NOT complete OR waited").select(*RECORD, *(
+        F.when(~F.col("complete"), F.col(c)).alias(c)
+        for c in ("order_id", "total_items", "event_ts", "seen", "rejected_items", "rejects", "entries", "touched")))

@@ -69,6 +69,26 @@ def test_assembly_stream_equals_batch_verdicts(spark, sf0001, scratch):
     assert rows(got) == rows(validation.order_verdicts(spark, sf0001))
 
 
+def test_assembly_keeps_only_incomplete_records(spark, scratch):
+    from stockroom.streaming import stateful
+    schema = stateful.FOLD_OUT
+
+    def item(offset, pos, total, status):
+        return ("k%d" % pos, 1, "orders.events", 0, offset, pos, None, "create-order", f"o{offset}", 2, "orders", total, status, 0)
+
+    def run(*items):
+        spark.createDataFrame(items, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/fold")
+        got = jobs.run_assemble_orders(spark, f"{scratch}/fold", f"{scratch}/out", f"{scratch}/ck")
+        left = stateful.waiting_records(f"{scratch}/out").read(spark).where("seen IS NOT NULL")
+        return {r.offset: (r.status, r.rejected_items) for r in got.collect()}, {r.offset: r.seen for r in left.collect()}
+
+    assert run(item(1, 0, 2, "REJECTED"), item(2, 0, 1, "REJECTED"), item(3, 2, 3, "ACCEPTED")) == ({2: ("ACCEPTED", 1)}, {1: 1, 3: 1})
+    assert run(item(1, 1, 2, "ACCEPTED"), item(3, 0, 3, "ACCEPTED")) == ({1: ("REJECTED", 1), 2: ("ACCEPTED", 1)}, {3: 2})
+    assert run(item(3, 1, 3, "ACCEPTED"))[0][3] == ("ACCEPTED", 0)
+    maps = {r.offset: r.order_items for r in spark.read.parquet(f"{scratch}/out/verdicts").collect()}
+    assert maps[3] == '{"k0":2,"k1":2,"k2":2}'
+
+
 def test_decoding_streams_equal_batch(spark, sf0001, scratch):
     ev, inv = staged_feeds(sf0001, scratch, parts=3)
     move_in(inv, f"{scratch}/src/inv")
