@@ -9,7 +9,7 @@ item map at the start of the next slice, before any other row of that slice.
 
 What an order would give back, and when, is known beforehand; whether it does
 depends on its verdict, and so on the balances that earlier returns left.
-:mod:`stockroom.operators.contested` decides this from bounds, and then one
+:mod:`stockroom.operators.contested` decides this by blocks of time, and then one
 ordinary fold with the returns that take place gives every outcome. Balances
 are carried from slice to slice by the fold itself, and releases left after
 the last slice are applied at its end.
