@@ -8,10 +8,11 @@ that the records before it left.
 So time is cut into *blocks* of about equally many rows. A task applies the
 records of one block one after another, on all stock keys. It starts from the
 balances that the blocks before leave. At first, these are guessed: a key has
-what it was last set to. Then every block whose opening balances turn out
-different is worked through again, until none is. The first block is right at
-once, and each further round makes at least one more block final. Usually a few
-rounds do, because every stock change of a key ends the effect of a wrong guess.
+what it was last set to. A block also says between which opening balances all its
+decisions stay the same. Within them it only passes a difference on, so one sum
+over the blocks corrects all balances, and just the blocks that would decide
+otherwise are worked through again, until none is. The first block is right at
+once, and each further round makes at least one more block final.
 
 Besides balances, a block hands on what an order still holds of a key, where a
 later block has a release of it, and verdicts that decide about later returns.
@@ -29,16 +30,18 @@ from pyspark.sql import functions as F
 from stockroom.operators import fold
 from stockroom.operators.fold import OP_RELEASE, OP_RESERVE, OP_SET_LAST, ORDER
 from stockroom.operators.ordered import running
-from stockroom.session import materialize
+from stockroom.session import materialize, store
 
 #: Rows that return what an order took, once it has failed, have this kind.
 RETURN_KIND = -1
 SEGMENT = ["inventory_id", "segment"]
 #: Rows that one task applies in order, about.
-BLOCK_ROWS = 150_000
-#: What a block says: a record's verdict, or with a ``target``, a value for that later block.
+BLOCK_ROWS = 1_000_000
+#: What a block says: a record's verdict, or with a ``target``, a value for that later block. A balance
+#: comes with the opening balance that it builds on. With itself as the target, a block says from ``low``
+#: to ``high`` (null: any) which opening balances lead to the same decisions.
 _SAID = ("block int, target int, inventory_id string, order_id string, topic string, partition int, offset long, "
-         "value long, changed boolean")
+         "value long, changed boolean, opening long, low long, high long")
 _RECORD = ["topic", "partition", "offset"]
 
 
@@ -55,6 +58,26 @@ class _Stock:
         self.balances: dict = {}
         self.held: dict = {}
         self.accepted: dict = {}
+        self.openings: dict = {}  # key: opening balance, and how much less or more of it changes no decision
+        self.unset: dict = {}  # those of keys without a stock change so far
+
+    def open(self, key, balance: int | None) -> None:
+        self.balances[key] = balance
+        if balance is not None:
+            self.openings[key] = self.unset[key] = [balance, None, None]
+
+    def set(self, key, quantity: int) -> None:
+        self.balances[key] = quantity
+        self.unset.pop(key, None)
+
+    def covers(self, key, quantity: int) -> bool:
+        spare = self.balances[key] - quantity
+        opening = self.unset.get(key)
+        if opening is not None:
+            side, room = (1, spare) if spare >= 0 else (2, -spare - 1)
+            if opening[side] is None or room < opening[side]:
+                opening[side] = room
+        return spare >= 0
 
     def add(self, key, quantity: int) -> None:
         if self.balances.get(key) is not None:
@@ -78,7 +101,7 @@ class _Stock:
             elif op != OP_RESERVE:
                 covered = False
             elif balance is not None:
-                covered = balance >= quantity
+                covered = self.covers(key, quantity)
                 if covered and self.whole:
                     wanted.append((owner, key, quantity))
                 elif covered:
@@ -95,8 +118,10 @@ def _apply_block(whole: bool):
     """Apply one block's sorted rows: values from earlier blocks, its own rows, then values to hand on."""
 
     def said(rows: list[tuple]) -> pa.RecordBatch:
-        types = (pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.bool_())
-        names = ("block", "target", "inventory_id", "order_id", "topic", "partition", "offset", "value", "changed")
+        types = (pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(),
+                 pa.int64(), pa.int64(), pa.int64())
+        names = ("block", "target", "inventory_id", "order_id", "topic", "partition", "offset", "value", "changed",
+                 "opening", "low", "high")
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +131,7 @@ def _apply_block(whole: bool):
                     *(column.to_pylist() for column in batch.columns)):
                 place = tuple(place)
                 if items and (phase or kind != 1 or place != record):
-                    out.append((block, None, None, None, *record, int(stock.apply(record, items)), False))
+                    out.append((block, None, None, None, *record, int(stock.apply(record, items)), False, None, None, None))
                     items = []
                 at = block
                 if phase == 0 and kind == 1:
@@ -116,21 +141,29 @@ def _apply_block(whole: bool):
                     if stock.accepted.get(place):
                         stock.add(key, quantity)
                 elif phase == 0:
-                    stock.balances[key] = quantity
+                    stock.set(key, quantity)
+                elif place[2] is None and order is None:
+                    if phase < 0:
+                        stock.open(key, quantity)
+                    else:
+                        out.append((block, target, key, None, *place, stock.balances.get(key), False,
+                                    stock.unset.get(key, (None,))[0], None, None))
                 else:
-                    values, name = ((stock.accepted, place) if place[2] is not None else
-                                    (stock.held, (order, key)) if order is not None else (stock.balances, key))
+                    values, name = (stock.accepted, place) if place[2] is not None else (stock.held, (order, key))
                     if phase < 0:
                         values[name] = quantity
                     else:
-                        value = values.get(name, None if values is stock.balances else 0)
-                        value = None if value is None else int(value)
-                        out.append((block, target, key, order, *place, value, value != quantity))
+                        value = int(values.get(name, 0))
+                        out.append((block, target, key, order, *place, value, value != quantity, None, None, None))
             if out:
                 yield said(out)
                 out = []
+        out = [(at, at, key, None, None, None, None, None, False, opening, None if less is None else opening - less,
+                None if more is None else opening + more) for key, (opening, less, more) in stock.openings.items()]
         if items:
-            yield said([(at, None, None, None, *record, int(stock.apply(record, items)), False)])
+            out.append((at, None, None, None, *record, int(stock.apply(record, items)), False, None, None, None))
+        if out:
+            yield said(out)
 
     return apply
 
@@ -162,10 +195,21 @@ def _handed_on(rows: DataFrame) -> DataFrame:
                 .agg(F.max(F.when(~back, F.col("block"))).alias("block"), F.collect_set(F.when(back, F.col("block"))).alias("_targets"))
                 .select("block", F.explode("_targets").alias("target"), "record").where("target > block")
                 .select("block", "target", none.alias("inventory_id"), none.alias("order_id"), "record.*", F.lit(0).alias("value")))
-    every = balances.unionByName(held).unionByName(verdicts).withColumn("changed", F.lit(True))
+    every = balances.unionByName(held).unionByName(verdicts).withColumns(
+        {"changed": F.lit(True)} | {c: none for c in ("opening", "low", "high")})
     return every.to(rows.sparkSession.createDataFrame([], _SAID).schema)
 
 
+def _corrected(balances: DataFrame) -> DataFrame:
+    """Balances handed on, with ``value`` as it is once every block starts from what the one before leaves."""
+    by_block = Window.partitionBy("inventory_id").orderBy("block")
+    chain = Window.partitionBy("inventory_id", "_chain").orderBy("block")
+    off = F.when(F.col("opening").isNotNull(), F.col("_before") - F.col("opening")).otherwise(0)
+    return (balances.withColumn("_before", F.lag("value").over(by_block))
+            .withColumn("_chain", F.count_if(F.col("opening").isNull()).over(by_block))
+            .withColumn("value", F.col("value") + F.sum(off).over(chain)).drop("_before", "_chain"))
+
+
 def settle(rows: DataFrame, whole: bool, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, int]:
     """``(record, accepted)`` for each order record, and the number of rounds.
 
@@ -179,20 +223,23 @@ def settle(rows: DataFrame, whole: bool, block_rows: int = BLOCK_ROWS) -> tuple[
     """
     fold.ship_by_value(__name__)
     n = max(1, -(-rows.count() // block_rows))
-    rows = materialize(rows.select(*ORDER, "op", F.col("quantity").cast("long").alias("quantity"), "order_id", "record", "decides")
-                       .repartitionByRange(n, *ORDER[1:-1]).withColumn("block", F.spark_partition_id()))
+    rows = store(rows.select(*ORDER, "op", F.col("quantity").cast("long").alias("quantity"), "order_id", "record", "decides")
+                 .repartitionByRange(n, *ORDER[1:-1]).withColumn("block", F.spark_partition_id()), "blocks", "block")
     own = rows.select("block", F.lit(0).alias("phase"), F.lit(None).cast("int").alias("target"), "kind", "op", "inventory_id",
                       "quantity", "order_id", "decides", *(F.col("record")[c].alias(f"_{c}") for c in _RECORD), *ORDER[1:2], *ORDER[3:])
     todo = list(range(n))
     latest, rounds = [(materialize(_handed_on(rows)), set(todo))], 0
+    is_balance = "target > block AND order_id IS NULL AND topic IS NULL"
 
     def now(condition: str) -> DataFrame:
         return reduce(DataFrame.unionByName, [one.where(condition).where(F.col("block").isin(list(of))) for one, of in latest])
 
+    balances = now(is_balance)
+
     def values(phase: int) -> DataFrame:
         """Values that blocks open with (-1) or hand on (1)."""
         block = F.col("target" if phase < 0 else "block")
-        return now("target IS NOT NULL").where(block.isin(todo)).select(
+        return balances.unionByName(now(f"target > block AND NOT ({is_balance})")).where(block.isin(todo)).select(
             block.alias("block"), F.lit(phase).alias("phase"), "target", "inventory_id", F.col("value").alias("quantity"), "order_id",
             *(F.col(c).alias(f"_{c}") for c in _RECORD))
 
@@ -205,6 +252,9 @@ def settle(rows: DataFrame, whole: bool, block_rows: int = BLOCK_ROWS) -> tuple[
         given = given.repartitionById(len(todo), task).sortWithinPartitions("phase", *ORDER[1:]).drop(ORDER[1], *ORDER[3:])
         said = materialize(given.mapInArrow(_apply_block(whole), _SAID))
         latest = [(one, of - set(todo)) for one, of in latest if of - set(todo)] + [(said, set(todo))]
-        todo = sorted(r.target for r in said.where("changed").select("target").distinct().collect())
+        balances = materialize(_corrected(now(is_balance)))
+        same = now("target = block").select("target", "inventory_id", "low", "high")
+        moved = balances.select("target", "inventory_id", "value").join(same, ["target", "inventory_id"]).where("value < low OR value > high")
+        todo = sorted(r.target for r in said.where("changed").select("target").union(moved.select("target")).distinct().collect())
     decided = now("target IS NULL").groupBy(F.struct(*_RECORD).alias("record")).agg(F.min("value").alias("value"))
     return decided.select("record", (F.col("value") == 1).alias("accepted")), rounds

@@ -31,7 +31,7 @@ from stockroom.operators import contested, decode, fold
 from stockroom.plans.events import first_deliveries
 from stockroom.plans.fulfilment import slice_start
 from stockroom.plans.validation import feeds
-from stockroom.session import materialize
+from stockroom.session import materialize, store
 
 RECORD = ["topic", "partition", "offset"]
 
@@ -90,7 +90,7 @@ def strict_fold(stock: DataFrame, items: DataFrame, outcome,
 def strict_order_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """One row per order record that is not a redelivery, with its strict verdict."""
     ev, inv = feeds(spark, base)
-    rows = materialize(_fold_rows(decode.stock_changes(inv), merged_items(ev)))
+    rows = store(_fold_rows(decode.stock_changes(inv), merged_items(ev)), "strict-rows")
     verdicts, _ = contested.settle(rows, whole=True)
     orders = rows.where((F.col("kind") == 1) & (F.col("aggregate_type") == "orders")).groupBy(*RECORD).agg(
         F.first("order_id").alias("order_id"), F.first("total_items").alias("total_items"))

@@ -179,6 +179,23 @@ def test_orders_that_wait_for_each_other_take_few_rounds(spark):
     assert 1 < rounds <= 5
 
 
+def test_stock_that_many_blocks_draw_on_takes_few_rounds(spark):
+    """Orders take one unit each of a key that never gets new stock, over twelve blocks of time."""
+    import datetime
+
+    at, n, units = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc), 120, 95
+    place = "topic string, partition int, offset long, "
+    stock = spark.createDataFrame([("inventory.events", 0, 0, "k", units, at, "false")],
+                                  place + "inventory_id string, quantity int, event_ts timestamp, snapshot string")
+    items = spark.createDataFrame([("orders.events", 0, i, 0, at + datetime.timedelta(minutes=i + 1), "create-order", "orders", f"o{i}", "k", 1, 1)
+                                   for i in range(n)],
+                                  place + "item_pos int, event_ts timestamp, event_type string, aggregate_type string, "
+                                  "order_id string, inventory_id string, quantity int, total_items int")
+    verdicts, rounds = contested.settle(strict._fold_rows(stock, items), whole=True, block_rows=10)
+    assert {r.record.offset: r.accepted for r in verdicts.collect()} == {i: i < units for i in range(n)}
+    assert rounds <= 4
+
+
 @pytest.mark.parametrize("whole", [True, False])
 def test_verdicts_do_not_depend_on_the_blocks(spark, sf0001, whole):
     ev, inv = validation.feeds(spark, sf0001)
