@@ -12,7 +12,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -181,8 +181,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
      .write.parquet(path))
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start, ids)`` from a store; ``start`` counts the ids of all documents before."""
+def _decoded(spark: SparkSession, path: str, columns: str, of: Callable[[np.ndarray, np.ndarray], dict]) -> DataFrame:
+    """``(doc_id, start)`` of a store and the ``columns`` that ``of`` makes from a block's ids and its documents' ends."""
     stored = spark.read.parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (stored.groupBy("shard").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("size"))
@@ -194,20 +194,28 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for r in batch.itertuples(index=False):
                 grammar = Grammar(r.base, _unpack(r.rules).reshape(-1, 2), _unpack(r.lengths).astype(np.int64), _unpack(r.sequence))
                 ends = np.cumsum(r.sizes)
-                yield pd.DataFrame({"doc_id": pd.Series(r.doc_ids, dtype=object), "start": r.shard_start + r.offset + ends - r.sizes,
-                                    "ids": np.split(grammar.expand(), ends[:-1])})
+                yield pd.DataFrame({"doc_id": pd.Series(r.doc_ids, dtype=object), "start": r.shard_start + r.offset + ends - r.sizes}
+                                   | of(grammar.expand(), ends))
+
+    return stored.join(F.broadcast(shards), "shard").mapInPandas(decode, f"doc_id {id_type}, start long, {columns}")
+
 
-    return stored.join(F.broadcast(shards), "shard").mapInPandas(decode, f"doc_id {id_type}, start long, ids array<int>")
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """``(doc_id, start, ids)`` from a store; ``start`` counts the ids of all documents before."""
+    return _decoded(spark, path, "ids array<int>", lambda ids, ends: {"ids": np.split(ids, ends[:-1])})
 
 
-def token_index(stored: DataFrame) -> DataFrame:
-    """``ids`` of :func:`read_tokens` as their number and checksum (little-endian, 32 bits each)."""
+def token_index(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_tokens`, with the ids' number and checksum (little-endian, 32 bits each) in their place.
+
+    Both are taken where the ids are decoded, so the ids themselves never leave that task's Python worker.
+    """
 
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(i, "<u4").tobytes()) for i in ids], dtype="int64")
+    def summary(ids: np.ndarray, ends: np.ndarray) -> dict:
+        return {"n_tokens": np.diff(ends, prepend=0),
+                "ids_crc32": [zlib.crc32(one.tobytes()) for one in np.split(ids.astype("<u4"), ends[:-1])]}
 
-    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return _decoded(spark, path, "n_tokens long, ids_crc32 long", summary)
 
 
 def tokenize(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -215,7 +223,7 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     and return the index read back from it."""
     path = job_dir(docs.sparkSession, "token-store")
     write_tokens(docs, path, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return token_index(read_tokens(docs.sparkSession, path))
+    return token_index(docs.sparkSession, path)
 
 
 def corpus_tokens(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:

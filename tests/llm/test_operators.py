@@ -211,6 +211,15 @@ def test_token_store_round_trip(docs, nothing):
     assert named == sorted(named) and tokens.tokenize(nothing).count() == 0
 
 
+def test_token_index_sums_up_ids_where_they_are_decoded(spark, docs, scratch):
+    path = f"{scratch}/token-index"
+    tokens.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    index = tokens.token_index(spark, path)
+    assert "EvalPython" not in index._jdf.queryExecution().toString()
+    want = [(r.start, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in tokens.read_tokens(spark, path).collect()]
+    assert sorted((r.start, r.n_tokens, r.ids_crc32) for r in index.collect()) == sorted(want)
+
+
 @pytest.mark.parametrize("text", ["a  b", " a", "a ", "\n\n x", "it's  'll 's", "x <|endoftext|> y", "a  b", "x\n y\r\n z", "² Ⅷ é.b"])
 def test_words_encode_like_the_whole_text(text):
     own = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
