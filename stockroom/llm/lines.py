@@ -4,21 +4,26 @@ If two lines differ by at most ``k`` edits and one of them is cut into ``k + 1``
 segments, some segment stands unchanged in the other, near its old place. So
 segments are indexed by line length and number, a line looks up only the
 substrings that can be such a segment, and only lines that meet there are
-compared.
+compared. Where many lines have one segment, they are not compared in pairs but
+linked through the frames they share (:mod:`stockroom.llm.gaps`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.components import connected_components
+from stockroom.llm.gaps import GAPS, frame_links
 from stockroom.llm.text import read_corpus
+from stockroom.session import materialize
 
 #: Edits (insertions, deletions, substitutions of a character) between near-equal lines.
 EDITS = 2
 #: Characters from which lines can be near-equal; shorter ones have to be equal.
 LEAST_CHARS = 20
+#: Lines under one index entry from which they are linked through frames.
+CROWD = 8
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -62,19 +67,53 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("line_hash", F.xxhash64("line")))
 
 
+def _texts(lines: DataFrame, least_chars: int) -> DataFrame:
+    return lines.where(F.length("line") >= least_chars).select("line_hash", "line").dropDuplicates(["line_hash"])
+
+
+def _probes(texts: DataFrame, edits: int) -> DataFrame:
+    return texts.select(F.col("line_hash").alias("u"), F.explode(segment_probes(F.col("line"), edits)).alias("entry"))
+
+
+def _index(texts: DataFrame, edits: int) -> DataFrame:
+    return texts.select(F.col("line_hash").alias("v"), F.explode(segment_index(F.col("line"), edits)).alias("entry"))
+
+
+def _within(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The ``pairs`` of lines that are at most ``edits`` apart."""
+    return (pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+            .join(texts.select(F.col("line_hash").alias("u"), F.col("line").alias("a")), "u")
+            .join(texts.select(F.col("line_hash").alias("v"), F.col("line").alias("b")), "v")
+            .where(F.levenshtein("a", "b", edits) >= 0).select("u", "v"))
+
+
 def near_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``(u, v)``: hashes of different lines that are at most ``edits`` apart.
+    """``(u, v)``: hashes of all pairs of different lines that are at most ``edits`` apart.
 
     ``lines`` has ``line`` and ``line_hash``. Equal lines are looked up once. All
     steps share one exchange of the different lines.
     """
-    texts = lines.where(F.length("line") >= least_chars).select("line_hash", "line").dropDuplicates(["line_hash"])
-    met = (texts.select(F.col("line_hash").alias("u"), F.explode(segment_probes(F.col("line"), edits)).alias("entry"))
-           .join(texts.select(F.col("line_hash").alias("v"), F.explode(segment_index(F.col("line"), edits)).alias("entry")), "entry")
-           .where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    return (met.join(texts.select(F.col("line_hash").alias("u"), F.col("line").alias("a")), "u")
-            .join(texts.select(F.col("line_hash").alias("v"), F.col("line").alias("b")), "v")
-            .where(F.levenshtein("a", "b", edits) >= 0).select("u", "v"))
+    texts = _texts(lines, least_chars)
+    return _within(_probes(texts, edits).join(_index(texts, edits), "entry").where("u <> v"), texts, edits)
+
+
+def line_links(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS, crowd: int = CROWD) -> DataFrame:
+    """Those of :func:`near_lines` that are enough to connect the same lines.
+
+    An index entry with more than ``crowd`` lines gives no pairs. The lines that
+    look it up are linked through their frames, so the number of links grows
+    with the lines and not with their pairs. Frames have two gaps; for another
+    number of ``edits`` all pairs are made.
+    """
+    if edits != GAPS:
+        return near_lines(lines, edits, least_chars)
+    texts, entry = _texts(lines, least_chars), Window.partitionBy("entry")
+    index = (_index(texts, edits).withColumn("rank", F.row_number().over(entry.orderBy("v"))).where(F.col("rank") <= crowd + 1)
+             .withColumn("n", F.count("*").over(entry)).where((F.col("n") <= crowd) | (F.col("rank") == 1))
+             .select("entry", F.when(F.col("n") <= crowd, F.col("v")).alias("v")))
+    met = materialize(_probes(texts, edits).join(index, "entry").where("v is null or u <> v").select("u", "v").distinct())
+    crowded = materialize(texts.join(met.where("v is null").select(F.col("u").alias("line_hash")), "line_hash", "left_semi"))
+    return _within(met.where("v is not null").unionByName(frame_links(crowded)), texts, edits)
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -85,7 +124,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST
     lines are listed. Rows equal in ``doc_id`` and text count as one document.
     """
     lines = _lines(docs)
-    roots = connected_components(near_lines(lines, edits, least_chars))
+    roots = connected_components(line_links(lines, edits, least_chars))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at").alias("place")
     seen = lines.select("line_hash", place).join(roots, F.col("line_hash") == F.col("node"), "left")
     seen = seen.select(F.coalesce("root", "line_hash").alias("class"), "place")

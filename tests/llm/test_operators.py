@@ -148,6 +148,29 @@ def test_near_lines_equal_brute_force(spark):
     assert got == {frozenset(p) for p in itertools.combinations(made, 2) if distance(*p) <= 2}
 
 
+def test_crowded_lines_are_connected_without_pairs(spark):
+    rng = random.Random(6)
+    common = sentence(rng, 12)
+    made = {common, common[:9] + "#" + common[10:50] + common[51:], common[:30] + "##" + common[30:], common[2:]}
+    for at in range(0, len(common), 2):  # one edit each, and a whole word each
+        made |= {common[:at] + "é" + common[at + 1:], common[:at] + f" word{at} " + common[at:]}
+    for _ in range(40):
+        own = [rng.choice("abc ") for _ in range(rng.randrange(20, 40))]
+        for _ in range(4):
+            made.add("".join(own))
+            for _ in range(rng.randrange(1, 4)):
+                own[rng.randrange(len(own))] = rng.choice(["", "a", "b\U0001f600", "c"])
+            own = list("".join(own))
+    table = spark.createDataFrame([(m,) for m in sorted(made)], "line string").withColumn("line_hash", F.xxhash64("line")).cache()
+    near = lines.near_lines(table, 2, 6).cache()
+    want = sorted(map(tuple, connected_components(near).collect()))
+    for crowd in (0, 8):
+        links = lines.line_links(table, 2, 6, crowd).cache()
+        assert sorted(map(tuple, connected_components(links).collect())) == want
+        assert links.join(near, ["u", "v"], "left_anti").count() == 0
+        assert links.count() < near.count() / 2
+
+
 def test_line_dedup_keeps_the_first(spark, docs, nothing):
     same = "All of our pages carry this line."
     rows = [(2, f"{same}\nsecond"), (1, f"first\n{same}\n\n{same}"), (3, same.replace("our", "your")), (4, None), (5, "")]
