balance_table_upsert: decode each record once per micro-batch

Symptom: Every micro-batch of the validation stream parsed the JSON of both feeds twice, once for the fold and once for the quarantine.
Evidence: On 0.04 GB of feeds, two stages did the same parsing, with 16 s and 15 s of task time; together they were the largest part of the job.
Fix: Parsed records are held, without the text of readable ones, and both the fold and the quarantine read them. The raw records are released before the fold starts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1185 -> 1156 s, shuffle 1.12 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 14.71 -> 13.51 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4881 -> 3517 s, shuffle 6.53 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 75.62 -> 71.02 GB, longest task 44 -> 54 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1351 -> 1084 s, shuffle 1.12 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 14.71 -> 13.51 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -120,9 +120,14 @@ def explode_order_items(parsed: DataFrame) -> DataFrame:
         "total_items")
 
 
+def parsed_events(feed: DataFrame) -> DataFrame:
+    """An event feed with its typed fields and ``reason``; one that has them stays as it is."""
+    return feed if "reason" in feed.columns else parse_event_payloads(decode_event_records(feed))
+
+
 def item_events(feed: DataFrame) -> DataFrame:
-    """Item events straight from an event feed."""
-    return explode_order_items(parse_event_payloads(decode_event_records(feed)))
+    """Item events straight from an event feed, raw or parsed."""
+    return explode_order_items(parsed_events(feed))
 
 
 def event_quarantine_rows(parsed: DataFrame) -> DataFrame:
@@ -179,9 +184,14 @@ def decode_inventory_changes(parsed: DataFrame) -> DataFrame:
             .select(*INVENTORY_COLUMNS))
 
 
+def parsed_changes(feed: DataFrame) -> DataFrame:
+    """An inventory feed with its typed fields and ``reason``; one that has them stays as it is."""
+    return feed if "reason" in feed.columns else parse_inventory_changes(feed)
+
+
 def stock_changes(feed: DataFrame) -> DataFrame:
-    """Stock rows straight from an inventory feed."""
-    return decode_inventory_changes(parse_inventory_changes(feed))
+    """Stock rows straight from an inventory feed, raw or parsed."""
+    return decode_inventory_changes(parsed_changes(feed))
 
 
 def inventory_quarantine_rows(parsed: DataFrame) -> DataFrame:
@@ -196,7 +206,18 @@ QUARANTINE_COLUMNS = ["topic", "partition", "offset", "feed", "reason", "raw"]
 
 
 def event_quarantine(event_feed: DataFrame, inventory_feed: DataFrame) -> DataFrame:
-    """Every undecodable record of either feed, with its reason."""
-    ev = event_quarantine_rows(parse_event_payloads(decode_event_records(event_feed)))
-    inv = inventory_quarantine_rows(parse_inventory_changes(inventory_feed))
+    """Every undecodable record of either feed, raw or parsed, with its reason."""
+    ev = event_quarantine_rows(parsed_events(event_feed))
+    inv = inventory_quarantine_rows(parsed_changes(inventory_feed))
     return ev.unionByName(inv).select(*QUARANTINE_COLUMNS)
+
+
+def kept_fields(parsed: DataFrame) -> DataFrame:
+    """What item events, stock rows and the quarantine need of parsed records.
+
+    For callers that hold the records for several uses; refused ones alone keep
+    their raw text.
+    """
+    unused = ["key_text", "payload", "decode_ok", "ts_ms", "before_inventory_id", "product_id", "warehouse_id"]
+    refused_text = F.when(F.col("reason").isNotNull(), F.col("value_text"))
+    return parsed.drop(*unused).withColumn("value_text", refused_text)

@@ -142,7 +142,11 @@ def start_stock_validation(spark: SparkSession, event_source: str, inventory_sou
             return
         df = hold_batch(df)
         events, changes = (df.where(F.col("feed") == name).drop("feed") for name in ("events", "inventory"))
-        incoming = hold_batch(fold.fold_input(decode.stock_changes(changes), decode.item_events(events)))
+        # Decoded once for both the fold and the quarantine.
+        events = hold_batch(decode.kept_fields(decode.parsed_events(events)))
+        changes = hold_batch(decode.kept_fields(decode.parsed_changes(changes)))
+        df.unpersist()
+        incoming = fold.fold_input(decode.stock_changes(changes), decode.item_events(events))
         rows = hold_batch(fold_batch(incoming, store.read(spark, batch_id, incoming)))
         publish_once(rows.select(*fold.FOLD_COLUMNS), f"{out}/validated_events", batch_id)
         publish_once(decode.event_quarantine(events, changes), f"{out}/quarantine", batch_id)
@@ -152,7 +156,7 @@ def start_stock_validation(spark: SparkSession, event_source: str, inventory_sou
         last = F.max_by(F.struct("balance_after", "event_ts"), F.struct(*fold.ORDER[1:])).alias("_b")
         store.commit(rows.groupBy("inventory_id").agg(last).select(
             "inventory_id", F.col("_b.balance_after").alias("balance"), F.col("_b.event_ts").alias("last_event_ts")), batch_id)
-        for held in (rows, incoming, df):
+        for held in (rows, events, changes):
             held.unpersist()
     return start(stream.writeStream.foreachBatch(sink), f"{checkpoint}/validation", interval)
 

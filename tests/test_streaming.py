@@ -9,7 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stockroom.operators import decode
 from stockroom.plans import events, lifecycle, stock_reports, validation
+from stockroom.schemas import TOPIC_RECORD
 from stockroom.sources.tables import read_table, table_path
 from stockroom.streaming import jobs
 from stockroom.streaming.io import ChangeTable
@@ -60,6 +62,48 @@ def test_validation_stream_equals_batch_across_restart_and_replay(spark, sf0001,
     assert rows(topics) == rows(validation.encode_verdicts(spark, sf0001), ["topic", "value"])
 
 
+def made_up_feeds(spark, scratch):
+    """Paths of small feeds made up for tests: missing, broken and repeated records among good ones."""
+    at = dt.datetime(2026, 3, 1)
+
+    def write(name, topic, values, headers):
+        records = [(None, v and v.encode(), topic, 0, i, at + dt.timedelta(seconds=i), 0, headers) for i, v in enumerate(values)]
+        spark.createDataFrame(records, TOPIC_RECORD).coalesce(1).write.parquet(f"{scratch}/{name}")
+        return f"{scratch}/{name}"
+
+    stock = '{"before":null,"after":{"inventory_id":"%s","quantity":%s},"source":{"snapshot":"false"},"op":"c"}'
+    order = '{"order_id":"o%s","order_items":[{"inventory_id":"k1","quantity":%s},{"inventory_id":"k2","quantity":1}]}'
+    kinds = [("event_type", b"create-order"), ("aggregate_type", b"orders")]
+    return (write("ev", "orders.events", [None, "{", order % (1, 3), order % (1, 3), order % (2, '"x"'), order % (3, 9), '{"order_id":"o4"}',
+                                          '{"order_id":"o5","order_items":[]}'], kinds),
+            write("inv", "inventory.inventory", [stock % ("k1", 8), stock % ("k2", 9), None, "[", stock % ("k3", "null"), '{"after":null}'], []))
+
+
+def test_every_record_is_decoded_once(spark, scratch, monkeypatch):
+    parsed, held = [], []
+
+    def watch(name, note):
+        real = getattr(decode, name)
+        monkeypatch.setattr(decode, name, lambda *feeds: note(name, feeds) or real(*feeds))
+
+    watch("parse_event_payloads", lambda name, _: parsed.append(name))
+    watch("parse_inventory_changes", lambda name, _: parsed.append(name))
+    watch("event_quarantine", lambda _, feeds: held.extend(feed.is_cached for feed in feeds))
+    out = f"{scratch}/out"
+    jobs.run_stock_validation_stream(spark, *made_up_feeds(spark, scratch), out, f"{scratch}/ck")
+    assert sorted(parsed) == ["parse_event_payloads", "parse_inventory_changes"] and held == [True, True]
+    refused = spark.read.parquet(f"{out}/quarantine").select("feed", "offset", "reason", "raw")
+    assert sorted(map(tuple, refused.collect())) == [
+        ("events", 0, "null_value", None), ("events", 1, "bad_json", "{"),
+        ("events", 4, "bad_quantity", '{"order_id":"o2","order_items":[{"inventory_id":"k1","quantity":"x"},{"inventory_id":"k2","quantity":1}]}'),
+        ("events", 6, "missing_field", '{"order_id":"o4"}'),
+        ("inventory", 2, "null_value", None), ("inventory", 3, "bad_json", "["),
+        ("inventory", 4, "bad_quantity", '{"before":null,"after":{"inventory_id":"k3","quantity":null},"source":{"snapshot":"false"},"op":"c"}'),
+        ("inventory", 5, "deleted", '{"after":null}')]
+    balances = jobs.balance_store(out).read(spark).select("inventory_id", "balance")
+    assert rows(balances) == [("k1", 2), ("k2", 6)]
+
+
 def test_assembly_stream_equals_batch_verdicts(spark, sf0001, scratch):
     from stockroom.streaming import stateful
     fold = validation.fold_rows(spark, sf0001).select(*stateful.FOLD_OUT.fieldNames())
