@@ -104,6 +104,18 @@ def test_every_record_is_decoded_once(spark, scratch, monkeypatch):
     assert rows(balances) == [("k1", 2), ("k2", 6)]
 
 
+def test_verdicts_and_their_messages_share_one_computation(spark, scratch, monkeypatch):
+    held, messages = [], jobs.verdict_messages
+    monkeypatch.setattr(jobs, "verdict_messages", lambda routed: held.append(routed.is_cached) or messages(routed))
+    out = f"{scratch}/out"
+    jobs.run_stock_validation_stream(spark, *made_up_feeds(spark, scratch), out, f"{scratch}/ck")
+    assert held == [True]
+    want = [("rejected.orders", 5, "o3"), ("request.payments", 2, "o1"), ("request.payments", 3, "o1")]
+    assert rows(spark.read.parquet(f"{out}/verdicts"), ["topic", "src_offset", "order_id"]) == want
+    sent = spark.read.parquet(f"{out}/topics").select("topic", "value").collect()
+    assert sorted((r.topic, json.loads(r.value)["order_id"]) for r in sent) == [(topic, order) for topic, _, order in want]
+
+
 def test_assembly_stream_equals_batch_verdicts(spark, sf0001, scratch):
     from stockroom.streaming import stateful
     fold = validation.fold_rows(spark, sf0001).select(*stateful.FOLD_OUT.fieldNames())
